@@ -88,10 +88,12 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
 
     Each batch merges its events into the table: per key, the event with the
     largest ``(event_time, event_id)`` among the stored row and the batch
-    wins; a winning withdrawal (null rating) deletes the key.  The table is
-    rewritten as a new version per batch (copy on write), so a replayed
-    batch recomputes the same version and re-merging known events changes
-    nothing.
+    wins; a winning withdrawal (null rating) deletes the key.  Deleted keys
+    stay in the stored versions as tombstones (null rating), so an older
+    event arriving after the withdrawal cannot bring the pair back; readers
+    skip them.  The table is rewritten as a new version per batch (copy on
+    write), so a replayed batch recomputes the same version and re-merging
+    known events changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
@@ -104,7 +106,7 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
                 "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
             )
             incoming = kept.unionByName(incoming)
-        merged = incoming.groupBy("user_id", "item_id").agg(F.max("w").alias("w")).where(F.col("w.rating").isNotNull())
+        merged = incoming.groupBy("user_id", "item_id").agg(F.max("w").alias("w"))
         merged.select("user_id", "item_id", F.col("w.rating").alias("rating"),
                       F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id")) \
             .write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
@@ -141,7 +143,7 @@ def read_ratings(spark: SparkSession, table: str) -> DataFrame:
     latest = _latest_version(spark, table)
     if latest is None:
         raise FileNotFoundError(f"no ratings version under {table}")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(latest).where(F.col("rating").isNotNull())
 
 
 def item_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
