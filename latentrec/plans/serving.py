@@ -190,3 +190,11 @@ def serve_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of ``rec_requests`` that cannot be served, with the reason."""
     return serving.unknown_requests(read_table(spark, data_dir, "rec_requests"), stored_model(spark, data_dir))
+
+
+def approx_top_items_mips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 10 films for every user, scoring only the best-bounded clusters of films."""
+    from latentrec.operators.mips import approx_top_k
+
+    m = stored_model(spark, data_dir)
+    return approx_top_k(m.users, m.items, m.rank, JOB_K)
