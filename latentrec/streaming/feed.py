@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time
+from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time, utc_day
 from latentrec.session import stream_source_path
 from latentrec.sources.model_store import path_exists
 
@@ -26,35 +26,41 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(stream_source_path(source))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partitions(df: DataFrame, path: str, batch_id: int, by: list[str]) -> None:
+    """Write a batch's rows to its own partitions, replacing only those (a replay rewrites itself)."""
     df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0 or not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path)
 
 
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int | None = None,
+                  lookback_days: int = 30) -> StreamingQuery:
     """Stream feed deliveries into an event table, each event once.
 
-    Per batch, events are reduced to their first delivery; events already
-    stored by an earlier batch are skipped unless this batch holds an
-    earlier delivery of them (possible when log partitions arrive out of
-    step), which ``read_events`` then resolves.
+    Per batch, events are reduced to their first delivery and written under
+    ``day`` (UTC day of that delivery's ingest time) and ``batch``.  Events
+    already stored within ``lookback_days`` of the batch's deliveries with an
+    earlier-or-equal first delivery are skipped; the check reads only those
+    day partitions, so its cost follows the window, not the table.  Readers
+    take the earliest stored delivery per event (``read_events``), which keeps
+    the result exact for re-deliveries older than the window too.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries_with_key(batch)
-        earlier = _earlier_batches(batch.sparkSession, table, batch_id)
-        if earlier is not None:
-            stored = earlier.select("event_id", F.col("first_key").alias("stored_key"))
-            firsts = firsts.join(stored, "event_id", "left").where(
-                F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
-            ).drop("stored_key")
-        _write_batch(firsts, table, batch_id)
+        sess = batch.sparkSession
+        firsts = first_deliveries_with_key(batch).withColumn("day", utc_day(F.col("first_key.ingest_time")))
+        firsts = firsts.persist()
+        if batch_id > 0 and path_exists(sess, table):
+            lo = firsts.agg(F.min("day")).first()[0]
+            if lo is not None:
+                stored = sess.read.parquet(table).where(
+                    (F.col("batch") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), lookback_days))
+                ).select("event_id", F.col("first_key").alias("stored_key"))
+                stored = stored.groupBy("event_id").agg(F.min("stored_key").alias("stored_key"))
+                firsts = firsts.join(stored, "event_id", "left").where(
+                    F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
+                ).drop("stored_key")
+        _write_partitions(firsts, table, batch_id, ["day"])
+        firsts.unpersist()
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)
@@ -82,34 +88,35 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return stored.groupBy("event_id").agg(best).select("event_id", *[F.col(f"b.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
 
 
+def _winners(df: DataFrame) -> DataFrame:
+    """Per (user_id, item_id): the latest ``w = (event_time, event_id, rating)``, tombstones included."""
+    return df.groupBy("user_id", "item_id").agg(F.max("w").alias("w"))
+
+
 def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream feed deliveries into a ratings table keyed by (user_id, item_id).
-
-    Each batch merges its events into the table: per key, the event with the
-    largest ``(event_time, event_id)`` among the stored row and the batch
-    wins; a winning withdrawal (null rating) deletes the key.  Deleted keys
-    stay in the stored versions as tombstones (null rating), so an older
-    event arriving after the withdrawal cannot bring the pair back; readers
-    skip them.  The table is rewritten as a new version per batch (copy on
-    write), so a replayed batch recomputes the same version and re-merging
-    known events changes nothing.
+                   available_now: bool = True, max_files_per_trigger: int | None = None,
+                   compact_every: int = 10) -> StreamingQuery:
+    """Stream feed deliveries into a ratings table keyed by (user_id, item_id), by merge.
+
+    Per key, the event with the largest ``(event_time, event_id)`` wins; a
+    winning withdrawal (null rating) deletes the key.  The table is merged
+    on read: each batch writes its own per-key winners to ``log/batch=n``
+    (so a replayed batch rewrites itself and costs only its own size), and
+    every ``compact_every`` batches the log is folded into
+    ``snapshot/upto=n``.  Deleted keys stay as tombstones (null rating), so
+    an older event arriving after a withdrawal cannot bring the pair back;
+    ``read_ratings`` skips them.  Re-merging known events changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         incoming = batch.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
             "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
         )
-        prev = _latest_version(sess, table, before=batch_id)
-        if prev is not None:
-            kept = sess.read.parquet(prev).select(
-                "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
-            )
-            incoming = kept.unionByName(incoming)
-        merged = incoming.groupBy("user_id", "item_id").agg(F.max("w").alias("w"))
-        merged.select("user_id", "item_id", F.col("w.rating").alias("rating"),
-                      F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id")) \
-            .write.mode("overwrite").parquet(f"{table}/version={batch_id:012d}")
+        _winners(incoming).withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/log")
+        if (batch_id + 1) % compact_every == 0:
+            _winners(_merged(sess, table, upto=batch_id)).write.mode("overwrite") \
+                .parquet(f"{table}/snapshot/upto={batch_id:012d}")
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)
@@ -117,33 +124,42 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
     return writer.start()
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
-    if not path_exists(spark, table):
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    root = f"{table}/snapshot"
+    if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
+    done = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")):
-            names.append(name)
-    return sorted(names)
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            done.append(int(name.split("=")[1]))
+    return sorted(done)
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    names = _versions(spark, table)
-    if before is not None:
-        names = [n for n in names if int(n.split("=")[1]) < before]
-    return f"{table}/{names[-1]}" if names else None
+def _merged(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Latest snapshot plus the log batches after it (up to ``upto``), as ``(user_id, item_id, w)``."""
+    snaps = [n for n in _snapshots(spark, table) if upto is None or n < upto]
+    log = spark.read.parquet(f"{table}/log")
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    if not snaps:
+        return log.select("user_id", "item_id", "w")
+    base = snaps[-1]
+    snapshot = spark.read.parquet(f"{table}/snapshot/upto={base:012d}").select("user_id", "item_id", "w")
+    return snapshot.unionByName(log.where(F.col("batch") > base).select("user_id", "item_id", "w"))
 
 
 def read_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The latest complete version of the ratings table."""
-    latest = _latest_version(spark, table)
-    if latest is None:
-        raise FileNotFoundError(f"no ratings version under {table}")
-    return spark.read.parquet(latest).where(F.col("rating").isNotNull())
+    """The current ratings: latest winner per key over snapshot and log, withdrawals removed."""
+    if not path_exists(spark, f"{table}/log"):
+        raise FileNotFoundError(f"no ratings under {table}")
+    return _winners(_merged(spark, table)).where(F.col("w.rating").isNotNull()).select(
+        "user_id", "item_id", F.col("w.rating").alias("rating"),
+        F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id"),
+    )
 
 
 def item_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -92,13 +92,15 @@ def test_ingest_stream_survives_restart(spark, feed):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_upsert_stream_merges_and_deletes(spark, feed):
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_upsert_stream_merges_and_deletes(spark, feed, compact_every):
     base = tempfile.mkdtemp(prefix="feed-upsert-", dir="/tmp")
     src, table, ckpt = f"{base}/src", f"{base}/ratings", f"{base}/ckpt"
-    _write_parts(spark, ROWS, src, [[2, 4]])
-    feed_stream.upsert_ratings(spark, src, table, ckpt).awaitTermination()
-    _write_parts(spark, ROWS, src, [[0, 1, 3, 5, 6, 7, 8, 9, 10, 2]])
-    feed_stream.upsert_ratings(spark, src, table, ckpt).awaitTermination()
+    # The withdrawal of (11, 100) arrives before the older rating it overrides.
+    for part in ([2, 4], [0, 1, 3, 2], [5, 6, 7, 8, 9, 10]):
+        _write_parts(spark, ROWS, src, [part])
+        feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
+    feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
     got = feed_stream.read_ratings(spark, table)
     expected = feed_ops.current_ratings(feed_ops.first_deliveries(feed))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
