@@ -24,6 +24,18 @@ def dot(a: Column, b: Column, rank: int) -> Column:
     return total
 
 
+def dot_upto(a: Column, b: Column, max_rank: int) -> Column:
+    """Dot product of arrays of any length up to ``max_rank`` (missing elements count as 0).
+
+    For models of different ranks in one column; terms past an array's end
+    add exactly 0, so the sum equals ``dot`` for every rank.
+    """
+    total = F.coalesce(F.get(a, 0) * F.get(b, 0), F.lit(0.0))
+    for j in range(1, max_rank):
+        total = total + F.coalesce(F.get(a, j) * F.get(b, j), F.lit(0.0))
+    return total
+
+
 def norm(a: Column, rank: int) -> Column:
     """Euclidean length of a factor array."""
     return F.sqrt(dot(a, a, rank))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.functions.vectors import has_non_finite
+from latentrec.functions.vectors import dot_upto, has_non_finite
 from latentrec.operators import scoring, solve, topk
 from latentrec.operators.factors import FactorModel, from_vectors
 from latentrec.operators.feed import current_ratings, first_deliveries, in_star_range, utc_day
@@ -80,32 +80,47 @@ def _models(spark: SparkSession, data_dir: str) -> list[tuple[str, int]]:
     return sorted((r["model"], int(r["r"])) for r in rows)
 
 
+def _scored_by_model(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
+    """Events joined to the vectors of every stored model that knows both ids, with the squared error.
+
+    One pass over the events for all models: each event meets the user's
+    vectors (one per model), then the item's vector of the same model.
+    """
+    max_rank = max(r for _, r in _models(spark, data_dir))
+    uv = read_table(spark, data_dir, "user_vectors").select("model", "user_id", F.col("features").alias("uf"))
+    iv = read_table(spark, data_dir, "item_vectors").select("model", "item_id", F.col("features").alias("vf"))
+    err = F.col("rating") - dot_upto(F.col("uf"), F.col("vf"), max_rank)
+    return events.join(uv, "user_id").join(iv, ["model", "item_id"]).withColumn("sq", err * err)
+
+
+def _rated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_events(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & in_star_range(F.col("rating"))
+    ).select("user_id", "item_id", "rating", "event_time")
+
+
 def stored_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's RMSE on deduplicated in-range feed ratings, with scored/skipped counts."""
-    events = feed_events(spark, data_dir).where(
-        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & in_star_range(F.col("rating"))
-    ).select("user_id", "item_id", "rating")
-    out = None
-    for name, rank in _models(spark, data_dir):
-        m = stored_model(spark, data_dir, name, rank)
-        r = scoring.rmse(m, events).select(F.lit(name).alias("model"), "n_scored", "n_skipped", "rmse")
-        out = r if out is None else out.unionByName(r)
-    return out
+    events = _rated_events(spark, data_dir)
+    n_events = events.count()
+    per_model = _scored_by_model(spark, data_dir, events).groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg("sq")).alias("rmse")
+    )
+    models = read_table(spark, data_dir, "user_vectors").select("model").distinct()
+    return models.join(per_model, "model", "left").select(
+        "model",
+        F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
+        (F.lit(n_events) - F.coalesce("n_scored", F.lit(0))).cast("bigint").alias("n_skipped"),
+        "rmse",
+    )
 
 
 def feed_prediction_error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (UTC day of rating, model): events both of whose ids the model knows, and their RMSE."""
-    events = feed_events(spark, data_dir).where(
-        F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & in_star_range(F.col("rating"))
-    ).select("user_id", "item_id", "rating", utc_day(F.col("event_time")).alias("day"))
-    out = None
-    for name, rank in _models(spark, data_dir):
-        m = stored_model(spark, data_dir, name, rank)
-        r = scoring.rmse(m, events, by=["day"]).where(F.col("n_scored") > 0).select(
-            "day", F.lit(name).alias("model"), "n_scored", "rmse"
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
+    scored = _scored_by_model(spark, data_dir, _rated_events(spark, data_dir))
+    return scored.groupBy(utc_day(F.col("event_time")).alias("day"), "model").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg("sq")).alias("rmse")
+    )
 
 
 def _known_pair_ratings(spark: SparkSession, data_dir: str, model: FactorModel, need: str) -> DataFrame:
