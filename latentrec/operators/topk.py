@@ -95,7 +95,9 @@ def top_k(
     c = candidates.select(F.col("id").cast("long").alias("cid"), F.col("features").cast("array<double>").alias("features"))
     if k <= 0:
         return _empty(spark, query_col, cand_col)
-    n_q, n_c = q.count(), c.count()
+    sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
+        c.select(F.lit("c").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_q, n_c = sizes.get("q", 0), sizes.get("c", 0)
     if n_q == 0 or n_c == 0:
         return _empty(spark, query_col, cand_col)
     # Spread small jobs over the cluster: shrink tiles until there are enough of them.
