@@ -37,11 +37,12 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                   lookback_days: int = 30) -> StreamingQuery:
     """Stream feed deliveries into an event table, each event once.
 
-    Per batch, events are reduced to their first delivery and written under
-    ``day`` (UTC day of that delivery's ingest time) and ``batch``.  Events
-    already stored within ``lookback_days`` of the batch's deliveries with an
-    earlier-or-equal first delivery are skipped; the check reads only those
-    day partitions, so its cost follows the window, not the table.  Readers
+    Per batch, events are reduced to their first delivery and written to
+    the batch's own partition, sorted by ``day`` (UTC day of that delivery's
+    ingest time).  Events already stored within ``lookback_days`` of the
+    batch's deliveries with an earlier-or-equal first delivery are skipped;
+    the day filter reaches the Parquet scan, whose row-group statistics skip
+    older rows, so the check follows the window rather than the table.  Readers
     take the earliest stored delivery per event (``read_events``), which keeps
     the result exact for re-deliveries older than the window too.
     """
@@ -59,7 +60,7 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                 firsts = firsts.join(stored, "event_id", "left").where(
                     F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
                 ).drop("stored_key")
-        _write_partitions(firsts, table, batch_id, ["day"])
+        _write_partitions(firsts.sortWithinPartitions("day"), table, batch_id, [])
         firsts.unpersist()
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
