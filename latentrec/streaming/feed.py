@@ -32,6 +32,31 @@ def _write_partitions(df: DataFrame, path: str, batch_id: int, by: list[str]) ->
         .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path)
 
 
+def accept_first_deliveries(batch: DataFrame, batch_id: int, table: str, lookback_days: int = 30) -> DataFrame:
+    """Store a micro-batch's first deliveries in the event table and return them (persisted).
+
+    An event is accepted unless an earlier batch already stored an
+    earlier-or-equal delivery of it within ``lookback_days``.
+    """
+    sess = batch.sparkSession
+    firsts = first_deliveries_with_key(batch).withColumn("day", utc_day(F.col("first_key.ingest_time")))
+    firsts = firsts.persist()
+    if batch_id > 0 and path_exists(sess, table):
+        lo = firsts.agg(F.min("day")).first()[0]
+        if lo is not None:
+            stored = sess.read.parquet(table).where(
+                (F.col("batch") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), lookback_days))
+            ).select("event_id", F.col("first_key").alias("stored_key"))
+            stored = stored.groupBy("event_id").agg(F.min("stored_key").alias("stored_key"))
+            kept = firsts.join(stored, "event_id", "left").where(
+                F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
+            ).drop("stored_key").persist()
+            firsts.unpersist()
+            firsts = kept
+    _write_partitions(firsts.sortWithinPartitions("day"), table, batch_id, [])
+    return firsts
+
+
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
                   lookback_days: int = 30) -> StreamingQuery:
@@ -47,21 +72,8 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
     the result exact for re-deliveries older than the window too.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        firsts = first_deliveries_with_key(batch).withColumn("day", utc_day(F.col("first_key.ingest_time")))
-        firsts = firsts.persist()
-        if batch_id > 0 and path_exists(sess, table):
-            lo = firsts.agg(F.min("day")).first()[0]
-            if lo is not None:
-                stored = sess.read.parquet(table).where(
-                    (F.col("batch") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), lookback_days))
-                ).select("event_id", F.col("first_key").alias("stored_key"))
-                stored = stored.groupBy("event_id").agg(F.min("stored_key").alias("stored_key"))
-                firsts = firsts.join(stored, "event_id", "left").where(
-                    F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
-                ).drop("stored_key")
-        _write_partitions(firsts.sortWithinPartitions("day"), table, batch_id, [])
-        firsts.unpersist()
+        accepted = accept_first_deliveries(batch, batch_id, table, lookback_days)
+        accepted.unpersist()
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)
@@ -96,10 +108,12 @@ def _winners(df: DataFrame) -> DataFrame:
 
 def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str,
                    available_now: bool = True, max_files_per_trigger: int | None = None,
-                   compact_every: int = 10) -> StreamingQuery:
+                   compact_every: int = 10, lookback_days: int = 30) -> StreamingQuery:
     """Stream feed deliveries into a ratings table keyed by (user_id, item_id), by merge.
 
-    Per key, the event with the largest ``(event_time, event_id)`` wins; a
+    Deliveries first pass the ingest step (``accept_first_deliveries`` into
+    ``events/``), so only an event's first delivery is merged.  Per key,
+    the event with the largest ``(event_time, event_id)`` wins; a
     winning withdrawal (null rating) deletes the key.  The table is merged
     on read: each batch writes its own per-key winners to ``log/batch=n``
     (so a replayed batch rewrites itself and costs only its own size), and
@@ -110,11 +124,13 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        incoming = batch.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
+        accepted = accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days)
+        incoming = accepted.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
             "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
         )
         _winners(incoming).withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/log")
+        accepted.unpersist()
         if (batch_id + 1) % compact_every == 0:
             _winners(_merged(sess, table, upto=batch_id)).write.mode("overwrite") \
                 .parquet(f"{table}/snapshot/upto={batch_id:012d}")

@@ -32,6 +32,8 @@ ROWS = [
     (7, 12, 101, 7.0, ts(3), ts(3.1), "web", 0, 5),
     (8, 12, 102, 1.0, ts(4), ts(40), "android", 1, 1),  # more than a day late
     (9, 13, 102, 5.0, ts(5), ts(4), "web", 1, 2),  # stamped after ingest
+    (10, 14, 103, 2.0, ts(6), ts(6.1), "web", 0, 6),
+    (10, 14, 104, 5.0, ts(6), ts(9), "web", 1, 3),  # made-up re-delivery with altered content
 ]
 
 
@@ -42,15 +44,16 @@ def feed(spark):
 
 def test_first_deliveries(feed):
     got = {r["event_id"]: r for r in feed_ops.first_deliveries(feed).collect()}
-    assert len(got) == 9
+    assert len(got) == 10
     assert got[1]["ingest_time"] == ts(0.1)
+    assert (got[10]["item_id"], got[10]["rating"]) == (103, 2.0)
     assert got[3]["rating"] is None and got[3]["channel"] is None
 
 
 def test_current_ratings(feed):
     current = feed_ops.current_ratings(feed_ops.first_deliveries(feed))
     got = {(r["user_id"], r["item_id"]): (r["rating"], r["event_id"]) for r in current.collect()}
-    assert got == {(10, 100): (2.0, 2), (12, 101): (7.0, 7), (12, 102): (1.0, 8), (13, 102): (5.0, 9)}
+    assert got == {(10, 100): (2.0, 2), (12, 101): (7.0, 7), (12, 102): (1.0, 8), (13, 102): (5.0, 9), (14, 103): (2.0, 10)}
 
 
 def test_quarantine(feed):
@@ -68,7 +71,7 @@ def test_hourly_and_trending(feed):
 
 def test_late_rows(feed):
     (r,) = feed_ops.late_rows_by_day(feed).where(F.col("day") == dt.date(2020, 1, 1)).collect()
-    assert (r["n_rows"], r["n_positions"], r["n_first"]) == (10, 9, 8)
+    assert (r["n_rows"], r["n_positions"], r["n_first"]) == (12, 11, 9)
     assert r["n_late"] == 0
 
 
@@ -81,14 +84,14 @@ def test_ingest_stream_survives_restart(spark, feed):
     base = tempfile.mkdtemp(prefix="feed-stream-", dir="/tmp")
     src, table, ckpt = f"{base}/src", f"{base}/events", f"{base}/ckpt"
     # The later re-delivery of event 1 arrives first; its first delivery comes in a later file.
-    _write_parts(spark, ROWS, src, [[1, 2, 3, 4, 5]])
+    _write_parts(spark, ROWS, src, [[1, 2, 3, 4, 5, 12]])
     feed_stream.ingest_events(spark, src, table, ckpt).awaitTermination()
-    _write_parts(spark, ROWS, src, [[0, 6, 7, 8, 9, 10, 3]])
+    _write_parts(spark, ROWS, src, [[0, 6, 7, 8, 9, 10, 3, 11]])
     feed_stream.ingest_events(spark, src, table, ckpt).awaitTermination()
     feed_stream.ingest_events(spark, src, table, ckpt).awaitTermination()
     got = feed_stream.read_events(spark, table)
     expected = feed_ops.first_deliveries(feed)
-    assert got.count() == 9
+    assert got.count() == 10
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -97,7 +100,7 @@ def test_upsert_stream_merges_and_deletes(spark, feed, compact_every):
     base = tempfile.mkdtemp(prefix="feed-upsert-", dir="/tmp")
     src, table, ckpt = f"{base}/src", f"{base}/ratings", f"{base}/ckpt"
     # The withdrawal of (11, 100) arrives before the older rating it overrides.
-    for part in ([2, 4], [0, 1, 3, 2], [5, 6, 7, 8, 9, 10]):
+    for part in ([2, 4], [0, 1, 3, 2, 11], [5, 6, 7, 8, 9, 10, 12]):
         _write_parts(spark, ROWS, src, [part])
         feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
     feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
