@@ -107,3 +107,22 @@ def test_upsert_stream_merges_and_deletes(spark, feed, compact_every):
     got = feed_stream.read_ratings(spark, table)
     expected = feed_ops.current_ratings(feed_ops.first_deliveries(feed))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_window_counts_stream_emits_closed_windows(spark):
+    base = tempfile.mkdtemp(prefix="feed-windows-", dir="/tmp")
+    src, table, ckpt = f"{base}/src", f"{base}/counts", f"{base}/ckpt"
+    early = [
+        (21, 1, 100, 4.0, ts(0.2), ts(0.3), "web", 0, 0),
+        (22, 2, 100, 2.0, ts(0.7), ts(0.8), "web", 0, 1),
+        (22, 2, 100, 2.0, ts(0.7), ts(2.0), "web", 1, 0),  # re-delivery
+        (23, 3, 101, 5.0, ts(1.5), ts(1.6), "web", 0, 2),
+        (24, 4, 101, 9.0, ts(1.6), ts(1.7), "web", 0, 3),  # out of range
+    ]
+    late = [(25, 5, 102, 3.0, ts(30), ts(30.1), "web", 0, 4)]
+    spark.createDataFrame(early, SCHEMA).coalesce(1).write.parquet(src)
+    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    spark.createDataFrame(late, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    got = {(r["window_start"], r["item_id"]): (r["n_ratings"], r["mean_rating"]) for r in spark.read.parquet(table).collect()}
+    assert got == {(ts(0), 100): (2, 3.0), (ts(1), 101): (1, 5.0)}
