@@ -178,12 +178,12 @@ def late_rows_by_day(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
     )
 
 
-def sketch_distinct(col: Column, lg_k: int = 12) -> Column:
+def sketch_distinct(col: Column, lg_k: int = 14) -> Column:
     """Approximate distinct count through a mergeable HLL sketch.
 
     Small counts are kept as exact coupon lists inside the sketch, so they
-    come out exact; large ones carry about 1.6% relative error at
-    ``lg_k = 12``.
+    come out exact; large ones carry about 0.8% relative standard error at
+    ``lg_k = 14`` (16 KB per group), well inside a 5% bound.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
