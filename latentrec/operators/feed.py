@@ -36,27 +36,21 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def first_deliveries(feed: DataFrame, keep_position: bool = False) -> DataFrame:
     """One row per ``event_id`` from its first delivery.
 
     First means the smallest ``(ingest_time, feed_partition, feed_offset)``.
     ``min`` over a struct is an ordinary aggregate, combined map-side, so a
-    much re-delivered event costs no more shuffle than others.
+    much re-delivered event costs no more shuffle than others.  With
+    ``keep_position`` the chosen row's ``feed_partition`` and ``feed_offset``
+    are kept too.
     """
     first = F.min(F.struct(
         "ingest_time", "feed_partition", "feed_offset", "user_id", "item_id", "rating", "event_time", "channel"
     )).alias("f")
-    return feed.groupBy("event_id").agg(first).select("event_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
-
-
-def first_delivery_positions(feed: DataFrame) -> DataFrame:
-    """Like ``first_deliveries`` but keeps the log position of the chosen row."""
-    first = F.min(F.struct(
-        "ingest_time", "feed_partition", "feed_offset", "user_id", "item_id", "rating", "event_time", "channel"
-    )).alias("f")
+    position = [F.col("f.feed_partition").alias("feed_partition"), F.col("f.feed_offset").alias("feed_offset")]
     return feed.groupBy("event_id").agg(first).select(
-        "event_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_COLUMNS[1:]],
-        F.col("f.feed_partition").alias("feed_partition"), F.col("f.feed_offset").alias("feed_offset"),
+        "event_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_COLUMNS[1:]], *(position if keep_position else [])
     )
 
 
@@ -168,7 +162,7 @@ def late_rows_by_day(feed: DataFrame, late_after_hours: int = 1) -> DataFrame:
         F.count_distinct("feed_partition", "feed_offset").alias("n_positions"),
     )
     late = F.col("ingest_time") > F.col("event_time") + F.make_interval(hours=F.lit(late_after_hours))
-    firsts = first_delivery_positions(feed).groupBy(day.alias("day")).agg(
+    firsts = first_deliveries(feed, keep_position=True).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_first"), F.count_if(late).alias("n_late")
     )
     return rows.join(firsts, "day", "left").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,12 +26,6 @@ def preview(lines: DataFrame, n: int, order_by: list[str] | None = None) -> Data
     order_by = order_by or ["file_name", "line_no"]
     first = lines.orderBy(*order_by).limit(n)
     return first.select(
-        F.row_number().over(_order_window(order_by)).cast("int").alias("pos"),
+        F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("pos"),
         "file_name", "line_no", "line",
     )
-
-
-def _order_window(order_by):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order_by)

@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from latentrec.functions.vectors import dot, norm
 from latentrec.operators.topk import _PARTIAL_SCHEMA, DEFAULT_TILE, rank_tile
 
+# Cluster centres become constants of the plan; beyond a few hundred the
+# generated code grows past what the JIT compiles well.
+MAX_CLUSTERS = 256
+
 
 def cluster_items(items: DataFrame, rank: int, n_clusters: int, seed: int = 42) -> tuple[DataFrame, list[tuple[int, list[float], float]]]:
     """Assign items to clusters; returns ``(id, features, cluster)`` and ``(cluster, centre, radius)`` rows."""
@@ -58,7 +62,7 @@ def approx_top_k(
 ) -> DataFrame:
     """Approximate top ``k`` items per user: ``(user_id, rank, item_id, score)``, exact scores."""
     n_items = items.count()
-    n_clusters = n_clusters or max(1, min(n_items, round(math.sqrt(n_items))))
+    n_clusters = n_clusters or max(1, min(n_items, MAX_CLUSTERS, round(math.sqrt(n_items))))
     n_probe = min(n_clusters, n_probe or max(1, math.ceil(n_clusters / 4)))
     assigned, clusters = cluster_items(items, rank, n_clusters, seed)
 

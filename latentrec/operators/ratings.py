@@ -86,14 +86,6 @@ def count_distinct_users(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.count_distinct("user_id").alias("n_users"))
 
 
-def approx_distinct_pairs(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct (user, item) pairs plus the exact line count."""
-    return ratings.agg(
-        F.approx_count_distinct(F.struct("user_id", "item_id"), rsd).alias("n_pairs_approx"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
-
-
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
     """(user, item) pairs on two or more lines, with the spread of their ratings."""
     return (
