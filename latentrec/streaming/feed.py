@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time, utc_day
 from latentrec.session import stream_source_path
-from latentrec.sources.model_store import path_exists
+from latentrec.sources.model_store import path_exists, write_once
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,10 +26,9 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(stream_source_path(source))
 
 
-def _write_partitions(df: DataFrame, path: str, batch_id: int, by: list[str]) -> None:
-    """Write a batch's rows to its own partitions, replacing only those (a replay rewrites itself)."""
-    df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path)
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows once to ``path/batch=<id>`` (a replay finds them committed)."""
+    write_once(df, f"{path}/batch={batch_id}")
 
 
 def accept_first_deliveries(batch: DataFrame, batch_id: int, table: str, lookback_days: int = 30) -> DataFrame:
@@ -53,7 +52,7 @@ def accept_first_deliveries(batch: DataFrame, batch_id: int, table: str, lookbac
             ).drop("stored_key").persist()
             firsts.unpersist()
             firsts = kept
-    _write_partitions(firsts.sortWithinPartitions("day"), table, batch_id, [])
+    _write_batch(firsts.sortWithinPartitions("day"), table, batch_id)
     return firsts
 
 
@@ -128,12 +127,10 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
         incoming = accepted.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
             "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
         )
-        _winners(incoming).withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/log")
+        _write_batch(_winners(incoming), f"{table}/log", batch_id)
         accepted.unpersist()
         if (batch_id + 1) % compact_every == 0:
-            _winners(_merged(sess, table, upto=batch_id)).write.mode("overwrite") \
-                .parquet(f"{table}/snapshot/upto={batch_id:012d}")
+            write_once(_winners(_merged(sess, table, upto=batch_id)), f"{table}/snapshot/upto={batch_id:012d}")
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)

@@ -2,9 +2,9 @@
 
 Each micro-batch is routed exactly as the batch router routes a table, after
 dropping request ids already handled by an earlier batch.  Answers and
-rejected requests go to two tables partitioned by batch; a batch re-run
-after a crash overwrites its own partitions, so no request is answered
-twice.
+rejected requests go to two tables with one folder per batch, each written
+once; a batch re-run after a crash finds its committed folders and skips
+them, so no request is answered twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latentrec.operators import serving
 from latentrec.session import stream_source_path
-from latentrec.sources.model_store import path_exists
+from latentrec.sources.model_store import path_exists, write_once
 
 REQUEST_SCHEMA = "request_id bigint, mode string, target string, k int, requested_at timestamp"
 
@@ -41,13 +41,10 @@ def serve_stream(spark: SparkSession, source: str, model, titles: DataFrame, ans
         reqs = reqs.persist()
         checked = serving.checked_requests(reqs, model)
         bad = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
-        bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(rejected)
+        write_once(bad, f"{rejected}/batch={batch_id}")
         served = checked.where(F.col("reason").isNull()).select("request_id")
-        served.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{rejected}_served")
-        serving.route(reqs, model, titles).withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(answers)
+        write_once(served, f"{rejected}_served/batch={batch_id}")
+        write_once(serving.route(reqs, model, titles), f"{answers}/batch={batch_id}")
         reqs.unpersist()
 
     reader = spark.readStream.schema(REQUEST_SCHEMA)
