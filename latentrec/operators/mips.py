@@ -12,23 +12,25 @@ skipped.  Recall falls when the true best items sit in clusters with a weak
 bound; raising ``n_probe`` trades speed back for recall.
 
 The cluster table has ``n_clusters`` rows whatever the data size, so it is
-read once on the driver and folded into the plan as constants.
+read once on the driver and shipped to the tasks with the bound function,
+which ranks a batch of users against all centres with one numpy product.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from latentrec.functions.vectors import dot, norm
+from latentrec.functions.vectors import norm
 from latentrec.operators.topk import _PARTIAL_SCHEMA, DEFAULT_TILE, rank_tile
 
-# Cluster centres become constants of the plan; beyond a few hundred the
-# generated code grows past what the JIT compiles well.
-MAX_CLUSTERS = 256
+# The cluster table travels with every task; keep it small.
+MAX_CLUSTERS = 4096
 
 
 def cluster_items(items: DataFrame, rank: int, n_clusters: int, seed: int = 42) -> tuple[DataFrame, list[tuple[int, list[float], float]]]:
@@ -37,19 +39,38 @@ def cluster_items(items: DataFrame, rank: int, n_clusters: int, seed: int = 42)
     from pyspark.ml.functions import array_to_vector
 
     vec = items.withColumn("v", array_to_vector("features"))
-    km = KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=20).fit(vec)
+    km = KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=10).fit(vec)
     centres = [list(map(float, c)) for c in km.clusterCenters()]
     assigned = km.transform(vec).select("id", "features", F.col("cluster").cast("int"))
-    centre_col = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])[F.col("cluster")]
-    diff = F.zip_with("features", centre_col, lambda a, b: a - b)
+    spark = items.sparkSession
+    centre_rows = spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>")
+    diff = F.zip_with("features", "centre", lambda a, b: a - b)
     radii = {
         r["cluster"]: float(r["radius"])
-        for r in assigned.groupBy("cluster").agg(F.max(norm(diff, rank)).alias("radius")).collect()
+        for r in assigned.join(centre_rows, "cluster").groupBy("cluster").agg(F.max(norm(diff, rank)).alias("radius")).collect()
     }
     clusters = [(c, centres[c], radii[c]) for c in sorted(radii)]
     return assigned, clusters
 
 
+def _probe_udf(clusters: list[tuple[int, list[float], float]], n_probe: int):
+    """A pandas UDF giving each user's ``n_probe`` clusters with the best bounds, best first."""
+    ids = np.array([c for c, _, _ in clusters], dtype=np.int32)
+    centres = np.array([centre for _, centre, _ in clusters], dtype=np.float64)
+    radii = np.array([radius for _, _, radius in clusters], dtype=np.float64)
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def probe(features: pd.Series) -> pd.Series:
+        if len(features) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(features.to_numpy()).astype(np.float64)
+        bound = x @ centres.T + np.linalg.norm(x, axis=1)[:, None] * radii[None, :]
+        best = np.argsort(-bound, axis=1, kind="stable")[:, :n_probe]
+        return pd.Series(list(ids[best]))
+
+    return probe
+
+
 def approx_top_k(
     users: DataFrame,
     items: DataFrame,
@@ -66,16 +87,10 @@ def approx_top_k(
     n_probe = min(n_clusters, n_probe or max(1, math.ceil(n_clusters / 4)))
     assigned, clusters = cluster_items(items, rank, n_clusters, seed)
 
-    x = F.col("features")
-    bounds = F.array(*[
-        F.struct((dot(x, F.array(*[F.lit(v) for v in centre]), rank) + norm(x, rank) * F.lit(radius)).alias("bound"),
-                 F.lit(c).alias("cluster"))
-        for c, centre, radius in clusters
-    ])
-    best_first = F.array_sort(bounds, lambda a, b: F.when(a["bound"] > b["bound"], -1).when(a["bound"] < b["bound"], 1).otherwise(0))
+    probe = _probe_udf(clusters, n_probe)
     probes = users.select(
         F.col("id").cast("long").alias("qid"), "features",
-        F.explode(F.slice(best_first, 1, n_probe)["cluster"]).alias("cluster"),
+        F.explode(probe(F.col("features"))).alias("cluster"),
     )
     n_users = users.count()
     n_ub = max(1, math.ceil(n_users * n_probe / n_clusters / tile))
