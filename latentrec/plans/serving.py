@@ -67,7 +67,7 @@ def top_items_bulk_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{work_dir(spark, 'bulk-model')}/model"
     save_model(stored_model(spark, data_dir), path, layout="ml")
-    als = load_model(spark, path).als
+    als = load_model(spark, path, with_als=True).als
     recs = als.recommendForAllUsers(JOB_K)
     return recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
         F.col("user_id").cast("int"),
