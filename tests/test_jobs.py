@@ -104,3 +104,36 @@ def test_recommend_new_users_uses_folded_factors(spark, sf):
     folded = models.fold_in_users(spark, sf)
     assert recs.select("user_id").distinct().count() == folded.count()
     assert recs.groupBy("user_id").count().where("count != 10").count() == 0
+
+
+def test_retrain_with_feed_law(spark, sf):
+    from latentrec.operators.factors import FactorModel
+    from latentrec.operators.feed import trainable_ratings
+
+    rows = training.retrain_with_feed(spark, sf)
+    model = FactorModel(rows.where("side = 'user'").select("id", "features"), rows.where("side = 'item'").select("id", "features"), 5)
+    exported = exports.strict_ratings(spark, sf).select("user_id", "item_id", "rating")
+    fed = trainable_ratings(models.feed_ratings(spark, sf))
+    ratings = exported.unionByName(fed).select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), "rating")
+    assert model.users.count() == ratings.select("user_id").distinct().count()
+    assert model.items.count() == ratings.select("item_id").distinct().count()
+    assert solve.user_gradients(ratings, model, 0.1).agg(F.max("max_abs_grad")).first()[0] < 1e-4
+
+
+def test_fold_in_users_matches_numpy(spark, sf):
+    import numpy as np
+
+    got = {r["user_id"]: (r["n_ratings"], np.array(r["features"])) for r in models.fold_in_users(spark, sf).collect()}
+    m = serving.stored_model(spark, sf)
+    y = {r["id"]: np.array(r["features"]) for r in m.items.collect()}
+    known_users = {r["id"] for r in m.users.collect()}
+    per_user = {}
+    for r in models.feed_ratings(spark, sf).collect():
+        if r["item_id"] in y and r["user_id"] not in known_users:
+            per_user.setdefault(r["user_id"], []).append((r["item_id"], r["rating"]))
+    assert set(got) == set(per_user)
+    for u, rated in per_user.items():
+        a = sum(np.outer(y[i], y[i]) for i, _ in rated) + 0.1 * len(rated) * np.eye(5)
+        b = sum(v * y[i] for i, v in rated)
+        assert got[u][0] == len(rated)
+        np.testing.assert_allclose(got[u][1], np.linalg.solve(a, b), rtol=1e-8, atol=1e-10)
