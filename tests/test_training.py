@@ -117,3 +117,18 @@ def test_sweeps_match_numpy(spark):
         np.testing.assert_allclose(row["features"], x[row["id"]], rtol=1e-9, atol=1e-12)
     for row in new_items.collect():
         np.testing.assert_allclose(row["features"], y[row["id"]], rtol=1e-9, atol=1e-12)
+
+
+def test_agrees_with_rdd_als(spark, ratings):
+    from pyspark.mllib.recommendation import ALS as RddALS
+    from pyspark.mllib.recommendation import Rating
+
+    small = ratings.where("user_id < 200")
+    model = train(small, JOB_PRESET, seed=42, blocks=3)
+    rdd = small.rdd.map(lambda r: Rating(r["user_id"], r["item_id"], r["rating"]))
+    reference = RddALS.train(rdd, rank=5, iterations=20, lambda_=0.1, blocks=3, seed=42)
+    theirs = dict(reference.userFeatures().collect())
+    ours = {r["id"]: r["features"] for r in model.users.collect()}
+    assert set(ours) == set(theirs)
+    for uid, feats in ours.items():
+        np.testing.assert_allclose(feats, theirs[uid], rtol=1e-5, atol=1e-6)
