@@ -2,9 +2,10 @@
 
 Each job reads the feed as a file stream with a declared schema, keeps its
 progress in a checkpoint folder and writes through ``foreachBatch`` in a way
-that makes a replayed micro-batch harmless: batch ``n`` always writes to its
-own ``batch=n`` partition with overwrite semantics, so a batch re-run after
-a crash replaces its own earlier attempt instead of adding to it.
+that makes a replayed micro-batch harmless: batch ``n`` writes its own
+``batch=n`` folder once.  A batch re-run after a crash finds that folder
+committed and skips it, or appends to a folder holding only an uncommitted
+attempt, which readers ignore.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
