@@ -54,8 +54,17 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (UTC hour of rating time, film): on-time in-range ratings and their mean."""
-    return feed_ops.item_hourly(feed_events(spark, data_dir))
+    """Per (UTC hour of rating time, film): on-time in-range ratings and their mean, by streaming.
+
+    The stream emits each hour once it is final and resumes from its
+    checkpoint (run twice here); the result adds the hours still open when
+    the input ends.
+    """
+    out = work_dir(spark, "feed-windows")
+    source = table_path(data_dir, "rating_feed")
+    for _ in range(2):
+        _run(feed_stream.item_window_counts(spark, source, f"{out}/counts", f"{out}/checkpoint"))
+    return feed_stream.read_window_counts(spark, f"{out}/counts")
 
 
 def feed_user_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time, utc_day
+from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time, utc_day, utc_hour_start
 from latentrec.session import stream_source_path
 from latentrec.sources.model_store import path_exists, write_once
 
@@ -179,23 +179,69 @@ def read_ratings(spark: SparkSession, table: str) -> DataFrame:
 
 def item_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       max_delay_hours: int = 24) -> StreamingQuery:
-    """Stream per-(hour, item) counts and mean ratings, each window emitted once final.
-
-    Deliveries are deduplicated by ``event_id`` within the watermark; events
-    ingested more than ``max_delay_hours`` after their event time are
-    dropped; a watermark of the same delay on event time closes each hour
-    window, appends it to the table once, and frees its state.
+                       max_delay_hours: int = 24, lookback_days: int = 30) -> StreamingQuery:
+    """Stream per-(hour, item) counts and mean ratings, each hour emitted once it is final.
+
+    Each batch passes the ingest step (first deliveries only), keeps events
+    with an item, a rating in [0.5, 5] and an ingest time at most
+    ``max_delay_hours`` after their event time, and writes partial counts
+    and sums per (hour, item) to ``partials/batch=n``.  The log clock is the
+    smallest, over feed partitions, of the largest ingest time seen, so a
+    lagging partition holds it back.  An hour can no longer change once the
+    clock passes its end plus ``max_delay_hours``: batch ``n`` then appends
+    the hours that closed since batch ``n - 1`` to ``closed/batch=n``, each
+    exactly once.  ``read_window_counts`` adds the still-open hours from the
+    partials, for a complete view of the input so far.
     """
-    delay = f"{max_delay_hours} hours"
-    feed = read_feed_stream(spark, source, max_files_per_trigger).withWatermark("event_time", delay)
-    events = feed.dropDuplicatesWithinWatermark(["event_id"]).where(
-        F.col("item_id").isNotNull() & in_star_range(F.col("rating")) & on_time(max_delay_hours)
-    )
-    counts = events.groupBy(F.window("event_time", "1 hour"), "item_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
-    ).select(F.col("window.start").alias("window_start"), "item_id", "n_ratings", "mean_rating")
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", table) \
+    horizon = F.make_interval(hours=F.lit(max_delay_hours + 1))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        sess = batch.sparkSession
+        accepted = accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days)
+        on_time_events = accepted.where(
+            F.col("item_id").isNotNull() & in_star_range(F.col("rating")) & on_time(max_delay_hours)
+        )
+        partial = on_time_events.groupBy(utc_hour_start(F.col("event_time")).alias("window_start"), "item_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+        )
+        _write_batch(partial, f"{table}/partials", batch_id)
+        _write_batch(batch.groupBy("feed_partition").agg(F.max("ingest_time").alias("seen")), f"{table}/clocks", batch_id)
+        accepted.unpersist()
+        now, before = _clock(sess, table, batch_id), _clock(sess, table, batch_id - 1)
+        if now is None:
+            return
+        closing = F.col("window_start") + horizon <= F.lit(now)
+        if before is not None:
+            closing = closing & (F.col("window_start") + horizon > F.lit(before))
+        closed = _sum_partials(sess.read.parquet(f"{table}/partials").where((F.col("batch") <= batch_id) & closing))
+        _write_batch(closed, f"{table}/closed", batch_id)
+
+    writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(step) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def _clock(spark: SparkSession, table: str, upto: int):
+    """The log clock after batch ``upto``: min over partitions of the largest ingest time seen."""
+    if upto < 0 or not path_exists(spark, f"{table}/clocks"):
+        return None
+    seen = spark.read.parquet(f"{table}/clocks").where(F.col("batch") <= upto) \
+        .groupBy("feed_partition").agg(F.max("seen").alias("seen"))
+    return seen.agg(F.min("seen")).first()[0]
+
+
+def _sum_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "item_id").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    )
+
+
+def read_window_counts(spark: SparkSession, table: str, include_open: bool = True) -> DataFrame:
+    """Closed hours as emitted, plus (``include_open``) the still-open hours from the partials."""
+    closed = spark.read.parquet(f"{table}/closed").select("window_start", "item_id", "n_ratings", "mean_rating")
+    if not include_open:
+        return closed
+    done = closed.select("window_start").distinct()
+    still_open = spark.read.parquet(f"{table}/partials").join(done, "window_start", "left_anti")
+    return closed.unionByName(_sum_partials(still_open))

@@ -115,14 +115,22 @@ def test_window_counts_stream_emits_closed_windows(spark):
     early = [
         (21, 1, 100, 4.0, ts(0.2), ts(0.3), "web", 0, 0),
         (22, 2, 100, 2.0, ts(0.7), ts(0.8), "web", 0, 1),
-        (22, 2, 100, 2.0, ts(0.7), ts(2.0), "web", 1, 0),  # re-delivery
+        (22, 2, 100, 2.0, ts(0.7), ts(30.0), "web", 1, 0),  # re-delivery, would be late
         (23, 3, 101, 5.0, ts(1.5), ts(1.6), "web", 0, 2),
         (24, 4, 101, 9.0, ts(1.6), ts(1.7), "web", 0, 3),  # out of range
+        (26, 6, 101, 3.0, ts(90), ts(1.8), "web", 1, 1),  # stamped far after ingest
     ]
-    late = [(25, 5, 102, 3.0, ts(30), ts(30.1), "web", 0, 4)]
+    late = [(25, 5, 102, 3.0, ts(30), ts(30.1), "web", 0, 4), (27, 7, 102, 4.0, ts(29.5), ts(30.2), "web", 1, 2)]
     spark.createDataFrame(early, SCHEMA).coalesce(1).write.parquet(src)
     feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    assert feed_stream.read_window_counts(spark, table, include_open=False).count() == 0
     spark.createDataFrame(late, SCHEMA).coalesce(1).write.mode("append").parquet(src)
     feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
-    got = {(r["window_start"], r["item_id"]): (r["n_ratings"], r["mean_rating"]) for r in spark.read.parquet(table).collect()}
-    assert got == {(ts(0), 100): (2, 3.0), (ts(1), 101): (1, 5.0)}
+    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    closed = {(r["window_start"], r["item_id"]): (r["n_ratings"], r["mean_rating"])
+              for r in feed_stream.read_window_counts(spark, table, include_open=False).collect()}
+    assert closed == {(ts(0), 100): (2, 3.0), (ts(1), 101): (1, 5.0)}
+    everything = feed_stream.read_window_counts(spark, table)
+    events = feed_ops.first_deliveries(spark.createDataFrame(early + late, SCHEMA))
+    expected = feed_ops.item_hourly(events)
+    assert everything.exceptAll(expected).count() == 0 and expected.exceptAll(everything).count() == 0
