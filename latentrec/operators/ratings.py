@@ -18,7 +18,7 @@ RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating"]
 
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict under both rules.
+    """Every line classified under both rules.
 
     Columns: file_name, line_no, strict_ok, lenient_ok, user_id, item_id,
     rating.  Values come from the strict rule when it accepts the line, else

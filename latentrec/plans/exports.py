@@ -37,7 +37,7 @@ def strict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating line with its verdict under both rules; never fails."""
+    """Every rating line classified under both rules; never fails."""
     return rating_ops.classify_rating_lines(rating_lines(spark, data_dir))
 
 

@@ -126,8 +126,8 @@ def test_agrees_with_rdd_als(spark, ratings):
     small = ratings.where("user_id < 200")
     model = train(small, JOB_PRESET, seed=42, blocks=3)
     rdd = small.rdd.map(lambda r: Rating(r["user_id"], r["item_id"], r["rating"]))
-    reference = RddALS.train(rdd, rank=5, iterations=20, lambda_=0.1, blocks=3, seed=42)
-    theirs = dict(reference.userFeatures().collect())
+    rdd_model = RddALS.train(rdd, rank=5, iterations=20, lambda_=0.1, blocks=3, seed=42)
+    theirs = dict(rdd_model.userFeatures().collect())
     ours = {r["id"]: r["features"] for r in model.users.collect()}
     assert set(ours) == set(theirs)
     for uid, feats in ours.items():
