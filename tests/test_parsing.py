@@ -11,6 +11,7 @@ from latentrec.operators import ratings as rating_ops
 T = "\t"
 
 # (line, strict result, lenient result); None means the rule rejects the line.
+# All lines are made up for the test, including the deliberately corrupted ones.
 RATING_CASES = [
     (f"7{T}3{T}4{T}900000000", (7, 3, 4.0), (7, 3, 4.0)),
     (f"7{T}3{T}4.5{T}x", (7, 3, 4.5), (7, 3, 4.5)),
@@ -74,6 +75,7 @@ def test_repeated_lines_are_kept(spark):
     assert [(r["n_lines"], r["n_ratings"], r["min_rating"], r["max_rating"]) for r in rep] == [(3, 2, 3.0, 4.0)]
 
 
+# Made-up catalogue lines, some deliberately malformed or corrupted.
 ITEM_CASES = [
     ("1|Plain (1990)|x", (1, "Plain (1990)")),
     ('2|"Quoted" one|x', (2, '"Quoted" one')),
