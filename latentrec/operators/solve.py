@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from latentrec.functions.vectors import dot
+from latentrec.session import materialize
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -97,8 +98,8 @@ def alternating_sweeps(ratings: DataFrame, items: DataFrame, rank: int, reg: flo
     """
     users = None
     for _ in range(sweeps):
-        users = solve_side(ratings, items, "user_id", "item_id", rank, reg).select("id", "features").checkpoint()
-        items = solve_side(ratings, users, "item_id", "user_id", rank, reg).select("id", "features").checkpoint()
+        users = materialize(solve_side(ratings, items, "user_id", "item_id", rank, reg).select("id", "features"))
+        items = materialize(solve_side(ratings, users, "item_id", "user_id", rank, reg).select("id", "features"))
     return users, items
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latentrec.operators import lines as line_ops
 from latentrec.operators import ratings as rating_ops
-from latentrec.session import checkpoint_root, read_table, work_dir
+from latentrec.session import materialize, read_table, work_dir
 from latentrec.sources import ingest
 
 PREVIEW_LINES = 3
@@ -86,13 +86,12 @@ def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly valid ratings with position, materialised in the checkpoint folder.
 
-    ``checkpoint(eager=True)`` writes the rows to the shared checkpoint
-    folder before returning; later reads use the files, not the parse.
+    The rows are written to the shared checkpoint folder before returning;
+    later reads use the files, not the parse.
     """
-    checkpoint_root(spark)
     classified = rating_ops.classify_rating_lines(rating_lines(spark, data_dir))
     valid = classified.where(F.col("strict_ok")).select(*rating_ops.RATING_COLUMNS)
-    return valid.checkpoint(eager=True)
+    return materialize(valid)
 
 
 def _split_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

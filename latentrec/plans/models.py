@@ -10,7 +10,7 @@ from latentrec.operators import scoring, solve, topk
 from latentrec.operators.factors import FactorModel, from_vectors
 from latentrec.operators.feed import current_ratings, first_deliveries, in_star_range, utc_day
 from latentrec.plans.serving import JOB_MODEL, JOB_RANK, stored_model
-from latentrec.session import read_table, work_dir
+from latentrec.session import materialize, read_table, work_dir
 from latentrec.sources.model_store import load_model, save_model
 
 JOB_REG = 0.1
@@ -160,7 +160,7 @@ def fold_in_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fixed_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ALS sweeps over feed ratings from the stored rank-5 film factors."""
     m = _long_ids(stored_model(spark, data_dir))
-    ratings = _known_pair_ratings(spark, data_dir, m, "item").checkpoint()
+    ratings = materialize(_known_pair_ratings(spark, data_dir, m, "item"))
     users, items = solve.alternating_sweeps(ratings, m.items, m.rank, JOB_REG, SWEEPS)
     return users.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("id"), "features").unionByName(
         items.select(F.lit("item").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
@@ -170,6 +170,6 @@ def als_fixed_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start: fold-in factors for feed users without a vector, then their top 10 films."""
     m = stored_model(spark, data_dir)
-    folded = fold_in_users(spark, data_dir).select(F.col("user_id").alias("id"), "features").checkpoint()
+    folded = materialize(fold_in_users(spark, data_dir).select(F.col("user_id").alias("id"), "features"))
     ranked = topk.top_k(folded, m.items, 10, "user_id", "item_id")
     return ranked.select(F.col("user_id").cast("bigint"), "rank", "item_id", "score")

@@ -70,3 +70,17 @@ def stream_source_path(path: str) -> str:
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the eager count and again for the write.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
