@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from latentrec.operators import lines as line_ops
 from latentrec.operators import ratings as rating_ops
-from latentrec.session import materialize, read_table, work_dir
+from latentrec.session import materialize, read_table, spread, work_dir
 from latentrec.sources import ingest
 
 PREVIEW_LINES = 3
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines")
+    """The export lines, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, "rating_lines"))
 
 
 def item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "item_lines")
+    """The catalogue lines, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, "item_lines"))
 
 
 def parse_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:

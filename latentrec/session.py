@@ -84,3 +84,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over the cluster's cores when its scan yields fewer tasks.
+
+    A small table stored as one row group scans as a single task; a
+    round-robin repartition then lets every core parse.  Large inputs
+    already scan into many more splits than cores and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
