@@ -142,21 +142,32 @@ def _empty(spark, query_col: str, cand_col: str) -> DataFrame:
     return spark.createDataFrame([], f"{query_col} int, rank int, {cand_col} int, score double")
 
 
-def top_items_for_users(model, users: DataFrame, k: int, tile: int = DEFAULT_TILE) -> DataFrame:
-    """Top ``k`` items for the asked users (``user_id`` column) that have a vector.
+def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: str = "error") -> DataFrame:
+    """The vectors of the distinct ids asked in ``ids[col]``.
 
-    Asked ids without a vector are dropped; use ``unknown_ids`` to report them.
+    ``on_unknown='error'`` fails the job on a null id or an id without a
+    vector, naming it; ``'drop'`` leaves such ids out.
     """
-    asked = users.select(F.col("user_id").cast("int").alias("id")).where(F.col("id").isNotNull()).distinct()
-    q = model.users.join(asked, "id", "left_semi")
-    return top_k(q, model.items, k, "user_id", "item_id", tile)
+    asked = ids.select(F.col(col).cast("int").alias("id")).distinct()
+    if on_unknown == "drop":
+        return model_side.join(asked.where(F.col("id").isNotNull()), "id", "left_semi")
+    if on_unknown != "error":
+        raise ValueError(f"on_unknown must be 'error' or 'drop', not {on_unknown!r}")
+    found = asked.join(model_side.select("id", F.col("features").alias("__f")), "id", "left")
+    message = F.concat(F.lit(f"{col} unknown to the model: "), F.coalesce(F.col("id").cast("string"), F.lit("NULL")))
+    return found.where(F.when(F.col("__f").isNotNull(), F.lit(True)).otherwise(F.raise_error(message))).select(
+        "id", F.col("__f").alias("features")
+    )
+
+
+def top_items_for_users(model, users: DataFrame, k: int, tile: int = DEFAULT_TILE, on_unknown: str = "error") -> DataFrame:
+    """Top ``k`` items for the users asked in ``users.user_id``; see ``asked_vectors`` for unknown ids."""
+    return top_k(asked_vectors(model.users, users, "user_id", on_unknown), model.items, k, "user_id", "item_id", tile)
 
 
-def top_users_for_items(model, items: DataFrame, k: int, tile: int = DEFAULT_TILE) -> DataFrame:
-    """Top ``k`` users for the asked items (``item_id`` column) that have a vector."""
-    asked = items.select(F.col("item_id").cast("int").alias("id")).where(F.col("id").isNotNull()).distinct()
-    q = model.items.join(asked, "id", "left_semi")
-    return top_k(q, model.users, k, "item_id", "user_id", tile)
+def top_users_for_items(model, items: DataFrame, k: int, tile: int = DEFAULT_TILE, on_unknown: str = "error") -> DataFrame:
+    """Top ``k`` users for the items asked in ``items.item_id``; see ``asked_vectors`` for unknown ids."""
+    return top_k(asked_vectors(model.items, items, "item_id", on_unknown), model.users, k, "item_id", "user_id", tile)
 
 
 def top_items_all_users(model, k: int = 10, tile: int = DEFAULT_TILE) -> DataFrame:

@@ -36,12 +36,12 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 films for every user asked in ``score_pairs`` that the model knows."""
-    return topk.top_items_for_users(stored_model(spark, data_dir), _pairs(spark, data_dir), JOB_K)
+    return topk.top_items_for_users(stored_model(spark, data_dir), _pairs(spark, data_dir), JOB_K, on_unknown="drop")
 
 
 def top_users_for_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 users for every film asked in ``score_pairs`` that the model knows."""
-    return topk.top_users_for_items(stored_model(spark, data_dir), _pairs(spark, data_dir), JOB_K)
+    return topk.top_users_for_items(stored_model(spark, data_dir), _pairs(spark, data_dir), JOB_K, on_unknown="drop")
 
 
 def top_items_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def demo_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
     A question whose id has no vector yields no rows.
     """
     m = stored_model(spark, data_dir, DEMO_MODEL, DEMO_RANK)
-    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), DEMO_K)
-    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), DEMO_K)
+    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), DEMO_K, on_unknown="drop")
+    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), DEMO_K, on_unknown="drop")
     pair = spark.createDataFrame([(SAMPLE_USER, SAMPLE_PAIR_ITEM)], "user_id int, item_id int")
     score = scoring.predict(m, pair, on_unknown="drop").withColumn("rank", F.lit(1))
     return _question(items, "items_for_user").unionByName(_question(score, "score")).unionByName(
@@ -120,10 +120,8 @@ def _require(model_side: DataFrame, value: int, what: str) -> None:
 def job_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving job's questions on the rank-5 model: top 10 for user 100 and for film 200."""
     m = stored_model(spark, data_dir)
-    _require(m.users, SAMPLE_USER, "user")
-    _require(m.items, SAMPLE_ITEM, "film")
-    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), JOB_K)
-    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), JOB_K)
+    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), JOB_K, on_unknown="error")
+    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), JOB_K, on_unknown="error")
     return _question(items, "items_for_user").unionByName(_question(users, "users_for_item"))
 
 
@@ -134,12 +132,12 @@ def _report_job(spark, data_dir, model: FactorModel, mode: str, target: int, k:
     titles = cat.concatenated_titles(cat.parse_items(lines, on_error="skip"))
     if mode == serving.USER_MODE:
         _require(model.users, target, "user")
-        ranked = topk.top_items_for_users(model, _one(spark, "user_id", target), k)
+        ranked = topk.top_items_for_users(model, _one(spark, "user_id", target), k, on_unknown="drop")
         rows = reports.user_report(ranked, titles)
         heading = f"recommendations for user {target}"
     else:
         _require(model.items, target, "film")
-        ranked = topk.top_users_for_items(model, _one(spark, "item_id", target), k)
+        ranked = topk.top_users_for_items(model, _one(spark, "item_id", target), k, on_unknown="drop")
         rows = reports.item_report(ranked, titles)
         heading = f"recommended users for film {target}"
     rows.write.parquet(f"{out}/rows")
@@ -161,14 +159,14 @@ def recommend_for_item_job(spark: SparkSession, data_dir: str, item_id: int = SA
 def user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user report rows for every known user asked in ``score_pairs``."""
     m = stored_model(spark, data_dir)
-    ranked = topk.top_items_for_users(m, _pairs(spark, data_dir), JOB_K)
+    ranked = topk.top_items_for_users(m, _pairs(spark, data_dir), JOB_K, on_unknown="drop")
     return reports.user_report(ranked, cat.concatenated_titles(valid_items(spark, data_dir)))
 
 
 def item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-film report rows for every known film asked in ``score_pairs``."""
     m = stored_model(spark, data_dir)
-    ranked = topk.top_users_for_items(m, _pairs(spark, data_dir), JOB_K)
+    ranked = topk.top_users_for_items(m, _pairs(spark, data_dir), JOB_K, on_unknown="drop")
     return reports.item_report(ranked, cat.concatenated_titles(valid_items(spark, data_dir)))
 
 

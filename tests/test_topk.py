@@ -26,12 +26,14 @@ def ranked(df, key, other):
 
 
 def test_top_items(toy, spark):
-    asked = spark.createDataFrame([(1,), (3,), (9,)], "user_id int")
-    got = ranked(topk.top_items_for_users(toy, asked, 2), "user_id", "item_id")
+    asked = spark.createDataFrame([(1,), (3,), (9,), (None,)], "user_id int")
+    got = ranked(topk.top_items_for_users(toy, asked, 2, on_unknown="drop"), "user_id", "item_id")
     assert got == {1: [10, 40], 3: [40, 10]}
+    with pytest.raises(Exception, match="user_id unknown to the model: (9|NULL)"):
+        topk.top_items_for_users(toy, asked, 2).collect()
     got = ranked(topk.top_items_for_users(toy, spark.createDataFrame([(2,)], "user_id int"), 10), "user_id", "item_id")
     assert got == {2: [30, 20, 40, 10]}
-    assert topk.top_items_for_users(toy, asked, 0).count() == 0
+    assert topk.top_items_for_users(toy, asked, 0, on_unknown="drop").count() == 0
 
 
 def test_top_users(toy, spark):
