@@ -10,6 +10,8 @@ attempt, which readers ignore.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,32 +108,40 @@ def _winners(df: DataFrame) -> DataFrame:
     return df.groupBy("user_id", "item_id").agg(F.max("w").alias("w"))
 
 
+def _pair_rows(events: DataFrame) -> DataFrame:
+    """Events resolved to their earliest stored delivery, as ``(user_id, item_id, w)`` rows."""
+    best = F.min(F.struct("first_key", "user_id", "item_id", "event_time", "rating")).alias("b")
+    resolved = events.groupBy("event_id").agg(best)
+    return resolved.where(F.col("b.user_id").isNotNull() & F.col("b.item_id").isNotNull()).select(
+        F.col("b.user_id").alias("user_id"), F.col("b.item_id").alias("item_id"),
+        F.struct(F.col("b.event_time").alias("event_time"), F.col("event_id"), F.col("b.rating").alias("rating")).alias("w"),
+    )
+
+
 def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str,
                    available_now: bool = True, max_files_per_trigger: int | None = None,
                    compact_every: int = 10, lookback_days: int = 30) -> StreamingQuery:
     """Stream feed deliveries into a ratings table keyed by (user_id, item_id), by merge.
 
-    Deliveries first pass the ingest step (``accept_first_deliveries`` into
-    ``events/``), so only an event's first delivery is merged.  Per key,
-    the event with the largest ``(event_time, event_id)`` wins; a
-    winning withdrawal (null rating) deletes the key.  The table is merged
-    on read: each batch writes its own per-key winners to ``log/batch=n``
-    (so a replayed batch rewrites itself and costs only its own size), and
-    every ``compact_every`` batches the log is folded into
-    ``snapshot/upto=n``.  Deleted keys stay as tombstones (null rating), so
-    an older event arriving after a withdrawal cannot bring the pair back;
-    ``read_ratings`` skips them.  Re-merging known events changes nothing.
+    Per key, the event with the largest ``(event_time, event_id)`` wins,
+    counting each event by its first delivery only; a winning withdrawal
+    (null rating) deletes the key.
+
+    Each batch passes the ingest step into ``events/batch=n`` (first
+    deliveries, costing the batch's own size).  Readers resolve every event
+    to its earliest stored delivery, so a first delivery that arrives after
+    a re-delivery still wins, then merge per key.  Every ``compact_every``
+    batches, events ingested more than ``lookback_days`` before the newest
+    one (deliveries that can no longer be superseded) are folded into a
+    per-key snapshot, so reads cost the keys plus the recent events rather
+    than the whole history.  Deleted keys stay in the snapshot as tombstones,
+    so an older event arriving after a withdrawal cannot bring a pair back.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        accepted = accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days)
-        incoming = accepted.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).select(
-            "user_id", "item_id", F.struct("event_time", "event_id", "rating").alias("w")
-        )
-        _write_batch(_winners(incoming), f"{table}/log", batch_id)
-        accepted.unpersist()
+        accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days).unpersist()
         if (batch_id + 1) % compact_every == 0:
-            write_once(_winners(_merged(sess, table, upto=batch_id)), f"{table}/snapshot/upto={batch_id:012d}")
+            _compact(sess, table, batch_id, lookback_days)
 
     writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", checkpoint)
@@ -139,7 +149,8 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
     return writer.start()
 
 
-def _snapshots(spark: SparkSession, table: str) -> list[int]:
+def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Committed snapshots as ``(upto_batch, cutoff_day)``, oldest first."""
     root = f"{table}/snapshot"
     if not path_exists(spark, root):
         return []
@@ -150,28 +161,53 @@ def _snapshots(spark: SparkSession, table: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            done.append(int(name.split("=")[1]))
+            upto, cutoff = name.removeprefix("upto=").split("_cutoff=")
+            done.append((int(upto), cutoff))
     return sorted(done)
 
 
-def _merged(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    """Latest snapshot plus the log batches after it (up to ``upto``), as ``(user_id, item_id, w)``."""
-    snaps = [n for n in _snapshots(spark, table) if upto is None or n < upto]
-    log = spark.read.parquet(f"{table}/log")
+def _folded(snapshot: tuple[int, str] | None):
+    """Rows of the event table already folded into ``snapshot``."""
+    if snapshot is None:
+        return F.lit(False)
+    upto, cutoff = snapshot
+    return (F.col("batch") <= upto) & (F.col("day") < F.lit(cutoff).cast("date"))
+
+
+def _state(spark: SparkSession, table: str, upto: int | None = None) -> tuple[DataFrame, DataFrame | None, tuple | None]:
+    """The unfolded event rows (up to batch ``upto``) and the latest snapshot before it."""
+    snaps = [sn for sn in _snapshots(spark, table) if upto is None or sn[0] < upto]
+    last = snaps[-1] if snaps else None
+    events = spark.read.parquet(f"{table}/events")
     if upto is not None:
-        log = log.where(F.col("batch") <= upto)
-    if not snaps:
-        return log.select("user_id", "item_id", "w")
-    base = snaps[-1]
-    snapshot = spark.read.parquet(f"{table}/snapshot/upto={base:012d}").select("user_id", "item_id", "w")
-    return snapshot.unionByName(log.where(F.col("batch") > base).select("user_id", "item_id", "w"))
+        events = events.where(F.col("batch") <= upto)
+    snapshot = None
+    if last is not None:
+        snapshot = spark.read.parquet(f"{table}/snapshot/upto={last[0]:012d}_cutoff={last[1]}")
+    return events.where(~_folded(last)), snapshot, last
+
+
+def _compact(spark: SparkSession, table: str, batch_id: int, lookback_days: int) -> None:
+    events, snapshot, _ = _state(spark, table, upto=batch_id)
+    newest = events.agg(F.max("day")).first()[0]
+    if newest is None:
+        return
+    cutoff = (newest - dt.timedelta(days=lookback_days)).isoformat()
+    old = _pair_rows(events.where(F.col("day") < F.lit(cutoff).cast("date")))
+    if snapshot is not None:
+        old = snapshot.select("user_id", "item_id", "w").unionByName(old)
+    write_once(_winners(old), f"{table}/snapshot/upto={batch_id:012d}_cutoff={cutoff}")
 
 
 def read_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current ratings: latest winner per key over snapshot and log, withdrawals removed."""
-    if not path_exists(spark, f"{table}/log"):
+    """The current ratings: the latest first-delivered event per key, withdrawals removed."""
+    if not path_exists(spark, f"{table}/events"):
         raise FileNotFoundError(f"no ratings under {table}")
-    return _winners(_merged(spark, table)).where(F.col("w.rating").isNotNull()).select(
+    events, snapshot, _ = _state(spark, table)
+    rows = _pair_rows(events)
+    if snapshot is not None:
+        rows = snapshot.select("user_id", "item_id", "w").unionByName(rows)
+    return _winners(rows).where(F.col("w.rating").isNotNull()).select(
         "user_id", "item_id", F.col("w.rating").alias("rating"),
         F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id"),
     )

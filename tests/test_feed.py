@@ -95,15 +95,18 @@ def test_ingest_stream_survives_restart(spark, feed):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 10])
-def test_upsert_stream_merges_and_deletes(spark, feed, compact_every):
+@pytest.mark.parametrize("compact_every,lookback_days", [(1, 30), (2, 0), (1, 0), (10, 30)])
+def test_upsert_stream_merges_and_deletes(spark, feed, compact_every, lookback_days):
     base = tempfile.mkdtemp(prefix="feed-upsert-", dir="/tmp")
     src, table, ckpt = f"{base}/src", f"{base}/ratings", f"{base}/ckpt"
-    # The withdrawal of (11, 100) arrives before the older rating it overrides.
-    for part in ([2, 4], [0, 1, 3, 2, 11], [5, 6, 7, 8, 9, 10, 12]):
+    # The withdrawal of (11, 100) arrives before the older rating it overrides,
+    # and the altered re-delivery of event 10 arrives before its first delivery.
+    for part in ([2, 4], [0, 1, 3, 2, 12], [5, 6, 7, 8, 9, 10, 11]):
         _write_parts(spark, ROWS, src, [part])
-        feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
-    feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every).awaitTermination()
+        feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every,
+                                   lookback_days=lookback_days).awaitTermination()
+    feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every,
+                               lookback_days=lookback_days).awaitTermination()
     got = feed_stream.read_ratings(spark, table)
     expected = feed_ops.current_ratings(feed_ops.first_deliveries(feed))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
