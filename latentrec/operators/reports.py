@@ -27,7 +27,7 @@ def item_report(ranked: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def write_report_text(report: DataFrame, heading: str, key_col: str, path: str) -> None:
+def write_report_text(report: DataFrame, heading: str, path: str) -> None:
     """Write one id's report as a text folder: the heading, then lines by rank.
 
     Meant for a single id's list (its length is the ``k`` asked), so the

@@ -126,23 +126,23 @@ def job_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_job(spark, data_dir, model: FactorModel, mode: str, target: int, k: int, name: str) -> DataFrame:
+    _require(model.users if mode == serving.USER_MODE else model.items, target,
+             "user" if mode == serving.USER_MODE else "film")
     out = work_dir(spark, name)
     lines = item_lines(spark, data_dir)
     cat.rejected_item_lines(lines).write.parquet(f"{out}/rejected_catalogue")
     titles = cat.concatenated_titles(cat.parse_items(lines, on_error="skip"))
     if mode == serving.USER_MODE:
-        _require(model.users, target, "user")
         ranked = topk.top_items_for_users(model, _one(spark, "user_id", target), k, on_unknown="drop")
         rows = reports.user_report(ranked, titles)
         heading = f"recommendations for user {target}"
     else:
-        _require(model.items, target, "film")
         ranked = topk.top_users_for_items(model, _one(spark, "item_id", target), k, on_unknown="drop")
         rows = reports.item_report(ranked, titles)
         heading = f"recommended users for film {target}"
     rows.write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
-    reports.write_report_text(stored, heading, "rank", f"{out}/report")
+    reports.write_report_text(stored, heading, f"{out}/report")
     return stored
 
 

@@ -30,3 +30,14 @@ def test_latin1_catalogue(spark, tmp_path):
     assert got == {5: "Café", 6: "Plain"}
     utf8 = {r["item_id"]: r["title"] for r in classify_item_lines(read_lines(spark, str(tmp_path / "films.psv"))).collect()}
     assert utf8[5] == "Caf�"
+
+
+def test_four_decimals_round_half_away_from_zero(spark):
+    from pyspark.sql import functions as F
+
+    from latentrec.functions.text import four_decimals
+
+    values = [0.03125, -0.03125, 5.0, 0.0, 1.23444, 2.00005, -2.00005]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    got = [r[0] for r in df.select(four_decimals(F.col("s"))).collect()]
+    assert got == ["0.0313", "-0.0313", "5.0000", "0.0000", "1.2344", "2.0001", "-2.0001"]

@@ -73,3 +73,19 @@ def test_tiles_match_brute_force(spark, tile):
     for r in topk.top_items_all_users(model, 7, tile=tile).orderBy("user_id", "rank").collect():
         got.setdefault(r["user_id"], []).append((r["item_id"], r["score"]))
     assert got == brute_force(u, i, 7)
+
+
+def test_report_text(toy, spark, tmp_path):
+    from latentrec.operators import reports
+
+    titles = spark.createDataFrame([(10, "Ten"), (20, "Twenty")], "item_id int, title string")
+    asked = spark.createDataFrame([(3,)], "user_id int")
+    rows = reports.user_report(topk.top_items_for_users(toy, asked, 3), titles)
+    reports.write_report_text(rows, "recommendations for user 3", str(tmp_path / "r"))
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "r")).collect()]
+    assert lines == [
+        "recommendations for user 3",
+        "user: 3, recommended movie: , rating: 6.0000",
+        "user: 3, recommended movie: Ten, rating: 5.0000",
+        "user: 3, recommended movie: Twenty, rating: 5.0000",
+    ]
