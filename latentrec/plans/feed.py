@@ -121,4 +121,4 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         _run(request_stream.serve_stream(spark, source, model, titles, f"{out}/answers", f"{out}/rejected",
                                          f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/answers").drop("batch")
+    return request_stream.read_answers(spark, f"{out}/answers")

@@ -29,9 +29,10 @@ def test_stream_matches_router_and_answers_once(spark):
     request_stream.serve_stream(spark, src, *args).awaitTermination()
     request_stream.serve_stream(spark, src, *args).awaitTermination()
 
-    got = spark.read.parquet(f"{base}/answers").drop("batch")
+    got = request_stream.read_answers(spark, f"{base}/answers")
     expected = serving.route(spark.createDataFrame(first + second, SCHEMA), model, titles)
     assert got.count() == expected.count() == 2 + 1 + 2
     assert got.exceptAll(expected).count() == 0
     rejected = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{base}/rejected").collect()}
+    assert spark.read.parquet(f"{base}/answers").where("request_id = 1").select("batch").distinct().count() == 1
     assert rejected == {3: "bad_mode", 4: "bad_target", 5: "unknown_id"}
