@@ -13,9 +13,15 @@ from latentrec.sources import ingest
 PREVIEW_LINES = 3
 
 
-def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export lines, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, "rating_lines"))
+def rating_lines(spark: SparkSession, data_dir: str, spread_out: bool = True) -> DataFrame:
+    """The export lines, spread over the cores for parsing unless ``spread_out`` is false.
+
+    Training reads them unspread: ALS re-partitions its input into blocks
+    itself, and an extra round-robin shuffle in front of it costs more than
+    the parse it spreads.
+    """
+    lines = read_table(spark, data_dir, "rating_lines")
+    return spread(lines) if spread_out else lines
 
 
 def item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
