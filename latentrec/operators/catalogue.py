@@ -85,6 +85,16 @@ def concatenated_titles(items: DataFrame, order_by: list[str] | None = None) ->
     )
 
 
+def titles_for(rows: DataFrame, items: DataFrame, id_col: str = "item_id", order_by: list[str] | None = None) -> DataFrame:
+    """Concatenated titles of only the ids present in ``rows``.
+
+    The catalogue is semi-joined to those ids before it is grouped, so a
+    short result (one user's top 10) never shuffles the whole catalogue.
+    """
+    ids = rows.select(F.col(id_col).cast("int").alias("item_id")).where(F.col("item_id").isNotNull()).distinct()
+    return concatenated_titles(items.join(ids, "item_id", "left_semi"), order_by)
+
+
 def last_title(items: DataFrame, order_by: list[str] | None = None) -> DataFrame:
     """One row per id: the title of its last line in file order (``max_by``, map-side combined)."""
     return items.groupBy("item_id").agg(F.max_by("title", file_position(order_by)).alias("title"))

@@ -131,15 +131,16 @@ def _report_job(spark, data_dir, model: FactorModel, mode: str, target: int, k:
     out = work_dir(spark, name)
     lines = item_lines(spark, data_dir)
     cat.rejected_item_lines(lines).write.parquet(f"{out}/rejected_catalogue")
-    titles = cat.concatenated_titles(cat.parse_items(lines, on_error="skip"))
     if mode == serving.USER_MODE:
         ranked = topk.top_items_for_users(model, _one(spark, "user_id", target), k, on_unknown="drop")
-        rows = reports.user_report(ranked, titles)
         heading = f"recommendations for user {target}"
     else:
         ranked = topk.top_users_for_items(model, _one(spark, "item_id", target), k, on_unknown="drop")
-        rows = reports.item_report(ranked, titles)
         heading = f"recommended users for film {target}"
+    ranked.write.parquet(f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
+    titles = cat.titles_for(ranked, cat.parse_items(lines, on_error="skip"))
+    rows = reports.user_report(ranked, titles) if mode == serving.USER_MODE else reports.item_report(ranked, titles)
     rows.write.parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
     reports.write_report_text(stored, heading, f"{out}/report")
