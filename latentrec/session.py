@@ -73,17 +73,15 @@ def stream_source_path(path: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` as a table below the shared checkpoint folder and read it back.
 
-    The rows are persisted while the checkpoint is written, so the plan runs
-    once rather than once for the eager count and again for the write.
+    The lineage is cut and the plan runs exactly once.  (``checkpoint()``
+    would run it twice, once for its eager count and once for the write,
+    and caching the plan first gave wrong rows for grouped pandas plans.)
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = work_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -89,3 +89,20 @@ def test_report_text(toy, spark, tmp_path):
         "user: 3, recommended movie: Ten, rating: 5.0000",
         "user: 3, recommended movie: Twenty, rating: 5.0000",
     ]
+
+
+def test_pruned_exact_search_matches_brute_force(spark):
+    from latentrec.operators.mips import exact_top_k_pruned
+
+    rng = np.random.default_rng(9)
+    # Coarse values make exact ties common, also at the cut-off.
+    u = np.column_stack([np.arange(60), rng.integers(-3, 4, size=(60, 3))]).astype(float)
+    i = np.column_stack([np.arange(500, 620), rng.integers(-3, 4, size=(120, 3))]).astype(float)
+
+    def to_df(a):
+        return spark.createDataFrame([(int(r[0]), [float(x) for x in r[1:]]) for r in a], "id int, features array<double>")
+
+    got = {}
+    for r in exact_top_k_pruned(to_df(u), to_df(i), 3, 7, n_clusters=8, n_probe=2).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append((r["item_id"], r["score"]))
+    assert got == brute_force(u, i, 7)
