@@ -11,7 +11,7 @@ from latentrec.operators import feed as feed_ops
 from latentrec.plans.catalogue import valid_items
 from latentrec.plans.models import feed_events
 from latentrec.plans.serving import stored_model
-from latentrec.session import read_table, table_path, work_dir
+from latentrec.session import materialize, read_table, table_path, work_dir
 from latentrec.streaming import feed as feed_stream
 from latentrec.streaming import requests as request_stream
 
@@ -116,7 +116,8 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer ``rec_requests`` as a stream with the batch router's answers, each request once."""
     out = work_dir(spark, "request-stream")
     model = stored_model(spark, data_dir)
-    titles = cat.concatenated_titles(valid_items(spark, data_dir))
+    # Titles are grouped once, not once per micro-batch.
+    titles = materialize(cat.concatenated_titles(valid_items(spark, data_dir)))
     source = table_path(data_dir, "rec_requests")
     for _ in range(2):
         _run(request_stream.serve_stream(spark, source, model, titles, f"{out}/answers", f"{out}/rejected",

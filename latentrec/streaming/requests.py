@@ -45,6 +45,9 @@ def serve_stream(spark: SparkSession, source: str, model, titles: DataFrame, ans
                  lookback_days: int = 30) -> StreamingQuery:
     """Start the request-serving stream; returns the running query.
 
+    ``titles`` (one title per film) is joined in every micro-batch, so pass
+    a stored table rather than a plan that groups the whole catalogue.
+
     A repeated request is looked up among requests made within
     ``lookback_days`` before the batch's oldest one (a filter that reaches the
     Parquet scan); ``read_answers`` keeps each request's answers from its
