@@ -8,9 +8,10 @@ and keeps only each query's k best.  The per-tile lists are then merged per
 query with a ``row_number`` window that Spark limits per group before the
 shuffle.
 
-Memory per task is bounded by the tile size, whatever the data size; the
-data shuffled is ``queries * n_candidate_blocks + candidates *
-n_query_blocks`` vectors plus ``k`` rows per query and candidate block.
+Memory per task is bounded by the tile size (about ``tile * tile`` scores;
+with few queries a tile takes proportionally more candidates), whatever the
+data size; the data shuffled is ``queries * n_candidate_blocks + candidates
+* n_query_blocks`` vectors plus ``k`` rows per query and candidate block.
 
 Ranking: highest score first, equal scores by smaller candidate id.  Scores
 are float64 dot products, unclipped.
@@ -34,6 +35,8 @@ _PARTIAL_SCHEMA = StructType([
 ])
 
 DEFAULT_TILE = 2048
+# Upper bound on candidates per tile when there are few queries.
+MAX_CANDIDATE_TILE = 65536
 
 
 def rank_tile(q: pd.DataFrame, c: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -100,11 +103,17 @@ def top_k(
     n_q, n_c = sizes.get("q", 0), sizes.get("c", 0)
     if n_q == 0 or n_c == 0:
         return _empty(spark, query_col, cand_col)
+    # A tile holds about tile * tile scores: with few queries it can take more
+    # candidates for the same memory, which saves Python calls per query.
+    q_tile = tile
+    c_tile = min(MAX_CANDIDATE_TILE, max(tile, tile * tile // max(1, min(n_q, tile))))
     # Spread small jobs over the cluster: shrink tiles until there are enough of them.
     cores = spark.sparkContext.defaultParallelism
-    while tile > 256 and _blocks(n_q, tile) * _blocks(n_c, tile) < cores:
-        tile //= 2
-    n_qb, n_cb = _blocks(n_q, tile), _blocks(n_c, tile)
+    while c_tile > 256 and _blocks(n_q, q_tile) * _blocks(n_c, c_tile) < cores:
+        c_tile //= 2
+    while q_tile > 256 and _blocks(n_q, q_tile) * _blocks(n_c, c_tile) < cores:
+        q_tile //= 2
+    n_qb, n_cb = _blocks(n_q, q_tile), _blocks(n_c, c_tile)
 
     q_tiles = q.select(
         F.pmod(F.xxhash64("qid"), F.lit(n_qb)).alias("qb"),
