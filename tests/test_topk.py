@@ -106,3 +106,16 @@ def test_pruned_exact_search_matches_brute_force(spark):
     for r in exact_top_k_pruned(to_df(u), to_df(i), 3, 7, n_clusters=8, n_probe=2).orderBy("user_id", "rank").collect():
         got.setdefault(r["user_id"], []).append((r["item_id"], r["score"]))
     assert got == brute_force(u, i, 7)
+
+
+def test_one_query_many_candidate_tiles(spark):
+    rng = np.random.default_rng(21)
+    u = np.array([[7, 1.0, -2.0, 0.5]])
+    i = np.column_stack([np.arange(3000), rng.integers(-4, 5, size=(3000, 3))]).astype(float)
+
+    def to_df(a):
+        return spark.createDataFrame([(int(r[0]), [float(x) for x in r[1:]]) for r in a], "id int, features array<double>")
+
+    model = FactorModel(to_df(u), to_df(i), 3)
+    got = [(r["item_id"], r["score"]) for r in topk.top_items_all_users(model, 25, tile=16).orderBy("rank").collect()]
+    assert got == brute_force(u, i, 25)[7]
