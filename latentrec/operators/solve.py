@@ -92,15 +92,16 @@ def fold_in(ratings: DataFrame, model, side: str, reg: float) -> DataFrame:
 def alternating_sweeps(ratings: DataFrame, items: DataFrame, rank: int, reg: float, sweeps: int) -> tuple[DataFrame, DataFrame]:
     """Warm-start ALS: from fixed item factors, solve users then items, ``sweeps`` times.
 
-    Each solved side is checkpointed to the shared checkpoint folder, so the
-    plan stays short however many sweeps run and a lost executor only
-    recomputes the current sweep.
+    The item factors of every sweep are written below the shared checkpoint
+    folder, so the plan stays one sweep long however many sweeps run and a
+    lost executor only recomputes the current sweep.  A sweep's user factors
+    feed only its own item solve; the last sweep's are written as well.
     """
     users = None
     for _ in range(sweeps):
-        users = materialize(solve_side(ratings, items, "user_id", "item_id", rank, reg).select("id", "features"))
+        users = solve_side(ratings, items, "user_id", "item_id", rank, reg).select("id", "features")
         items = materialize(solve_side(ratings, users, "item_id", "user_id", rank, reg).select("id", "features"))
-    return users, items
+    return (materialize(users) if users is not None else None), items
 
 
 def user_gradients(ratings: DataFrame, model, reg: float) -> DataFrame:
