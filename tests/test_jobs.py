@@ -16,9 +16,9 @@ FIRST = """WITH events AS (SELECT * FROM (SELECT *, row_number() OVER (
   PARTITION BY event_id ORDER BY ingest_time, feed_partition, feed_offset) rn FROM rating_feed) WHERE rn = 1)"""
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def test_approx_counts_within_bounds(spark, sf):
