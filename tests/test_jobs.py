@@ -79,11 +79,9 @@ def test_train_job_fails_and_quarantine_trains(spark, sf):
     with pytest.raises(Exception, match="malformed rating line"):
         training.train_job(spark, sf)
     rows = training.train_job_quarantine(spark, sf)
-    from latentrec.operators.factors import FactorModel
+    from latentrec.operators.factors import from_rows
 
-    model = FactorModel(
-        rows.where("side = 'user'").select("id", "features"), rows.where("side = 'item'").select("id", "features"), 5
-    )
+    model = from_rows(rows, 5)
     ratings = exports.strict_ratings(spark, sf).select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), "rating")
     assert solve.user_gradients(ratings, model, 0.1).agg(F.max("max_abs_grad")).first()[0] < 1e-4
     assert model.users.count() == ratings.select("user_id").distinct().count()
@@ -107,11 +105,11 @@ def test_recommend_new_users_uses_folded_factors(spark, sf):
 
 
 def test_retrain_with_feed_law(spark, sf):
-    from latentrec.operators.factors import FactorModel
+    from latentrec.operators.factors import from_rows
     from latentrec.operators.feed import trainable_ratings
 
     rows = training.retrain_with_feed(spark, sf)
-    model = FactorModel(rows.where("side = 'user'").select("id", "features"), rows.where("side = 'item'").select("id", "features"), 5)
+    model = from_rows(rows, 5)
     exported = exports.strict_ratings(spark, sf).select("user_id", "item_id", "rating")
     fed = trainable_ratings(models.feed_ratings(spark, sf))
     ratings = exported.unionByName(fed).select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), "rating")
