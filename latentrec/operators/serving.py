@@ -45,12 +45,12 @@ def unknown_requests(requests: DataFrame, model) -> DataFrame:
     return checked_requests(requests, model).where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
-def route(requests: DataFrame, model, titles: DataFrame) -> DataFrame:
-    """Answer every servable request: its ``k`` best items (``--U``) or users (``--M``), titled.
+def route(requests: DataFrame, model, titles: DataFrame | None = None) -> DataFrame:
+    """Answer every servable request: its ``k`` best items (``--U``) or users (``--M``).
 
     ``titles`` has one title per item id (concatenated rule); a film without
     one is titled ''.  Columns: request_id, mode, rank, user_id, item_id,
-    title, score.
+    title, score; without ``titles`` the ``title`` column is left out.
     """
     ok = checked_requests(requests, model).where(F.col("reason").isNull() & (F.col("k") > 0)).select(
         "request_id", "mode", "id", "k"
@@ -76,8 +76,11 @@ def route(requests: DataFrame, model, titles: DataFrame) -> DataFrame:
         )
     if not parts:
         spark = requests.sparkSession
+        title = " title string," if titles is not None else ""
         return spark.createDataFrame(
-            [], "request_id bigint, mode string, rank int, user_id int, item_id int, title string, score double"
+            [], f"request_id bigint, mode string, rank int, user_id int, item_id int,{title} score double"
         )
     answers = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if titles is None:
+        return answers
     return attach_titles(answers, titles).select("request_id", "mode", "rank", "user_id", "item_id", "title", "score")

@@ -174,15 +174,20 @@ def item_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every servable request of ``rec_requests``; report the others.
 
-    Answers are written as a table and unanswerable requests, with their
-    reason, as another; the answers are read back.
+    Unanswerable requests, with their reason, are written as one table and
+    the titled answers as another, which is read back.
     """
     out = work_dir(spark, "requests")
     m = stored_model(spark, data_dir)
     requests = read_table(spark, data_dir, "rec_requests")
-    titles = cat.concatenated_titles(valid_items(spark, data_dir))
     serving.unknown_requests(requests, m).write.parquet(f"{out}/unanswered")
-    serving.route(requests, m, titles).write.parquet(f"{out}/answers")
+    serving.route(requests, m).write.parquet(f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
+    # Titles are grouped only for the films the answers name.
+    titles = cat.titles_for(ranked, valid_items(spark, data_dir))
+    cat.attach_titles(ranked, titles).select(
+        "request_id", "mode", "rank", "user_id", "item_id", "title", "score"
+    ).write.parquet(f"{out}/answers")
     return spark.read.parquet(f"{out}/answers")
 
 
