@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentrec.llm.near_duplicates import near_duplicates
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.session import read_table
 
@@ -18,3 +19,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 13-word passages of earlier ones: counts and a digest of the words kept."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=13)
     return cut.select("doc_id", "n_words", "n_removed", "n_spans", _sha256_of_words(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: Jaccard similarity of 4-word shingles 0.8 or more."""
+    found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), words=4, similarity=0.8)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
