@@ -38,7 +38,7 @@ BATCH = 32
 #: A pair is dropped when the chance that it is similar enough has sunk below this.
 MISS = 1e-7
 #: Members of a band that a task compares with as many others at a time.
-BLOCK = 256
+BLOCK = 512
 #: So many ids (8 bytes each) may be sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -234,7 +234,9 @@ def _compared(members: pa.Table, words: int, similarity: float) -> np.ndarray:
     this = np.flatnonzero((signatures == members["band"][0].as_py()).all(axis=0))[0]
     fresh = ~(signatures[a, :this] == signatures[b, :this]).any(axis=1)
     a, b = a[fresh], b[fresh]
-    left, _ = _agreeing(signatures[a], signatures[b], similarity)
+    step = 1 << 16
+    left = [i + _agreeing(signatures[a[i : i + step]], signatures[b[i : i + step]], similarity)[0] for i in range(0, len(a), step)]
+    left = np.concatenate(left) if left else np.zeros(0, np.int64)
     a, b = a[left], b[left]
     if not len(a):
         return np.zeros((0, 2), np.int64)
