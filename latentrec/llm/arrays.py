@@ -20,9 +20,9 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_CODES = np.random.default_rng(20_240_607).integers(0, 2**64, 256, np.uint64)
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+BYTE_CODES = np.random.default_rng(20_240_607).integers(0, 2**64, 256, np.uint64)
+_FOLDED_CODES = BYTE_CODES.copy()
+_FOLDED_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -100,7 +100,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def word_hashes(block: Block, found: Words, fold_case: bool = False) -> np.ndarray:
     """A hash of each word; with ``fold_case`` the letters A-Z count as a-z."""
-    codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+    codes = _FOLDED_CODES if fold_case else BYTE_CODES
     return range_hashes(codes[block.data], found.starts, found.ends)
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentrec.llm.language import identify_language, learn_languages
+from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import near_duplicates
 from latentrec.llm.passages import remove_repeated_passages
+from latentrec.llm.sharding import shard_rows
+from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
 from latentrec.session import read_table
 
 
@@ -25,3 +29,42 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: Jaccard similarity of 4-word shingles 0.8 or more."""
     found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"), words=4, similarity=0.8)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), (1, 2, 3), most_copies=3, carried=["doc_id"])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards whose row counts differ by one at most."""
+    docs = read_table(spark, data_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    sized = docs.select("doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("doc_id", "text").alias("key"))
+    placed = shard_rows(sized, F.col("key"), 24)
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown, "home_shard")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models of the labelled documents outside the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    models = learn_languages(docs.where(~held_out))
+    found = identify_language(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: number of tokens, and digests of tokens and decoded text."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    decoded = decode_tokens(encoded.select("doc_id", "token_ids"), tokenizer)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
