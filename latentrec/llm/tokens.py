@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from latentrec.llm.rows import packed, unpacked
 #: Words in a chunk on average, a power of two.  The shorter the chunks, the more of them recur.
 CHUNK_WORDS = 1
 #: Chunks that a Python worker remembers, and bytes of text that it handles at a time.
-REMEMBERED, BLOCK_BYTES = 400_000, 4 << 20
+REMEMBERED, BLOCK_BYTES = 400_000, 1 << 20
 #: Texts decoded at a time.
 DECODED = 256
 
@@ -96,7 +97,8 @@ class _ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes of the chunks, and the place of each among the tokens.
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encoded(self, block: arrays.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -106,14 +108,17 @@ class _ChunkEncoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > REMEMBERED:
             self._forget()
-        data = block.data.tobytes()
-        new = [i for i, h in enumerate(distinct.tolist()) if h not in self.known]
-        if new:
-            lists = self._tokens([data[cuts[first[i]] : cuts[first[i] + 1]] for i in new])
-            self.known.update(zip(distinct[new].tolist(), range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in lists)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in lists])])
-        chunk = np.array([self.known[h] for h in distinct.tolist()], np.int64)[which]
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(self.known[at.clip(max=len(self.known) - 1)] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
+            data = block.data.tobytes()
+            lists = self._tokens([data[cuts[i] : cuts[i + 1]] for i in first[new]])
+            sizes = np.array([len(x) for x in lists])
+            self.places = np.insert(self.places, at[new], len(self.known) + np.arange(len(new)))
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        chunk = self.places[np.searchsorted(self.known, distinct)][which]
         sizes = self.ends[chunk + 1] - self.ends[chunk]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[chunk] - ends[:-1], sizes) + np.arange(ends[-1])]
