@@ -32,6 +32,8 @@ TEXTS_PER_LANGUAGE, LETTERS_PER_LANGUAGE = 2_000, 4_000_000
 REJECTED_BEYOND = 12.0
 #: Letters of which a word's cost is judged on its own; a longer run of letters is cut into pieces.
 LONGEST_WORD = 64
+#: Words whose costs a task keeps.
+REMEMBERED = 500_000
 
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
@@ -210,27 +212,43 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
 
 
 class _WordCosts:
-    """Costs of the distinct words of a block of text."""
+    """Scores blocks of text, and keeps the costs of the words seen so far."""
 
     def __init__(self, models: LanguageModels) -> None:
         self.models = models
+        self._forget()
+
+    def _forget(self) -> None:
+        # Sorted hashes of words; for each the bits in every language, then its letters and ends.
+        self.words, self.costs = np.zeros(0, np.uint64), np.zeros((0, len(self.models.languages) + 1))
 
     def scored(self, block: arrays.Block) -> tuple[pa.Array, pa.Array, pa.Array]:
         found = arrays.words(block)
-        _, first, which = np.unique(arrays.word_hashes(block, found), return_index=True, return_inverse=True)
-        # Each distinct word may hold several runs of letters, or none.
-        data = block.data.tobytes()
-        runs = [_words(data[found.starts[i] : found.ends[i]].decode("utf-8", "replace")) for i in first]
-        bounds = np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int64)
+        distinct, first, which = np.unique(arrays.word_hashes(block, found), return_index=True, return_inverse=True)
+        if len(self.words) + len(distinct) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.words, distinct)
+        new = np.arange(len(distinct))
+        if len(self.words):
+            new = np.flatnonzero(self.words[at.clip(max=len(self.words) - 1)] != distinct)
+        if len(new):
+            data = block.data.tobytes()
+            costs = self._new([data[found.starts[i] : found.ends[i]].decode("utf-8", "replace") for i in first[new]])
+            self.costs = np.insert(self.costs, at[new], costs, axis=0)
+            self.words = np.insert(self.words, at[new], distinct[new])
+        each = self.costs[np.searchsorted(self.words, distinct)][which]
+        total = np.diff(np.vstack([np.zeros(each.shape[1]), np.cumsum(each, axis=0)])[found.rows], axis=0)
+        return self._chosen(total[:, :-1], total[:, -1])
+
+    def _new(self, words: list[str]) -> np.ndarray:
+        """Costs of words between white space, each of which may hold several runs of letters, or none."""
+        runs = [_words(w) for w in words]
         flat = [w for r in runs for w in r]
-        k = len(self.models.languages)
-        sums = np.zeros((len(flat) + 1, k + 1))
+        sums = np.zeros((len(flat) + 1, len(self.models.languages) + 1))
         if flat:
-            sums[1:, :k] = np.cumsum(self.models.costs(flat), axis=0)
-            sums[1:, k] = np.cumsum([len(w) + 1 for w in flat])
-        each = np.diff(sums[bounds], axis=0)[which]
-        total = np.diff(np.vstack([np.zeros(k + 1), np.cumsum(each, axis=0)])[found.rows], axis=0)
-        return self._chosen(total[:, :k], total[:, k])
+            sums[1:, :-1] = np.cumsum(self.models.costs(flat), axis=0)
+            sums[1:, -1] = np.cumsum([len(w) + 1 for w in flat])
+        return np.diff(sums[np.concatenate([[0], np.cumsum([len(r) for r in runs])]).astype(np.int64)], axis=0)
 
     def _chosen(self, bits: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
         models, any_letters = self.models, sizes > 0
