@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import near_duplicates
+from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.llm.sharding import shard_rows
 from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
+from latentrec.llm.vectors import near_copies, nearest_neighbours
 from latentrec.session import read_table
 
 
@@ -68,3 +70,21 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its group of near copies: equal label and cosine 0.93 or more."""
+    found = near_copies(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    found = extract_pages(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
