@@ -11,6 +11,7 @@ from latentrec.llm.near_duplicates import near_duplicates
 from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.llm.sharding import shard_rows
+from latentrec.llm.suffixes import remove_repeated_strings
 from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
 from latentrec.llm.vectors import near_copies, nearest_neighbours
 from latentrec.session import read_table
@@ -88,3 +89,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     found = extract_pages(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the bytes of 100-byte strings that start earlier: counts and a digest of the rest."""
+    cut = remove_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
