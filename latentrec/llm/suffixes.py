@@ -174,24 +174,25 @@ def _tied_with_earlier(text: np.ndarray, at: np.ndarray, length: int) -> np.ndar
 
     Sorts by eight bytes, then by the next eight within each group of ties, and so on.
     """
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    eight = np.zeros(len(text) - 7, np.uint64)
+    for i in range(8):
+        eight = eight << np.uint64(8) | text[i : len(text) - 7 + i]
     left, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for step in [*range(0, length - 8, 8), length - 8]:
         if not len(left):
             break
-        key = np.zeros(len(left), np.uint64)
-        for i in range(8):
-            key = key << np.uint64(8) | padded[at[left] + step + i]
-        order = np.argsort(key, kind="stable") if step == 0 else np.lexsort((key, group))
+        key = eight[at[left] + step]
+        order = np.lexsort((key, group)) if step else np.argsort(key)
         left, key, group = left[order], key[order], group[order]
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (group[1:] != group[:-1])])
         group = np.cumsum(new)
         tied = ~new | ~np.append(new[1:], True)
         left, group = left[tied], group[tied]
-    # Sorting kept the order of equal strings, so the first of each group is the earliest.
     later = np.zeros(len(at), bool)
     if len(left):
-        later[left[np.concatenate([[False], group[1:] == group[:-1]])]] = True
+        firsts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        later[left] = True
+        later[np.minimum.reduceat(left, firsts)] = False
     return later
 
 
