@@ -37,6 +37,9 @@ _PARTIAL_SCHEMA = StructType([
 DEFAULT_TILE = 2048
 # Upper bound on candidates per tile when there are few queries.
 MAX_CANDIDATE_TILE = 65536
+# A shuffled block of vectors is so many times as wide as a tile of scores, so
+# that each vector is copied to fewer blocks.
+TILES_PER_BLOCK = 8
 
 
 def rank_tile(q: pd.DataFrame, c: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -90,23 +93,27 @@ def top_k(
     """For every query vector, its ``k`` highest-scoring candidates.
 
     ``queries`` and ``candidates`` are ``(id, features)`` tables; ids must be
-    unique within each.  Returns ``(query_col INT, rank INT, cand_col INT,
-    score DOUBLE)`` with ``min(k, candidates)`` rows per query.
+    unique within each.  Returns ``(query_col, rank INT, cand_col INT, score
+    DOUBLE)`` with ``min(k, candidates)`` rows per query; query ids keep their
+    type.  Vectors with a NaN component have no score and take no part.
     """
     spark = queries.sparkSession
     q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("features"))
     c = candidates.select(F.col("id").cast("long").alias("cid"), F.col("features").cast("array<double>").alias("features"))
+    id_type = queries.schema["id"].dataType.simpleString()
     if k <= 0:
-        return _empty(spark, query_col, cand_col)
+        return _empty(spark, query_col, cand_col, id_type)
+    # Null must pass: a filter that drops it would hide the error for unknown ids, which have no vector.
+    q, c = (side.where(~F.coalesce(F.exists("features", F.isnan), F.lit(False))) for side in (q, c))
     sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
         c.select(F.lit("c").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_q, n_c = sizes.get("q", 0), sizes.get("c", 0)
     if n_q == 0 or n_c == 0:
-        return _empty(spark, query_col, cand_col)
+        return _empty(spark, query_col, cand_col, id_type)
     # A tile holds about tile * tile scores: with few queries it can take more
     # candidates for the same memory, which saves Python calls per query.
-    q_tile = tile
-    c_tile = min(MAX_CANDIDATE_TILE, max(tile, tile * tile // max(1, min(n_q, tile))))
+    q_tile = TILES_PER_BLOCK * tile
+    c_tile = max(TILES_PER_BLOCK * tile, min(MAX_CANDIDATE_TILE, tile * tile // max(1, min(n_q, tile))))
     # Spread small jobs over the cluster: shrink tiles until there are enough of them.
     cores = spark.sparkContext.defaultParallelism
     while c_tile > 256 and _blocks(n_q, q_tile) * _blocks(n_c, c_tile) < cores:
@@ -127,7 +134,9 @@ def top_k(
     )
 
     def per_tile(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
-        return rank_tile(qp[["qid", "features"]], cp[["cid", "features"]], k)
+        step = max(1, tile * tile // max(1, len(cp)))
+        pieces = [qp[i : i + step] for i in range(0, max(1, len(qp)), step)]
+        return pd.concat([rank_tile(p[["qid", "features"]], cp[["cid", "features"]], k) for p in pieces], ignore_index=True)
 
     partial = (
         q_tiles.groupBy("qb", "cb")
@@ -140,15 +149,15 @@ def top_k(
         w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
         ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
-        F.col("qid").cast("int").alias(query_col),
+        F.col("qid").cast(id_type).alias(query_col),
         F.col("rank").cast("int").alias("rank"),
         F.col("cid").cast("int").alias(cand_col),
         F.col("score"),
     )
 
 
-def _empty(spark, query_col: str, cand_col: str) -> DataFrame:
-    return spark.createDataFrame([], f"{query_col} int, rank int, {cand_col} int, score double")
+def _empty(spark, query_col: str, cand_col: str, id_type: str) -> DataFrame:
+    return spark.createDataFrame([], f"{query_col} {id_type}, rank int, {cand_col} int, score double")
 
 
 def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: str = "error") -> DataFrame:
@@ -157,7 +166,7 @@ def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: s
     ``on_unknown='error'`` fails the job on a null id or an id without a
     vector, naming it; ``'drop'`` leaves such ids out.
     """
-    asked = ids.select(F.col(col).cast("int").alias("id")).distinct()
+    asked = ids.select(F.col(col).cast("long").alias("id")).distinct()
     if on_unknown == "drop":
         return model_side.join(asked.where(F.col("id").isNotNull()), "id", "left_semi")
     if on_unknown != "error":
@@ -165,7 +174,7 @@ def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: s
     found = asked.join(model_side.select("id", F.col("features").alias("__f")), "id", "left")
     message = F.concat(F.lit(f"{col} unknown to the model: "), F.coalesce(F.col("id").cast("string"), F.lit("NULL")))
     return found.where(F.when(F.col("__f").isNotNull(), F.lit(True)).otherwise(F.raise_error(message))).select(
-        "id", F.col("__f").alias("features")
+        F.col("id").try_cast(model_side.schema["id"].dataType).alias("id"), F.col("__f").alias("features")
     )
 
 

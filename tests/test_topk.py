@@ -119,3 +119,19 @@ def test_one_query_many_candidate_tiles(spark):
     model = FactorModel(to_df(u), to_df(i), 3)
     got = [(r["item_id"], r["score"]) for r in topk.top_items_all_users(model, 25, tile=16).orderBy("rank").collect()]
     assert got == brute_force(u, i, 25)[7]
+
+
+def test_a_vector_with_nan_does_not_shorten_lists(spark):
+    side = "id int, features array<double>"
+    users = spark.createDataFrame([(1, [1.0]), (2, [2.0])], side)
+    items = spark.createDataFrame([(1, [float("nan")]), (2, [1.0]), (3, [2.0]), (4, [3.0])], side)
+    rows = topk.top_k(users, items, 2).orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r.item_id) for r in rows] == [(1, 4), (1, 3), (2, 4), (2, 3)]
+
+
+def test_ids_beyond_32_bits(toy, spark):
+    asked = spark.createDataFrame([(2**40,)], "user_id long")
+    assert topk.top_items_for_users(toy, asked, 2, on_unknown="drop").count() == 0
+    vectors = spark.createDataFrame([(2**40, [1.0])], "id long, features array<double>")
+    items = spark.createDataFrame([(2, [1.0])], "id int, features array<double>")
+    assert topk.top_k(vectors, items, 2).first().user_id == 2**40
