@@ -202,3 +202,19 @@ def approx_top_items_mips(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = stored_model(spark, data_dir)
     return approx_top_k(m.users, m.items, m.rank, JOB_K)
+
+
+def top_items_all_users_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top 10 for every user over a catalogue of millions of films, skipping films that cannot enter a list.
+
+    A user or film whose vector is not exactly five finite numbers takes no part.
+    """
+    from latentrec.operators.mips import exact_top_k_pruned
+
+    bad = F.exists("features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = F.coalesce((F.size("features") == 5) & ~bad, F.lit(False))
+    users = read_table(spark, data_dir, "user_vectors").where("model = 'als_r5_v1'")
+    films = read_table(spark, data_dir, "large_item_vectors")
+    users = users.select(F.col("user_id").alias("id"), "features").where(usable)
+    ranked = exact_top_k_pruned(users, films.select(F.col("item_id").alias("id"), "features").where(usable), 5, 10)
+    return ranked.select(F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "score")
