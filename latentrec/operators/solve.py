@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from latentrec.functions.vectors import dot
 from latentrec.session import materialize
 
 
@@ -114,13 +113,9 @@ def user_gradients(ratings: DataFrame, model, reg: float) -> DataFrame:
     """
     r = model.rank
     u = model.users.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("x"))
-    i = model.items.select(F.col("id").cast("bigint").alias("item_id"), F.col("features").alias("y"))
-    rated = ratings.join(i, "item_id").join(u, "user_id")
-    err = dot(F.col("x"), F.col("y"), r) - F.col("rating")
-    per_user = rated.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.first("x").alias("x"),
-        *[F.sum(err * F.col("y")[j]).alias(f"s_{j}") for j in range(r)],
-    )
-    grads = [F.abs(F.col(f"s_{j}") / F.col("n_ratings") + F.lit(reg) * F.col("x")[j]) for j in range(r)]
-    return per_user.select("user_id", "n_ratings", (F.greatest(*grads) if r > 1 else grads[0]).alias("max_abs_grad"))
+    i = model.items.select(F.col("id").cast("bigint").alias("item_id"), F.col("features").alias("other"))
+    # The vector meets its user's sums, not each rating, so a user with very many ratings is no hot key.
+    sums = normal_equations(ratings.join(i, "item_id"), "user_id", r, reg).join(u, "user_id")
+    left = [sum(F.col("gram")[j * r + l] * F.col("x")[l] for l in range(r)) for j in range(r)]
+    grads = [F.abs((left[j] - F.col("rhs")[j]) / F.col("n")) for j in range(r)]
+    return sums.select("user_id", F.col("n").alias("n_ratings"), (F.greatest(*grads) if r > 1 else grads[0]).alias("max_abs_grad"))

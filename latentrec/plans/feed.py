@@ -23,15 +23,10 @@ def _run(query) -> None:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the event table (each event once), then read it.
-
-    The stream runs twice on the same checkpoint: the second run finds no
-    new input and leaves the table as it was.
-    """
+    """Stream the feed into the event table (each event once), then read it."""
     out = work_dir(spark, "feed-ingest")
     source = table_path(data_dir, "rating_feed")
-    for _ in range(2):
-        _run(feed_stream.ingest_events(spark, source, f"{out}/events", f"{out}/checkpoint"))
+    _run(feed_stream.ingest_events(spark, source, f"{out}/events", f"{out}/checkpoint"))
     return feed_stream.read_events(spark, f"{out}/events")
 
 
@@ -39,8 +34,7 @@ def feed_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the current-ratings table by merge, then read its latest version."""
     out = work_dir(spark, "feed-upsert")
     source = table_path(data_dir, "rating_feed")
-    for _ in range(2):
-        _run(feed_stream.upsert_ratings(spark, source, f"{out}/ratings", f"{out}/checkpoint"))
+    _run(feed_stream.upsert_ratings(spark, source, f"{out}/ratings", f"{out}/checkpoint"))
     return feed_stream.read_ratings(spark, f"{out}/ratings")
 
 
@@ -56,14 +50,13 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (UTC hour of rating time, film): on-time in-range ratings and their mean, by streaming.
 
-    The stream emits each hour once it is final and resumes from its
-    checkpoint (run twice here); the result adds the hours still open when
-    the input ends.
+    The stream emits each hour once it is final; the result adds the hours
+    still open when the input ends.
     """
     out = work_dir(spark, "feed-windows")
     source = table_path(data_dir, "rating_feed")
-    for _ in range(2):
-        _run(feed_stream.item_window_counts(spark, source, f"{out}/counts", f"{out}/checkpoint"))
+    partitions = read_table(spark, data_dir, "rating_feed").agg(F.count_distinct("feed_partition")).first()[0]
+    _run(feed_stream.item_window_counts(spark, source, f"{out}/counts", f"{out}/checkpoint", partitions))
     return feed_stream.read_window_counts(spark, f"{out}/counts")
 
 
@@ -119,7 +112,5 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # Titles are grouped once, not once per micro-batch.
     titles = materialize(cat.concatenated_titles(valid_items(spark, data_dir)))
     source = table_path(data_dir, "rec_requests")
-    for _ in range(2):
-        _run(request_stream.serve_stream(spark, source, model, titles, f"{out}/answers", f"{out}/rejected",
-                                         f"{out}/checkpoint"))
+    _run(request_stream.serve_stream(spark, source, model, titles, f"{out}/answers", f"{out}/rejected", f"{out}/checkpoint"))
     return request_stream.read_answers(spark, f"{out}/answers")

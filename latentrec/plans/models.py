@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from latentrec.functions.vectors import dot_upto, has_non_finite
 from latentrec.operators import scoring, solve, topk
 from latentrec.operators.factors import FactorModel, from_vectors
 from latentrec.operators.feed import current_ratings, first_deliveries, in_star_range, utc_day
-from latentrec.plans.serving import JOB_MODEL, JOB_RANK, stored_model
+from latentrec.plans.serving import DEMO_MODEL, DEMO_RANK, JOB_K, stored_model
 from latentrec.session import materialize, read_table, work_dir
 from latentrec.sources.model_store import load_model, save_model
 
@@ -28,17 +30,15 @@ def feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rank-5 stored model as one model directory and read it back.
+    """Write the rank-5 stored model as one model directory and read it back."""
+    path = save_model(stored_model(spark, data_dir), f"{work_dir(spark, 'saved-model')}/model")
+    return load_model(spark, path).rows()
 
-    A second save to the same directory is refused and leaves it intact.
-    """
-    path = f"{work_dir(spark, 'saved-model')}/model"
-    save_model(stored_model(spark, data_dir), path, layout="ml")
-    try:
-        save_model(stored_model(spark, data_dir), path, layout="ml")
-        raise AssertionError("saving over an existing model must fail")
-    except FileExistsError:
-        pass
+
+def model_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the rank-5 model, put the rank-10 model in its place, and read back what is served then."""
+    path = save_model(stored_model(spark, data_dir), f"{work_dir(spark, 'served-model')}/model")
+    save_model(stored_model(spark, data_dir, DEMO_MODEL, DEMO_RANK), path, overwrite=True)
     return load_model(spark, path).rows()
 
 
@@ -135,7 +135,7 @@ def _known_pair_ratings(spark: SparkSession, data_dir: str, model: FactorModel,
 def user_gradient_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user of the rank-5 model: largest gradient component of its objective on feed ratings."""
     m = stored_model(spark, data_dir)
-    return solve.user_gradients(_known_pair_ratings(spark, data_dir, m, "both"), m, JOB_REG)
+    return solve.user_gradients(feed_ratings(spark, data_dir), m, JOB_REG)
 
 
 def _long_ids(m: FactorModel) -> FactorModel:
@@ -173,3 +173,29 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = materialize(fold_in_users(spark, data_dir).select(F.col("user_id").alias("id"), "features"))
     ranked = topk.top_k(folded, m.items, 10, "user_id", "item_id")
     return ranked.select(F.col("user_id").cast("bigint"), "rank", "item_id", "score")
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored model: how many of the films that users like (4 stars or more) their top 10 holds, and how high.
+
+    Averages are over the users with a vector in the model and at least one liked film.
+    """
+    liked = materialize(feed_ratings(spark, data_dir).where("rating >= 4").select("user_id", "item_id"))
+    totals = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    rows = []
+    for name, rank in _models(spark, data_dir):
+        model = _long_ids(stored_model(spark, data_dir, name, rank))
+        users = model.users.join(totals.select(F.col("user_id").alias("id")), "id", "left_semi")
+        found = topk.top_k(users, model.items, JOB_K).join(liked, ["user_id", "item_id"])
+        hits = found.groupBy("user_id").agg(F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("rank") + 1)).alias("gain"))
+        best = F.aggregate(F.sequence(F.lit(1), F.least("n_liked", F.lit(JOB_K)).cast("int")), F.lit(0.0), lambda total, i: total + 1 / F.log2(i + 1))
+        judged = users.select(F.col("id").alias("user_id")).join(totals, "user_id").join(hits, "user_id", "left").fillna(0, ["hits", "gain"])
+        rows.append(judged.agg(
+            F.lit(name).alias("model"),
+            F.count("*").alias("n_users"),
+            F.coalesce(F.sum("hits"), F.lit(0)).alias("n_hits"),
+            F.avg(F.col("hits") / JOB_K).alias("precision_at_10"),
+            F.avg(F.col("hits") / F.col("n_liked")).alias("recall_at_10"),
+            F.avg(F.col("gain") / best).alias("ndcg_at_10"),
+        ))
+    return reduce(DataFrame.unionByName, rows)

@@ -7,7 +7,7 @@ to the smaller id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latentrec.operators import catalogue as cat
@@ -218,3 +218,21 @@ def top_items_all_users_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     users = users.select(F.col("user_id").alias("id"), "features").where(usable)
     ranked = exact_top_k_pruned(users, films.select(F.col("item_id").alias("id"), "features").where(usable), 5, 10)
     return ranked.select(F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "score")
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every film of the rank-5 model, the ten others whose vectors point most nearly the same way.
+
+    A film whose vector is not five finite numbers, or is all zeros, has no direction and takes no part.
+    """
+    items = stored_model(spark, data_dir).items
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    sized = items.where(F.size("features") == JOB_RANK).withColumn("length", length).where("length > 0 and length < double('infinity')")
+    units = sized.select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
+    # One more than asked, since a film is among its own nearest.
+    near = topk.top_k(units, units, JOB_K + 1, "item_id", "similar_item_id").where("item_id != similar_item_id")
+    place = F.row_number().over(Window.partitionBy("item_id").orderBy("rank"))
+    ranked = near.withColumn("rank", place).where(F.col("rank") <= JOB_K)
+    return ranked.select(
+        F.col("item_id").cast("long"), "rank", F.col("similar_item_id").cast("long"), F.col("score").alias("similarity")
+    )

@@ -7,7 +7,7 @@ A target folder holds three tables, each partitioned by ``run``:
 * ``manifest/`` one row per source file a run loaded.
 
 A run loads only files absent from the manifest, writes their accepted and
-rejected rows under a fresh run id, and writes its manifest rows last.
+rejected rows under a fresh run id, and last its manifest rows, all at once.
 Readers keep only runs present in the manifest, so a run that stopped
 midway is invisible and its files are loaded again by the next run: every
 file lands exactly once.
@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentrec.sources.model_store import path_exists
+from latentrec.sources.model_store import path_exists, write_once
 
 
 def _committed(spark, target: str, table: str) -> DataFrame | None:
@@ -53,12 +53,11 @@ def load_new_files(
     spark = lines.sparkSession
     done = loaded_files(spark, target)
     todo = lines if done is None else lines.join(done, "file_name", "left_anti")
-    run = uuid.uuid4().hex[:16]
+    run = f"r{uuid.uuid4().hex[:16]}"
     accepted, rejected = split(todo)
     accepted.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{target}/accepted")
     rejected.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{target}/rejected")
-    todo.select("file_name").distinct().withColumn("run", F.lit(run)) \
-        .write.mode("append").partitionBy("run").parquet(f"{target}/manifest")
+    write_once(todo.select("file_name").distinct(), f"{target}/manifest/run={run}")
     return run
 
 

@@ -1,25 +1,28 @@
 """Streaming jobs over the rating feed.
 
-Each job reads the feed as a file stream with a declared schema, keeps its
-progress in a checkpoint folder and writes through ``foreachBatch`` in a way
-that makes a replayed micro-batch harmless: batch ``n`` writes its own
-``batch=n`` folder once.  A batch re-run after a crash finds that folder
-committed and skips it, or appends to a folder holding only an uncommitted
-attempt, which readers ignore.  Nothing is ever deleted.
+Each job reads the feed as a file stream with a declared schema and keeps its
+progress in a checkpoint folder.  Micro-batch ``n`` writes its own ``batch=n``
+folders, each of which appears whole or not at all, so a batch that runs again
+after a crash finds what it finished and repeats the rest.
+
+Results do not depend on the order in which files or log partitions are read:
+an event counts by the earliest of all its deliveries, also if that one is read last.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latentrec.operators.feed import EVENT_COLUMNS, FEED_SCHEMA, in_star_range, on_time, utc_day, utc_hour_start
+from latentrec.operators.feed import FEED_SCHEMA, current_ratings, first_deliveries, item_hourly, utc_hour_start
 from latentrec.session import stream_source_path
 from latentrec.sources.model_store import path_exists, write_once
 
+_POSITION = ("ingest_time", "feed_partition", "feed_offset")
+_PAIR = ["user_id", "item_id"]
+_MICROS_PER_HOUR = 3_600_000_000
+
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of deliveries, with its declared schema."""
@@ -29,255 +32,132 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(stream_source_path(source))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows once to ``path/batch=<id>`` (a replay finds them committed)."""
-    write_once(df, f"{path}/batch={batch_id}")
+def _start(stream: DataFrame, step, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def accept_first_deliveries(batch: DataFrame, batch_id: int, table: str, lookback_days: int = 30) -> DataFrame:
-    """Store a micro-batch's first deliveries in the event table and return them (persisted).
+def _stored(spark: SparkSession, table: str, upto: int | None = None, schema: str = FEED_SCHEMA) -> DataFrame:
+    """Rows that the batches up to ``upto`` (default: all) wrote, with their ``batch``."""
+    schema = f"{schema}, batch bigint"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(table)
+    return rows if upto is None else rows.where(F.col("batch") <= upto)
 
-    An event is accepted unless an earlier batch already stored an
-    earlier-or-equal delivery of it within ``lookback_days``.
-    """
-    sess = batch.sparkSession
-    firsts = first_deliveries_with_key(batch).withColumn("day", utc_day(F.col("first_key.ingest_time")))
-    firsts = firsts.persist()
-    if batch_id > 0 and path_exists(sess, table):
-        lo = firsts.agg(F.min("day")).first()[0]
-        if lo is not None:
-            stored = sess.read.parquet(table).where(
-                (F.col("batch") < batch_id) & (F.col("day") >= F.date_sub(F.lit(lo), lookback_days))
-            ).select("event_id", F.col("first_key").alias("stored_key"))
-            stored = stored.groupBy("event_id").agg(F.min("stored_key").alias("stored_key"))
-            kept = firsts.join(stored, "event_id", "left").where(
-                F.col("stored_key").isNull() | (F.col("first_key") < F.col("stored_key"))
-            ).drop("stored_key").persist()
-            firsts.unpersist()
-            firsts = kept
-    _write_batch(firsts.sortWithinPartitions("day"), table, batch_id)
-    return firsts
 
+def store_deliveries(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Store the deliveries of a batch that are the earliest of their event so far, and return them.
 
-def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None,
-                  lookback_days: int = 30) -> StreamingQuery:
-    """Stream feed deliveries into an event table, each event once.
-
-    Per batch, events are reduced to their first delivery and written to
-    the batch's own partition, sorted by ``day`` (UTC day of that delivery's
-    ingest time).  Events already stored within ``lookback_days`` of the
-    batch's deliveries with an earlier-or-equal first delivery are skipped;
-    the day filter reaches the Parquet scan, whose row-group statistics skip
-    older rows, so the check follows the window rather than the table.  Readers
-    take the earliest stored delivery per event (``read_events``), which keeps
-    the result exact for re-deliveries older than the window too.
+    Stored events are looked up by id over the whole table, which reads four
+    narrow columns and shuffles only the events that the batch names.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        accepted = accept_first_deliveries(batch, batch_id, table, lookback_days)
-        accepted.unpersist()
+    spark = batch.sparkSession
+    new = first_deliveries(batch, keep_position=True).persist()
+    known = _stored(spark, table, batch_id - 1).join(new.select("event_id"), "event_id", "left_semi")
+    known = known.select(F.col("event_id").alias("known"), F.struct(*_POSITION).alias("earlier"))
+    repeated = (F.col("event_id") == F.col("known")) & (F.col("earlier") <= F.struct(*_POSITION))
+    write_once(new.join(known, repeated, "left_anti"), f"{table}/batch={batch_id}")
+    new.unpersist()
+    return _stored(spark, table).where(F.col("batch") == batch_id)
+
 
-    writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stream feed deliveries into an event table, from which ``read_events`` takes each event once.
 
+    Re-deliveries of stored events are dropped on arrival.  Only a delivery
+    earlier than the one stored is added; readers then prefer it.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        store_deliveries(batch, batch_id, table)
 
-def first_deliveries_with_key(feed: DataFrame) -> DataFrame:
-    """First deliveries plus ``first_key``, the (ingest_time, partition, offset) that chose them."""
-    first = F.min(F.struct(
-        "ingest_time", "feed_partition", "feed_offset", *[c for c in EVENT_COLUMNS if c not in ("event_id", "ingest_time")]
-    )).alias("f")
-    return feed.groupBy("event_id").agg(first).select(
-        "event_id",
-        *[F.col(f"f.{c}").alias(c) for c in EVENT_COLUMNS[1:]],
-        F.struct(F.col("f.ingest_time").alias("ingest_time"), F.col("f.feed_partition").alias("feed_partition"),
-                 F.col("f.feed_offset").alias("feed_offset")).alias("first_key"),
-    )
+    return _start(read_feed_stream(spark, source, max_files_per_trigger), step, checkpoint, available_now)
 
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """The event table: one row per event from its earliest stored delivery."""
-    stored = spark.read.parquet(table)
-    best = F.min(F.struct("first_key", *[c for c in EVENT_COLUMNS if c != "event_id"])).alias("b")
-    return stored.groupBy("event_id").agg(best).select("event_id", *[F.col(f"b.{c}").alias(c) for c in EVENT_COLUMNS[1:]])
-
-
-def _winners(df: DataFrame) -> DataFrame:
-    """Per (user_id, item_id): the latest ``w = (event_time, event_id, rating)``, tombstones included."""
-    return df.groupBy("user_id", "item_id").agg(F.max("w").alias("w"))
-
-
-def _pair_rows(events: DataFrame) -> DataFrame:
-    """Events resolved to their earliest stored delivery, as ``(user_id, item_id, w)`` rows."""
-    best = F.min(F.struct("first_key", "user_id", "item_id", "event_time", "rating")).alias("b")
-    resolved = events.groupBy("event_id").agg(best)
-    return resolved.where(F.col("b.user_id").isNotNull() & F.col("b.item_id").isNotNull()).select(
-        F.col("b.user_id").alias("user_id"), F.col("b.item_id").alias("item_id"),
-        F.struct(F.col("b.event_time").alias("event_time"), F.col("event_id"), F.col("b.rating").alias("rating")).alias("w"),
-    )
+    return first_deliveries(_stored(spark, table))
 
 
 def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   available_now: bool = True, max_files_per_trigger: int | None = None,
-                   compact_every: int = 10, lookback_days: int = 30) -> StreamingQuery:
+                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream feed deliveries into a ratings table keyed by (user_id, item_id), by merge.
 
     Per key, the event with the largest ``(event_time, event_id)`` wins,
     counting each event by its first delivery only; a winning withdrawal
     (null rating) deletes the key.
 
-    Each batch passes the ingest step into ``events/batch=n`` (first
-    deliveries, costing the batch's own size).  Readers resolve every event
-    to its earliest stored delivery, so a first delivery that arrives after
-    a re-delivery still wins, then merge per key.  Every ``compact_every``
-    batches, events ingested more than ``lookback_days`` before the newest
-    one (deliveries that can no longer be superseded) are folded into a
-    per-key snapshot, so reads cost the keys plus the recent events rather
-    than the whole history.  Deleted keys stay in the snapshot as tombstones,
-    so an older event arriving after a withdrawal cannot bring a pair back.
+    A batch finds the keys that its events name, or named before an earlier
+    delivery corrected them, and writes their new rows to ``ratings/batch=n``;
+    a null rating stands for a deleted key.  The latest batch's row of a key holds.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days).unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            _compact(sess, table, batch_id, lookback_days)
-
-    writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Committed snapshots as ``(upto_batch, cutoff_day)``, oldest first."""
-    root = f"{table}/snapshot"
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
-            upto, cutoff = name.removeprefix("upto=").split("_cutoff=")
-            done.append((int(upto), cutoff))
-    return sorted(done)
-
-
-def _folded(snapshot: tuple[int, str] | None):
-    """Rows of the event table already folded into ``snapshot``."""
-    if snapshot is None:
-        return F.lit(False)
-    upto, cutoff = snapshot
-    return (F.col("batch") <= upto) & (F.col("day") < F.lit(cutoff).cast("date"))
-
-
-def _state(spark: SparkSession, table: str, upto: int | None = None) -> tuple[DataFrame, DataFrame | None, tuple | None]:
-    """The unfolded event rows (up to batch ``upto``) and the latest snapshot before it."""
-    snaps = [sn for sn in _snapshots(spark, table) if upto is None or sn[0] < upto]
-    last = snaps[-1] if snaps else None
-    events = spark.read.parquet(f"{table}/events")
-    if upto is not None:
-        events = events.where(F.col("batch") <= upto)
-    snapshot = None
-    if last is not None:
-        snapshot = spark.read.parquet(f"{table}/snapshot/upto={last[0]:012d}_cutoff={last[1]}")
-    return events.where(~_folded(last)), snapshot, last
-
-
-def _compact(spark: SparkSession, table: str, batch_id: int, lookback_days: int) -> None:
-    events, snapshot, _ = _state(spark, table, upto=batch_id)
-    newest = events.agg(F.max("day")).first()[0]
-    if newest is None:
-        return
-    cutoff = (newest - dt.timedelta(days=lookback_days)).isoformat()
-    old = _pair_rows(events.where(F.col("day") < F.lit(cutoff).cast("date")))
-    if snapshot is not None:
-        old = snapshot.select("user_id", "item_id", "w").unionByName(old)
-    write_once(_winners(old), f"{table}/snapshot/upto={batch_id:012d}_cutoff={cutoff}")
+        new = store_deliveries(batch, batch_id, f"{table}/events")
+        stored = _stored(batch.sparkSession, f"{table}/events", batch_id)
+        keys = stored.join(new.select("event_id"), "event_id", "left_semi").select(*_PAIR).dropna().distinct()
+        named = stored.join(keys, _PAIR, "left_semi").select("event_id").distinct()
+        ratings = current_ratings(first_deliveries(stored.join(named, "event_id", "left_semi")))
+        write_once(keys.join(ratings, _PAIR, "left"), f"{table}/ratings/batch={batch_id}")
+
+    return _start(read_feed_stream(spark, source, max_files_per_trigger), merge, checkpoint, available_now)
 
 
 def read_ratings(spark: SparkSession, table: str) -> DataFrame:
-    """The current ratings: the latest first-delivered event per key, withdrawals removed."""
-    if not path_exists(spark, f"{table}/events"):
-        raise FileNotFoundError(f"no ratings under {table}")
-    events, snapshot, _ = _state(spark, table)
-    rows = _pair_rows(events)
-    if snapshot is not None:
-        rows = snapshot.select("user_id", "item_id", "w").unionByName(rows)
-    return _winners(rows).where(F.col("w.rating").isNotNull()).select(
-        "user_id", "item_id", F.col("w.rating").alias("rating"),
-        F.col("w.event_time").alias("event_time"), F.col("w.event_id").alias("event_id"),
-    )
-
-
-def item_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
+    """The current rating of each key, deleted ones left out."""
+    schema = "user_id bigint, item_id bigint, rating double, event_time timestamp, event_id bigint"
+    row = F.max_by(F.struct("rating", "event_time", "event_id"), "batch").alias("row")
+    latest = _stored(spark, f"{table}/ratings", schema=schema).groupBy(*_PAIR).agg(row)
+    return latest.where("row.rating is not null").select(*_PAIR, "row.*")
+
+
+def item_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str, partitions: int,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       max_delay_hours: int = 24, lookback_days: int = 30) -> StreamingQuery:
+                       max_delay_hours: int = 24) -> StreamingQuery:
     """Stream per-(hour, item) counts and mean ratings, each hour emitted once it is final.
 
-    Each batch passes the ingest step (first deliveries only), keeps events
-    with an item, a rating in [0.5, 5] and an ingest time at most
-    ``max_delay_hours`` after their event time, and writes partial counts
-    and sums per (hour, item) to ``partials/batch=n``.  The log clock is the
-    smallest, over feed partitions, of the largest ingest time seen, so a
-    lagging partition holds it back.  An hour can no longer change once the
-    clock passes its end plus ``max_delay_hours``: batch ``n`` then appends
-    the hours that closed since batch ``n - 1`` to ``closed/batch=n``, each
-    exactly once.  ``read_window_counts`` adds the still-open hours from the
-    partials, for a complete view of the input so far.
+    Counted are events with an item, a rating in [0.5, 5] and an ingest time
+    at most ``max_delay_hours`` after their event time.  ``partitions`` is the
+    number of the log's partitions, within which ingest times never fall.  The
+    log clock is the smallest, over all of them, of the largest ingest time
+    read, so a partition that lags or has not been read yet holds it back.
+    What the clock has passed is complete.  An hour is final once the clock
+    passes its end by ``max_delay_hours``, and is then counted from the stored
+    events into ``closed/batch=n``.
     """
-    horizon = F.make_interval(hours=F.lit(max_delay_hours + 1))
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        accepted = accept_first_deliveries(batch, batch_id, f"{table}/events", lookback_days)
-        on_time_events = accepted.where(
-            F.col("item_id").isNotNull() & in_star_range(F.col("rating")) & on_time(max_delay_hours)
-        )
-        partial = on_time_events.groupBy(utc_hour_start(F.col("event_time")).alias("window_start"), "item_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
-        )
-        _write_batch(partial, f"{table}/partials", batch_id)
-        _write_batch(batch.groupBy("feed_partition").agg(F.max("ingest_time").alias("seen")), f"{table}/clocks", batch_id)
-        accepted.unpersist()
-        now, before = _clock(sess, table, batch_id), _clock(sess, table, batch_id - 1)
-        if now is None:
+        spark = batch.sparkSession
+        store_deliveries(batch, batch_id, f"{table}/events")
+        seen = batch.groupBy("feed_partition").agg(F.max(F.unix_micros("ingest_time")).alias("seen"))
+        write_once(seen, f"{table}/clocks/batch={batch_id}")
+        before, now = (_clock(spark, f"{table}/clocks", upto, partitions) for upto in (batch_id - 1, batch_id))
+        if now is None or now == before:
             return
-        closing = F.col("window_start") + horizon <= F.lit(now)
-        if before is not None:
-            closing = closing & (F.col("window_start") + horizon > F.lit(before))
-        closed = _sum_partials(sess.read.parquet(f"{table}/partials").where((F.col("batch") <= batch_id) & closing))
-        _write_batch(closed, f"{table}/closed", batch_id)
 
-    writer = read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(step) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        def closing(start: Column) -> Column:
+            final_at = F.unix_micros(start) + (max_delay_hours + 1) * _MICROS_PER_HOUR
+            return (final_at <= now) & (F.lit(before is None) | (final_at > (before or 0)))
 
+        stored = _stored(spark, f"{table}/events", batch_id)
+        named = stored.where(closing(utc_hour_start(F.col("event_time")))).select("event_id").distinct()
+        events = first_deliveries(stored.join(named, "event_id", "left_semi"))
+        write_once(item_hourly(events, max_delay_hours).where(closing(F.col("window_start"))), f"{table}/closed/batch={batch_id}")
 
-def _clock(spark: SparkSession, table: str, upto: int):
-    """The log clock after batch ``upto``: min over partitions of the largest ingest time seen."""
-    if upto < 0 or not path_exists(spark, f"{table}/clocks"):
-        return None
-    seen = spark.read.parquet(f"{table}/clocks").where(F.col("batch") <= upto) \
-        .groupBy("feed_partition").agg(F.max("seen").alias("seen"))
-    return seen.agg(F.min("seen")).first()[0]
+    return _start(read_feed_stream(spark, source, max_files_per_trigger), step, checkpoint, available_now)
 
 
-def _sum_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start", "item_id").agg(
-        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating")
-    )
+def _clock(spark: SparkSession, clocks: str, upto: int, partitions: int) -> int | None:
+    """The log clock after batch ``upto`` in microseconds; none before all partitions have been read from."""
+    seen = _stored(spark, clocks, upto, "feed_partition int, seen bigint").groupBy("feed_partition").agg(F.max("seen").alias("seen"))
+    row = seen.agg(F.count("*").alias("n"), F.min("seen").alias("clock")).first()
+    return row["clock"] if row["n"] >= partitions else None
 
 
-def read_window_counts(spark: SparkSession, table: str, include_open: bool = True) -> DataFrame:
-    """Closed hours as emitted, plus (``include_open``) the still-open hours from the partials."""
-    closed = spark.read.parquet(f"{table}/closed").select("window_start", "item_id", "n_ratings", "mean_rating")
+def read_window_counts(spark: SparkSession, table: str, include_open: bool = True, max_delay_hours: int = 24) -> DataFrame:
+    """Closed hours as emitted, plus (``include_open``) the other hours as the events stored so far have them."""
+    schema = "window_start timestamp, item_id bigint, n_ratings bigint, mean_rating double"
+    closed = _stored(spark, f"{table}/closed", schema=schema).drop("batch")
     if not include_open:
         return closed
-    done = closed.select("window_start").distinct()
-    still_open = spark.read.parquet(f"{table}/partials").join(done, "window_start", "left_anti")
-    return closed.unionByName(_sum_partials(still_open))
+    counts = item_hourly(read_events(spark, f"{table}/events"), max_delay_hours)
+    return closed.unionByName(counts.join(closed.select("window_start").distinct(), "window_start", "left_anti"))

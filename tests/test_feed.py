@@ -95,21 +95,42 @@ def test_ingest_stream_survives_restart(spark, feed):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("compact_every,lookback_days", [(1, 30), (2, 0), (1, 0), (10, 30)])
-def test_upsert_stream_merges_and_deletes(spark, feed, compact_every, lookback_days):
+FIRST, SECOND = ([i for i, row in enumerate(ROWS) if row[7] == partition] for partition in (0, 1))
+# The withdrawal of (11, 100) before the rating that it overrides, an altered re-delivery before its first
+# delivery, and one file for each log partition, in both orders.
+ORDERS = [[[2, 4], [0, 1, 3, 2, 12], [5, 6, 7, 8, 9, 10, 11]], [[12], [11], [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10]], [FIRST, SECOND], [SECOND, FIRST]]
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_upsert_stream_merges_and_deletes(spark, feed, order):
     base = tempfile.mkdtemp(prefix="feed-upsert-", dir="/tmp")
     src, table, ckpt = f"{base}/src", f"{base}/ratings", f"{base}/ckpt"
-    # The withdrawal of (11, 100) arrives before the older rating it overrides,
-    # and the altered re-delivery of event 10 arrives before its first delivery.
-    for part in ([2, 4], [0, 1, 3, 2, 12], [5, 6, 7, 8, 9, 10, 11]):
+    for part in [*order, order[0]]:
         _write_parts(spark, ROWS, src, [part])
-        feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every,
-                                   lookback_days=lookback_days).awaitTermination()
-    feed_stream.upsert_ratings(spark, src, table, ckpt, compact_every=compact_every,
-                               lookback_days=lookback_days).awaitTermination()
+        feed_stream.upsert_ratings(spark, src, table, ckpt).awaitTermination()
     got = feed_stream.read_ratings(spark, table)
     expected = feed_ops.current_ratings(feed_ops.first_deliveries(feed))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    keys = spark.read.parquet(f"{table}/ratings").groupBy("user_id", "item_id", "batch").count()
+    assert keys.where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("order", [[FIRST, SECOND], [SECOND, FIRST]])
+def test_window_counts_do_not_depend_on_the_order_of_partitions(spark, feed, order):
+    base = tempfile.mkdtemp(prefix="feed-partitions-", dir="/tmp")
+    src, table, ckpt = f"{base}/src", f"{base}/counts", f"{base}/ckpt"
+    # Two events two days on let the clock pass all hours before.
+    later = [(90 + p, 20, 200, 4.0, ts(90), ts(90.5), "web", p, 99) for p in (0, 1)]
+    rows = ROWS + later
+    for i, part in enumerate(order):
+        _write_parts(spark, rows, src, [[*part, len(ROWS) + rows[part[0]][7]]])
+        feed_stream.item_window_counts(spark, src, table, ckpt, partitions=2).awaitTermination()
+        assert (feed_stream.read_window_counts(spark, table, include_open=False).count() > 0) == (i == 1)
+    expected = feed_ops.item_hourly(feed_ops.first_deliveries(spark.createDataFrame(rows, SCHEMA)))
+    got = feed_stream.read_window_counts(spark, table)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    closed = feed_stream.read_window_counts(spark, table, include_open=False)
+    assert closed.exceptAll(expected.where(F.col("window_start") < F.lit(ts(60)))).count() == 0
 
 
 def test_window_counts_stream_emits_closed_windows(spark):
@@ -125,11 +146,11 @@ def test_window_counts_stream_emits_closed_windows(spark):
     ]
     late = [(25, 5, 102, 3.0, ts(30), ts(30.1), "web", 0, 4), (27, 7, 102, 4.0, ts(29.5), ts(30.2), "web", 1, 2)]
     spark.createDataFrame(early, SCHEMA).coalesce(1).write.parquet(src)
-    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    feed_stream.item_window_counts(spark, src, table, ckpt, partitions=2).awaitTermination()
     assert feed_stream.read_window_counts(spark, table, include_open=False).count() == 0
     spark.createDataFrame(late, SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
-    feed_stream.item_window_counts(spark, src, table, ckpt).awaitTermination()
+    feed_stream.item_window_counts(spark, src, table, ckpt, partitions=2).awaitTermination()
+    feed_stream.item_window_counts(spark, src, table, ckpt, partitions=2).awaitTermination()
     closed = {(r["window_start"], r["item_id"]): (r["n_ratings"], r["mean_rating"])
               for r in feed_stream.read_window_counts(spark, table, include_open=False).collect()}
     assert closed == {(ts(0), 100): (2, 3.0), (ts(1), 101): (1, 5.0)}

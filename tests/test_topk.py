@@ -7,6 +7,7 @@ import pytest
 
 from latentrec.operators import scoring, topk
 from latentrec.operators.factors import FactorModel
+from latentrec.plans.serving import similar_items
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,18 @@ def test_ids_beyond_32_bits(toy, spark):
     vectors = spark.createDataFrame([(2**40, [1.0])], "id long, features array<double>")
     items = spark.createDataFrame([(2, [1.0])], "id int, features array<double>")
     assert topk.top_k(vectors, items, 2).first().user_id == 2**40
+
+
+def test_similar_items_equal_brute_force(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    stored = spark.read.parquet(f"{data_dir}/item_vectors.parquet").where("model = 'als_r5_v1'").collect()
+    ids = np.array([r.item_id for r in stored])
+    vectors = np.array([r.features for r in stored])
+    vectors, ids = vectors[vectors.any(axis=1)], ids[vectors.any(axis=1)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -2)
+    got = similar_items(spark, data_dir).orderBy("item_id", "rank").toPandas()
+    assert len(got) == 10 * len(ids) and (got["item_id"] != got["similar_item_id"]).all()
+    best = -np.sort(-cosines, axis=1)[np.argsort(ids), :10]
+    assert np.allclose(got["similarity"].to_numpy().reshape(-1, 10), best, atol=1e-12)
