@@ -210,7 +210,8 @@ def nearest_neighbours(
 
 def _met(visits: DataFrame, stored: DataFrame, k: int, rows: int) -> DataFrame:
     """The best ``k`` candidates of each query in each group of buckets."""
-    groups = max(4 * int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // MET)
+    # Each group returns its own best k of a query, so more groups than the rows need would only make more rows.
+    groups = max(1, rows // MET)
     both = visits.withColumn("asks", F.lit(True)).union(stored.withColumn("asks", F.lit(False)))
     both = both.withColumn("group", F.pmod("bucket", F.lit(groups)))
     return both.groupBy("group").applyInArrow(lambda met: _best(met, k), "query_id long, vec_id long, score double")
