@@ -11,6 +11,7 @@ scores each distinct word once and adds up.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,23 +95,26 @@ def _looked_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing
     return np.where((keys[at] == hashes)[:, None], values[at], missing)
 
 
-def _fitted(samples: dict[str, list[list[str]]]) -> LanguageModels:
-    """Models of the words of each language's texts.
+def _fitted(samples: dict[str, Counter[str]]) -> LanguageModels:
+    """Models of the words of each language, given with the number of times that each occurs.
 
     The longest n-grams are counted as they occur.  Shorter ones count the
     different letters that stand before them, which is what tells a common
     ending from a common word.
     """
     languages = sorted(samples)
-    letters = {c for texts in samples.values() for words in texts for w in words for c in w}
+    letters = {c for words in samples.values() for w in words for c in w}
     found: list[list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
     for language in languages:
-        codes, ends = _coded([w for words in samples[language] for w in words])
+        words = samples[language]
+        codes, ends = _coded(list(words))
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.diff(ends, prepend=0))
         longer = None
         for n in reversed(range(ORDER)):
             hashes, histories = _gram_hashes(codes, ends, n)
             if longer is None:
-                grams, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                grams, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(at, times)
             else:
                 once = np.unique(longer, return_index=True)[1]
                 grams, first, counts = np.unique(hashes[once], return_index=True, return_counts=True)
@@ -158,30 +162,30 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
     room = LETTERS_PER_LANGUAGE // TEXTS_PER_LANGUAGE
     chosen = usable.where(place < share * 1_000_003).select("lang", place.alias("place"), F.substring("text", 1, 8 * room).alias("text"))
-    samples: dict[str, list[list[str]]] = {lang: [] for lang in counts}
-    held: list[tuple[str, list[str]]] = []
+    samples: dict[str, Counter[str]] = {lang: Counter() for lang in counts}
+    held: list[tuple[str, Counter[str]]] = []
     room = dict.fromkeys(counts, LETTERS_PER_LANGUAGE)
     for i, (lang, _, text) in enumerate(sorted(chosen.collect())):
         words = _words(text)
         if words and room[lang] > 0:
             room[lang] -= len(text)
             if i % 5 == 0 and samples[lang]:
-                held.append((lang, words))
+                held.append((lang, Counter(words)))
             else:
-                samples[lang].append(words)
-    models = _fitted({lang: texts for lang, texts in samples.items() if texts})
+                samples[lang].update(words)
+    models = _fitted({lang: words for lang, words in samples.items() if words})
     return _calibrated(models, held)
 
 
-def _calibrated(models: LanguageModels, held: list[tuple[str, list[str]]]) -> LanguageModels:
+def _calibrated(models: LanguageModels, held: list[tuple[str, Counter[str]]]) -> LanguageModels:
     """Measure what a letter of each language costs, and how much that varies, on texts kept aside."""
     k = len(models.languages)
     models.typical, models.spread = np.full(k, np.log2(models.letters)), np.ones(k)
     for i, language in enumerate(models.languages):
         texts = [words for lang, words in held if lang == language]
         if texts:
-            sizes = np.array([sum(len(w) + 1 for w in words) for words in texts])
-            bits = np.array([models.costs(words)[:, i].sum() for words in texts])
+            sizes = np.array([sum((len(w) + 1) * n for w, n in words.items()) for words in texts])
+            bits = np.array([models.costs(list(words))[:, i] @ list(words.values()) for words in texts])
             models.typical[i] = bits.sum() / sizes.sum()
             models.spread[i] = max(0.5, np.sqrt(np.mean((bits / sizes - models.typical[i]) ** 2 * sizes)))
     return models
