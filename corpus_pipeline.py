@@ -13,7 +13,7 @@ from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import near_duplicates
 from latentrec.llm.passages import remove_repeated_passages
-from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
+from latentrec.llm.tokens import encode_texts, tokenizer_file
 from latentrec.session import materialize, read_table
 
 
@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's tokens, and the text that they decode to."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    tokens = encode_texts(docs, tokenizer).select("doc_id", "lang", "source", "token_ids")
-    return decode_tokens(tokens, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    tokens = encode_texts(docs, tokenizer, decoded=True).select("doc_id", "lang", "source", "token_ids", "decoded_text")
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

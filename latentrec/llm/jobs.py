@@ -12,7 +12,7 @@ from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.llm.sharding import shard_rows
 from latentrec.llm.suffixes import remove_repeated_strings
-from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
+from latentrec.llm.tokens import encode_texts, tokenizer_file
 from latentrec.llm.vectors import near_copies, nearest_neighbours
 from latentrec.session import read_table
 
@@ -62,8 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of tokens and decoded text."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    decoded = decode_tokens(encoded.select("doc_id", "token_ids"), tokenizer)
+    decoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",

@@ -27,8 +27,8 @@ from latentrec.llm.rows import packed, unpacked
 CHUNK_WORDS = 1
 #: Chunks that a Python worker remembers, and bytes of text that it handles at a time.
 REMEMBERED, BLOCK_BYTES = 400_000, 1 << 20
-#: Texts decoded at a time.
-DECODED = 256
+#: New chunks encoded at a time, and texts decoded at a time.
+ENCODED, DECODED = 8_192, 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,27 +36,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", chunk_words: int = CHUNK_WORDS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, text_col: str = "text", chunk_words: int = CHUNK_WORDS, decoded: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the tokens of each whole text as the tokenizer itself gives them.
 
     ``tokenizer`` is the content of a tokenizer's JSON file.  No special tokens
     are added, and nothing is truncated or padded.  A null text counts as empty,
-    which has no tokens.
+    which has no tokens.  With ``decoded``, ``decoded_text`` is added as by
+    ``decode_tokens``, by the same Python worker.
     """
-    rows = packed(docs, text=F.col(text_col))
+    rows, place = packed(docs), docs.columns.index(text_col)
+    made = {"ids": F.array(F.lit(0))} | ({"decoded": F.lit("")} if decoded else {})
+    names = ["row", *made]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer, chunk_words)
         for batch in batches:
             first = 0
-            for block in arrays.blocks(batch["text"], BLOCK_BYTES):
+            for block in arrays.blocks(batch["row"].flatten()[place], BLOCK_BYTES):
                 ids, bounds = encoder.encoded(block)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch["row"].slice(first, len(lists)), lists], ["row", "ids"])
+                columns = [lists, _decoded(encoder.tokenizer, lists)] if decoded else [lists]
+                yield pa.RecordBatch.from_arrays([batch["row"].slice(first, len(lists)), *columns], names)
                 first += len(lists)
 
-    schema = rows.select("row", F.array(F.lit(0)).alias("ids")).schema
-    return unpacked(rows.mapInArrow(encode, schema), token_ids=F.col("ids"))
+    schema = rows.select("row", *(c.alias(name) for name, c in made.items())).schema
+    added = {"token_ids": F.col("ids")} | ({"decoded_text": F.col("decoded")} if decoded else {})
+    return unpacked(rows.mapInArrow(encode, schema), **added)
 
 
 def decode_tokens(table: DataFrame, tokenizer: str, ids_col: str = "token_ids") -> DataFrame:
@@ -68,13 +75,17 @@ def decode_tokens(table: DataFrame, tokenizer: str, ids_col: str = "token_ids")
         for batch in batches:
             for first in range(0, batch.num_rows, DECODED):
                 part = batch.slice(first, DECODED)
-                texts = own.decode_batch([x.tolist() for x in part["ids"].to_numpy(zero_copy_only=False)], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "text"])
+                yield pa.RecordBatch.from_arrays([part["row"], _decoded(own, part["ids"])], ["row", "text"])
 
     schema = rows.select("row", F.lit("").alias("text")).schema
     return unpacked(rows.mapInArrow(decode, schema), decoded_text=F.col("text"))
 
 
+def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.Array:
+    lists = [x.tolist() for x in ids.to_numpy(zero_copy_only=False)]
+    return pa.array(tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
+
+
 _encoders: dict[tuple[int, int], _ChunkEncoder] = {}
 
 
@@ -125,8 +136,8 @@ class _ChunkEncoder:
         return ids, ends[np.searchsorted(cuts, block.bounds)]
 
     def _tokens(self, pieces: list[bytes]) -> list[list[int]]:
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [x.ids for x in encoded]
+        parts = ([p.decode() for p in pieces[i : i + ENCODED]] for i in range(0, len(pieces), ENCODED))
+        return [x.ids for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _cuts(self, block: arrays.Block) -> np.ndarray:
         """Where chunks begin, and the end of the block.  A chunk ends with the white space after its last word."""

@@ -149,7 +149,8 @@ def test_tokens_are_those_of_the_tokenizer(docs, spark):
     description = tokenizer_file("word_bpe_49k.json")
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     extra = spark.createDataFrame([(20, "It's  CAFÉ́ x <|endoftext|> 12,5 ́a", "", "", "")], SCHEMA)
-    for r in decode_tokens(encode_texts(docs.union(extra), description), description).collect():
+    stored = decode_tokens(encode_texts(docs.union(extra), description), description)
+    for r in stored.union(encode_texts(docs.union(extra), description, decoded=True)).collect():
         ids = own.encode(r.text or "", add_special_tokens=False).ids
         assert (r.token_ids, r.decoded_text) == (ids, own.decode(ids, skip_special_tokens=False))
 
