@@ -4,7 +4,7 @@ A request table ``(request_id, mode, target, k, ...)`` is validated in the
 JVM: the mode must be exactly ``--U`` or ``--M``, the target a signed
 integer of 32 bits with no spaces, and the id must have a vector.  Valid
 requests are answered by ranking each distinct asked id once for the largest
-``k`` asked, then cutting per request.
+``k`` asked of it, then cutting per request.
 """
 
 from __future__ import annotations
@@ -58,22 +58,18 @@ def route(requests: DataFrame, model, titles: DataFrame | None = None) -> DataFr
     bounds = ok.groupBy("mode").agg(F.max("k").alias("k")).collect()
     max_k = {r["mode"]: int(r["k"]) for r in bounds}
     parts = []
-    if USER_MODE in max_k:
-        asked = ok.where(F.col("mode") == USER_MODE).select("id").distinct()
-        ranked = top_k(model.users.join(asked, "id", "left_semi"), model.items, max_k[USER_MODE], "user_id", "item_id")
-        reqs = ok.where(F.col("mode") == USER_MODE)
-        parts.append(
-            reqs.join(ranked, reqs["id"] == ranked["user_id"]).where(F.col("rank") <= F.col("k"))
-            .select("request_id", "mode", "rank", "user_id", "item_id", "score")
-        )
-    if ITEM_MODE in max_k:
-        asked = ok.where(F.col("mode") == ITEM_MODE).select("id").distinct()
-        ranked = top_k(model.items.join(asked, "id", "left_semi"), model.users, max_k[ITEM_MODE], "item_id", "user_id")
-        reqs = ok.where(F.col("mode") == ITEM_MODE)
-        parts.append(
-            reqs.join(ranked, reqs["id"] == ranked["item_id"]).where(F.col("rank") <= F.col("k"))
-            .select("request_id", "mode", "rank", "user_id", "item_id", "score")
-        )
+    for mode, asked_side, ranked_side, asked_col, ranked_col in (
+        (USER_MODE, model.users, model.items, "user_id", "item_id"),
+        (ITEM_MODE, model.items, model.users, "item_id", "user_id"),
+    ):
+        if mode in max_k:
+            reqs = ok.where(F.col("mode") == mode)
+            asked = asked_side.join(reqs.groupBy("id").agg(F.max("k").alias("k")), "id")
+            ranked = top_k(asked, ranked_side, max_k[mode], asked_col, ranked_col, own_k="k")
+            parts.append(
+                reqs.join(ranked, reqs["id"] == ranked[asked_col]).where(F.col("rank") <= F.col("k"))
+                .select("request_id", "mode", "rank", "user_id", "item_id", "score")
+            )
     if not parts:
         spark = requests.sparkSession
         title = " title string," if titles is not None else ""

@@ -20,6 +20,8 @@ are float64 dot products, unclipped.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -89,6 +91,7 @@ def top_k(
     query_col: str = "user_id",
     cand_col: str = "item_id",
     tile: int = DEFAULT_TILE,
+    own_k: str | None = None,
 ) -> DataFrame:
     """For every query vector, its ``k`` highest-scoring candidates.
 
@@ -96,9 +99,12 @@ def top_k(
     unique within each.  Returns ``(query_col, rank INT, cand_col INT, score
     DOUBLE)`` with ``min(k, candidates)`` rows per query; query ids keep their
     type.  Vectors with a NaN component have no score and take no part.
+    ``own_k`` names a column of ``queries`` with the length of each query's own
+    list, 1 to ``k``, so that a single long list does not lengthen the others.
     """
     spark = queries.sparkSession
-    q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("features"))
+    q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("features"),
+                       (F.col(own_k) if own_k else F.lit(k)).cast("int").alias("k"))
     c = candidates.select(F.col("id").cast("long").alias("cid"), F.col("features").cast("array<double>").alias("features"))
     id_type = queries.schema["id"].dataType.simpleString()
     if k <= 0:
@@ -125,7 +131,7 @@ def top_k(
     q_tiles = q.select(
         F.pmod(F.xxhash64("qid"), F.lit(n_qb)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"),
-        "qid", "features",
+        "qid", "features", "k",
     )
     c_tiles = c.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
@@ -135,19 +141,26 @@ def top_k(
 
     def per_tile(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
         step = max(1, tile * tile // max(1, len(cp)))
-        pieces = [qp[i : i + step] for i in range(0, max(1, len(qp)), step)]
-        return pd.concat([rank_tile(p[["qid", "features"]], cp[["cid", "features"]], k) for p in pieces], ignore_index=True)
+        ranked = [rank_tile(qp[:0], cp, k).assign(k=0)]
+        # Lists of similar length are ranked together, each for the longest among them.
+        for _, alike in qp.groupby(np.ceil(np.log2(qp["k"].clip(lower=1)))):
+            for i in range(0, len(alike), step):
+                piece = alike[i : i + step]
+                best = rank_tile(piece, cp, int(piece["k"].max()))
+                best["k"] = best["qid"].map(piece.set_index("qid")["k"])
+                ranked.append(best[best["pos"] <= best["k"]])
+        return pd.concat(ranked, ignore_index=True)
 
     partial = (
         q_tiles.groupBy("qb", "cb")
         .cogroup(c_tiles.groupBy("qb", "cb"))
-        .applyInPandas(per_tile, schema=_PARTIAL_SCHEMA)
+        .applyInPandas(per_tile, schema=StructType([*_PARTIAL_SCHEMA, StructField("k", IntegerType())]))
     )
     if n_cb == 1:
         ranked = partial.withColumnRenamed("pos", "rank")
     else:
         w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-        ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        ranked = partial.withColumn("rank", F.row_number().over(w)).where((F.col("rank") <= k) & (F.col("rank") <= F.col("k")))
     return ranked.select(
         F.col("qid").cast(id_type).alias(query_col),
         F.col("rank").cast("int").alias("rank"),
@@ -178,6 +191,29 @@ def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: s
     )
 
 
+def top_k_for_one(
+    model_side: DataFrame, value: int, candidates: DataFrame, k: int, query_col: str, cand_col: str, on_unknown: str = "error"
+) -> DataFrame:
+    """The ``k`` best candidates for one id, in the columns and order of ``top_k``.
+
+    The id's vector is looked up first; then one scan scores the candidates and
+    keeps the best ``k`` of each task, without a shuffle of the others.  An id
+    without a vector raises ``LookupError``, or has no rows if ``on_unknown`` is
+    ``'drop'``.
+    """
+    asked = model_side.where(F.col("id") == value).select("features").first()
+    if asked is None:
+        if on_unknown == "drop":
+            return _empty(model_side.sparkSession, query_col, cand_col, "int")
+        raise LookupError(f"{query_col} {value} has no vector in the model")
+    score = reduce(add, (F.get("features", F.lit(i)) * F.lit(x) for i, x in enumerate(asked["features"])))
+    scored = candidates.select(F.col("id").cast("int").alias(cand_col), score.cast("double").alias("score"))
+    order = [F.col("score").desc(), F.col(cand_col).asc()]
+    best = scored.where(F.col("score").isNotNull() & ~F.isnan("score")).orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return best.select(F.lit(value).cast("int").alias(query_col), rank.alias("rank"), cand_col, "score")
+
+
 def top_items_for_users(model, users: DataFrame, k: int, tile: int = DEFAULT_TILE, on_unknown: str = "error") -> DataFrame:
     """Top ``k`` items for the users asked in ``users.user_id``; see ``asked_vectors`` for unknown ids."""
     return top_k(asked_vectors(model.users, users, "user_id", on_unknown), model.items, k, "user_id", "item_id", tile)

@@ -51,7 +51,7 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical line counts of the rating exports and of the catalogue."""
-    return line_ops.count_lines({"ratings": rating_lines(spark, data_dir), "items": item_lines(spark, data_dir)})
+    return line_ops.count_lines({"ratings": read_table(spark, data_dir, "rating_lines"), "items": read_table(spark, data_dir, "item_lines")})
 
 
 def count_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def count_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three export lines in file order."""
-    return line_ops.preview(rating_lines(spark, data_dir), PREVIEW_LINES)
+    return line_ops.preview(read_table(spark, data_dir, "rating_lines"), PREVIEW_LINES)
 
 
 def preview_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three catalogue lines in file order."""
-    return line_ops.preview(item_lines(spark, data_dir), PREVIEW_LINES)
+    return line_ops.preview(read_table(spark, data_dir, "item_lines"), PREVIEW_LINES)
 
 
 def profile_rating_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,12 @@ def predict_rating_drop_unknown(spark: SparkSession, data_dir: str) -> DataFrame
     return scoring.predict(m, _pairs(spark, data_dir), on_unknown="drop", keep=["pair_id"])
 
 
-def _one(spark: SparkSession, col: str, value: int) -> DataFrame:
-    return spark.createDataFrame([(value,)], f"{col} int")
+def _films_for(model: FactorModel, user_id: int, k: int, on_unknown: str = "error") -> DataFrame:
+    return topk.top_k_for_one(model.users, user_id, model.items, k, "user_id", "item_id", on_unknown)
+
+
+def _users_for(model: FactorModel, item_id: int, k: int, on_unknown: str = "error") -> DataFrame:
+    return topk.top_k_for_one(model.items, item_id, model.users, k, "item_id", "user_id", on_unknown)
 
 
 def _question(df: DataFrame, name: str) -> DataFrame:
@@ -103,8 +107,8 @@ def demo_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
     A question whose id has no vector yields no rows.
     """
     m = stored_model(spark, data_dir, DEMO_MODEL, DEMO_RANK)
-    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), DEMO_K, on_unknown="drop")
-    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), DEMO_K, on_unknown="drop")
+    items = _films_for(m, SAMPLE_USER, DEMO_K, on_unknown="drop")
+    users = _users_for(m, SAMPLE_ITEM, DEMO_K, on_unknown="drop")
     pair = spark.createDataFrame([(SAMPLE_USER, SAMPLE_PAIR_ITEM)], "user_id int, item_id int")
     score = scoring.predict(m, pair, on_unknown="drop").withColumn("rank", F.lit(1))
     return _question(items, "items_for_user").unionByName(_question(score, "score")).unionByName(
@@ -112,31 +116,24 @@ def demo_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _require(model_side: DataFrame, value: int, what: str) -> None:
-    if model_side.where(F.col("id") == value).limit(1).count() == 0:
-        raise LookupError(f"{what} {value} has no vector in the model")
-
-
 def job_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving job's questions on the rank-5 model: top 10 for user 100 and for film 200."""
     m = stored_model(spark, data_dir)
-    items = topk.top_items_for_users(m, _one(spark, "user_id", SAMPLE_USER), JOB_K, on_unknown="error")
-    users = topk.top_users_for_items(m, _one(spark, "item_id", SAMPLE_ITEM), JOB_K, on_unknown="error")
+    items = _films_for(m, SAMPLE_USER, JOB_K)
+    users = _users_for(m, SAMPLE_ITEM, JOB_K)
     return _question(items, "items_for_user").unionByName(_question(users, "users_for_item"))
 
 
 def _report_job(spark, data_dir, model: FactorModel, mode: str, target: int, k: int, name: str) -> DataFrame:
-    _require(model.users if mode == serving.USER_MODE else model.items, target,
-             "user" if mode == serving.USER_MODE else "film")
-    out = work_dir(spark, name)
-    lines = item_lines(spark, data_dir)
-    cat.rejected_item_lines(lines).write.parquet(f"{out}/rejected_catalogue")
     if mode == serving.USER_MODE:
-        ranked = topk.top_items_for_users(model, _one(spark, "user_id", target), k, on_unknown="drop")
+        ranked = _films_for(model, target, k)
         heading = f"recommendations for user {target}"
     else:
-        ranked = topk.top_users_for_items(model, _one(spark, "item_id", target), k, on_unknown="drop")
+        ranked = _users_for(model, target, k)
         heading = f"recommended users for film {target}"
+    out = work_dir(spark, name)
+    lines = item_lines(spark, data_dir)
+    cat.rejected_item_lines(lines).write.parquet(f"{out}/rejected_catalogue")
     ranked.write.parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     titles = cat.titles_for(ranked, cat.parse_items(lines, on_error="skip"))

@@ -4,7 +4,9 @@
 is done without funnelling a file through one task: each input split (a
 file block) numbers its own rows from ``monotonically_increasing_id``
 (contiguous within a split), a small per-split table of line counts gives
-each split its offset within its file, and a join adds the two.
+each split its offset within its file, and a join adds the two.  That table is
+written first, so Spark knows its size and broadcasts it while it is small;
+the text itself is then not shuffled.
 
 ``encoding`` recovers single-byte encodings: the text source keeps a
 line's raw bytes, so ``decode(cast(value AS BINARY), encoding)`` reads them
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latentrec.session import materialize
+
 
 def read_lines(
     spark: SparkSession,
@@ -44,7 +48,7 @@ def read_lines(
         "file_path", "block_start", "first_id",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
     )
-    numbered = raw.join(offsets, ["file_path", "block_start"])
+    numbered = raw.join(materialize(offsets), ["file_path", "block_start"])
     line = F.col("value") if encoding.upper().replace("_", "-") == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     name = F.col("file_path")
     if relative_to is not None:

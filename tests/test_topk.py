@@ -151,3 +151,23 @@ def test_similar_items_equal_brute_force(spark, data_root):
     assert len(got) == 10 * len(ids) and (got["item_id"] != got["similar_item_id"]).all()
     best = -np.sort(-cosines, axis=1)[np.argsort(ids), :10]
     assert np.allclose(got["similarity"].to_numpy().reshape(-1, 10), best, atol=1e-12)
+
+
+def test_one_id_is_ranked_as_in_a_table_of_ids(spark):
+    items = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)] + [(99, [float("nan"), 1.0])], "id int, features array<double>")
+    users = spark.createDataFrame([(1, [1.0, 0.5]), (2, [-1.0, 2.0])], "id int, features array<double>")
+    one = topk.top_k_for_one(users, 2, items, 9, "user_id", "item_id")
+    assert one.collect() == topk.top_k(users.where("id = 2"), items, 9).orderBy("rank").collect()
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Python" not in plan and "Pandas" not in plan
+    assert topk.top_k_for_one(users, 3_000_000_000, items, 9, "user_id", "item_id", on_unknown="drop").count() == 0
+    with pytest.raises(LookupError):
+        topk.top_k_for_one(users, 3, items, 9, "user_id", "item_id")
+
+
+def test_each_query_has_a_list_of_its_own_length(spark):
+    items = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(600)], "id int, features array<double>")
+    users = spark.createDataFrame([(i, [1.0, float(i)], k) for i, k in enumerate([1, 5, 300, 2])], "id int, features array<double>, k int")
+    own = {tuple(r) for r in topk.top_k(users, items, 300, own_k="k").collect()}
+    lengths = {r.id: r.k for r in users.collect()}
+    assert own == {tuple(r) for r in topk.top_k(users, items, 300).collect() if r["rank"] <= lengths[r.user_id]}
