@@ -113,10 +113,10 @@ def near_copies(
         at = group["bucket"].to_numpy()
         cuts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
         found = [_linked(group.slice(a, b - a), cosine) for a, b in zip(cuts, np.append(cuts[1:], len(at)), strict=True)]
-        return pa.table(list(np.concatenate(found, axis=1)), ["first", "partner", "links"])
+        return pa.table(list(np.concatenate(found, axis=1)), ["first", "least", "links"])
 
-    found = materialize(dealt.groupBy("tile").applyInArrow(compare, "first long, partner long, links long"))
-    links = found.select("first", "partner").union(copies.select("id", "first"))
+    found = materialize(dealt.groupBy("tile").applyInArrow(compare, "first long, least long, links long"))
+    links = found.select("first", "least").union(copies.select("id", "first"))
     components = connected_components(links)
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     counted = copies.join(counts, "first", "left").select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
@@ -131,9 +131,10 @@ def near_copies(
 
 
 def _linked(members: pa.Table, cosine: float) -> np.ndarray:
-    """For each member of a bucket with links: its id, its smallest partner, and the rows that it is linked with.
+    """For each member of a bucket with links: its id, the smallest id that these links lead to, and the rows it is linked with.
 
-    Two vectors that share several buckets are counted in the first of them.
+    Members come in the order of their ids.  Two vectors that share several
+    buckets are linked in the first of them.
     """
     ids, copies, blocks = (members[c].to_numpy() for c in ("first", "copies", "block"))
     vectors, buckets = (_rows(members[c]) for c in ("vector", "buckets"))
@@ -150,11 +151,20 @@ def _linked(members: pa.Table, cosine: float) -> np.ndarray:
         exact /= np.sqrt(np.einsum("ij,ij->i", vectors[x], vectors[x]) * np.einsum("ij,ij->i", vectors[y], vectors[y]))
         keep[i : i + (1 << 16)] = (exact >= cosine) & ~(buckets[x, :this] == buckets[y, :this]).any(axis=1)
     a, b = np.concatenate([a[keep], b[keep]]), np.concatenate([b[keep], a[keep]])
-    linked, least = np.zeros(len(ids), np.int64), np.full(len(ids), 2**63 - 1)
+    linked = np.zeros(len(ids), np.int64)
     np.add.at(linked, a, copies[b])
-    np.minimum.at(least, a, ids[b])
     some = linked > 0
-    return np.stack([ids[some], least[some], linked[some]])
+    return np.stack([ids[some], ids[_least_reached(len(ids), a, b)[some]], linked[some]])
+
+
+def _least_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of the places 0 to n - 1 that each can reach by links, which are given in both directions."""
+    least = np.arange(n)
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, least[a], least[b])
+        while (least[least] != least).any():
+            least = least[least]
+    return least
 
 
 def _rows(column: pa.ChunkedArray) -> np.ndarray:

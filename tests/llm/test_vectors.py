@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from latentrec.llm.vectors import near_copies, nearest_neighbours
+from latentrec.llm.vectors import _linked, near_copies, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -40,6 +41,16 @@ def test_links_are_those_of_all_pairs(spark, rows):
         assert (r.n_links, r.component_id, r.kept) == expected
 
 
+def test_a_chain_that_meets_in_one_bucket_stays_whole():
+    """Links 1-3, 3-4 and 4-2: the smallest partners alone would leave two groups."""
+    angles = np.radians([0, 63, 21, 42])
+    members = pa.table({
+        "first": [1, 2, 3, 4], "copies": [1] * 4, "block": [0] * 4, "within": [True] * 4, "bucket": [7] * 4, "buckets": [[7]] * 4,
+        "vector": np.stack([np.cos(angles), np.sin(angles)], axis=1).tolist(),
+    })
+    assert _linked(members, 0.93).tolist() == [[1, 2, 3, 4], [1, 1, 1, 1], [1, 1, 2, 2]]
+
+
 def test_neighbours_reach_the_recall(spark, rows):
     x = matrix(rows)
     table = spark.createDataFrame(rows, SCHEMA)
