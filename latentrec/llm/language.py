@@ -19,15 +19,19 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from latentrec.llm import arrays
 from latentrec.llm.rows import packed, unpacked
+from latentrec.session import materialize
 
 #: Longest n-gram of the models, and the discount taken from each count.
 ORDER, DISCOUNT = 5, 0.75
 #: The models learn from about so many texts of each language, and from so many leading letters of all of them.
 TEXTS_PER_LANGUAGE, LETTERS_PER_LANGUAGE = 2_000, 4_000_000
+#: Leading characters of one text that they learn from.
+LONGEST_SAMPLE = 16_000
 #: A text is rejected if it needs more bits per letter than its language's labelled texts by so many of their
 #: standard deviations, which shrink with the root of the text's length.
 REJECTED_BEYOND = 12.0
@@ -145,34 +149,38 @@ def _words(text: str) -> list[str]:
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Fit the models on labelled texts; rows without text, letters or label are left out.
 
-    They learn from a bounded sample: about ``TEXTS_PER_LANGUAGE`` texts per
-    language, chosen by a hash of the text, and of these
-    ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample is kept
-    out of the counts and calibrates the rejection.
+    Copies of a text count as one.  The models learn from a bounded sample: up to
+    ``TEXTS_PER_LANGUAGE`` texts per language, chosen by a hash of the text, and
+    of these ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample
+    is kept out of the counts and calibrates the rejection.
     """
-    usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+    usable = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {lang: n for lang, n in usable.groupBy("lang").count().collect()}
+    size = F.least(F.length("text"), F.lit(LONGEST_SAMPLE))
+    distinct = materialize(usable.groupBy("lang", "key").agg(F.max(size).alias("size")))
+    counts = {lang: n for lang, n in distinct.groupBy("lang").count().collect()}
     if not counts:
         raise ValueError("no labelled text to learn a language from")
+    # A few more than needed, so that chance leaves no language short; the exact number is taken from these.
     share = F.lit(0.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, TEXTS_PER_LANGUAGE / n)).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    room = LETTERS_PER_LANGUAGE // TEXTS_PER_LANGUAGE
-    chosen = usable.where(place < share * 1_000_003).select("lang", place.alias("place"), F.substring("text", 1, 8 * room).alias("text"))
+        share = F.when(F.col("lang") == lang, min(1.0, 1.2 * TEXTS_PER_LANGUAGE / n)).otherwise(share)
+    drawn = distinct.where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003)
+    inorder = W.partitionBy("lang").orderBy(F.pmod("key", F.lit(1_000_003)), "key")
+    drawn = drawn.withColumn("place", F.row_number().over(inorder)).withColumn("before", F.sum("size").over(inorder) - F.col("size"))
+    drawn = drawn.where((F.col("place") <= TEXTS_PER_LANGUAGE) & (F.col("before") < LETTERS_PER_LANGUAGE))
+    drawn = drawn.select("lang", "key", (F.col("place") % 5 == 0).alias("held"))
+    texts = materialize(usable.join(F.broadcast(drawn), ["lang", "key"]).groupBy("lang", "key", "held").agg(F.first("text").alias("text")))
+
     samples: dict[str, Counter[str]] = {lang: Counter() for lang in counts}
     held: list[tuple[str, Counter[str]]] = []
-    room = dict.fromkeys(counts, LETTERS_PER_LANGUAGE)
-    for i, (lang, _, text) in enumerate(sorted(chosen.collect())):
+    for lang, aside, text in sorted(texts.select("lang", "held", F.substring("text", 1, LONGEST_SAMPLE)).collect()):
         words = _words(text)
-        if words and room[lang] > 0:
-            room[lang] -= len(text)
-            if i % 5 == 0 and samples[lang]:
-                held.append((lang, Counter(words)))
-            else:
-                samples[lang].update(words)
+        if words and aside:
+            held.append((lang, Counter(words)))
+        else:
+            samples[lang].update(words)
     models = _fitted({lang: words for lang, words in samples.items() if words})
     return _calibrated(models, held)
 

@@ -145,6 +145,13 @@ def test_language_of_held_out_texts(spark, data_root):
     assert [(r.lang_pred == "und", r.lang_accepted) for r in odd.orderBy("id").collect()] == [(True, False)] * 3 + [(False, False)]
 
 
+def test_a_language_of_copies_is_learnt_like_any_other(spark):
+    copies = spark.range(20_000).select(F.lit("copied words of one language").alias("text"), F.lit("aa").alias("lang"))
+    others = spark.createDataFrame([(long_text(i), "bb") for i in range(10)], "text string, lang string")
+    models = learn_languages(copies.union(others))
+    assert models.languages == ["aa", "bb"]
+
+
 def test_tokens_are_those_of_the_tokenizer(docs, spark):
     description = tokenizer_file("word_bpe_49k.json")
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
