@@ -32,9 +32,10 @@ ORDER, DISCOUNT = 5, 0.75
 TEXTS_PER_LANGUAGE, LETTERS_PER_LANGUAGE = 2_000, 4_000_000
 #: Leading characters of one text that they learn from.
 LONGEST_SAMPLE = 16_000
-#: A text is rejected if it needs more bits per letter than its language's labelled texts by so many of their
-#: standard deviations, which shrink with the root of the text's length.
-REJECTED_BEYOND = 12.0
+#: A text is rejected if it needs more bits per letter than its language's labelled texts by so many standard
+#: deviations. A part of these shrinks with the root of the text's length; what topics, names and quotations make
+#: between whole texts does not, and is taken to be so many bits at least.
+REJECTED_BEYOND, LEAST_BETWEEN = 12.0, 0.05
 #: Letters of which a word's cost is judged on its own; a longer run of letters is cut into pieces.
 LONGEST_WORD = 64
 #: Words whose costs a task keeps.
@@ -51,7 +52,8 @@ class LanguageModels:
     ``grams[n]`` holds the discounted share of each n-gram after its history,
     ``backoffs[n]`` the weight that a history leaves to the next shorter one.
     ``typical`` and ``spread`` are the mean cost of a letter and its standard
-    deviation for a single letter, from texts kept out of the counts.
+    deviation for a single letter, and ``between`` is that between whole texts,
+    from texts kept out of the counts.
     """
 
     languages: list[str]
@@ -60,6 +62,7 @@ class LanguageModels:
     backoffs: list[tuple[np.ndarray, np.ndarray]]
     typical: np.ndarray | None = None
     spread: np.ndarray | None = None
+    between: np.ndarray | None = None
 
     def costs(self, words: list[str]) -> np.ndarray:
         """Bits that each language needs for each word and its end, one row per word."""
@@ -152,7 +155,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     Copies of a text count as one.  The models learn from a bounded sample: up to
     ``TEXTS_PER_LANGUAGE`` texts per language, chosen by a hash of the text, and
     of these ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample
-    is kept out of the counts and calibrates the rejection.
+    is kept out of the counts and calibrates the rejection, as a whole.
     """
     usable = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -174,28 +177,47 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     texts = materialize(usable.join(F.broadcast(drawn), ["lang", "key"]).groupBy("lang", "key", "held").agg(F.first("text").alias("text")))
 
     samples: dict[str, Counter[str]] = {lang: Counter() for lang in counts}
-    held: list[tuple[str, Counter[str]]] = []
-    for lang, aside, text in sorted(texts.select("lang", "held", F.substring("text", 1, LONGEST_SAMPLE)).collect()):
-        words = _words(text)
-        if words and aside:
-            held.append((lang, Counter(words)))
-        else:
-            samples[lang].update(words)
+    for lang, text in texts.where(~F.col("held")).select("lang", F.substring("text", 1, LONGEST_SAMPLE)).collect():
+        samples[lang].update(_words(text))
     models = _fitted({lang: words for lang, words in samples.items() if words})
-    return _calibrated(models, held)
+    return _calibrated(models, _costs_of_texts(texts.where("held"), models))
 
 
-def _calibrated(models: LanguageModels, held: list[tuple[str, Counter[str]]]) -> LanguageModels:
-    """Measure what a letter of each language costs, and how much that varies, on texts kept aside."""
+def _costs_of_texts(texts: DataFrame, models: LanguageModels) -> list[tuple[str, float, float]]:
+    """For each whole text: its language, the bits that this language's model needs, and the letters and ends of words."""
+    shared = texts.sparkSession.sparkContext.broadcast(models)
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordCosts(shared.value)
+        place = {lang: i for i, lang in enumerate(shared.value.languages)}
+        for batch in batches:
+            langs = batch["lang"].to_pylist()
+            for block in arrays.blocks(batch["text"]):
+                sums = known.summed(block)
+                own = langs[block.first : block.first + len(sums)]
+                bits = [row[place[lang]] if lang in place else 0.0 for row, lang in zip(sums, own, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array(bits, pa.float64()), pa.array(sums[:, -1])], ["lang", "bits", "size"])
+
+    found = texts.select("lang", "text").mapInArrow(cost, "lang string, bits double, size double")
+    return [tuple(r) for r in found.where("size > 0").collect()]
+
+
+def _calibrated(models: LanguageModels, held: list[tuple[str, float, float]]) -> LanguageModels:
+    """Measure what a letter of each language costs, and how much that varies, on whole texts kept aside.
+
+    Beyond ``LONGEST_SAMPLE`` letters a text weighs no more, so that a single
+    long one does not set the mean alone.
+    """
     k = len(models.languages)
-    models.typical, models.spread = np.full(k, np.log2(models.letters)), np.ones(k)
+    models.typical, models.spread, models.between = np.full(k, np.log2(models.letters)), np.ones(k), np.full(k, LEAST_BETWEEN)
     for i, language in enumerate(models.languages):
-        texts = [words for lang, words in held if lang == language]
-        if texts:
-            sizes = np.array([sum((len(w) + 1) * n for w, n in words.items()) for words in texts])
-            bits = np.array([models.costs(list(words))[:, i] @ list(words.values()) for words in texts])
-            models.typical[i] = bits.sum() / sizes.sum()
-            models.spread[i] = max(0.5, np.sqrt(np.mean((bits / sizes - models.typical[i]) ** 2 * sizes)))
+        texts = np.array([(bits / size, min(size, LONGEST_SAMPLE)) for lang, bits, size in held if lang == language])
+        if len(texts):
+            costs, weights = texts.T
+            models.typical[i] = np.average(costs, weights=weights)
+            off = (costs - models.typical[i]) ** 2
+            models.spread[i] = max(0.5, np.sqrt(np.mean(off * weights)))
+            models.between[i] = max(LEAST_BETWEEN, np.sqrt(np.average(off, weights=weights)))
     return models
 
 
@@ -235,6 +257,11 @@ class _WordCosts:
         self.words, self.costs = np.zeros(0, np.uint64), np.zeros((0, len(self.models.languages) + 1))
 
     def scored(self, block: arrays.Block) -> tuple[pa.Array, pa.Array, pa.Array]:
+        total = self.summed(block)
+        return self._chosen(total[:, :-1], total[:, -1])
+
+    def summed(self, block: arrays.Block) -> np.ndarray:
+        """For each text the bits in every language, then its letters and ends of words."""
         found = arrays.words(block)
         distinct, first, which = np.unique(arrays.word_hashes(block, found), return_index=True, return_inverse=True)
         if len(self.words) + len(distinct) > REMEMBERED:
@@ -249,8 +276,7 @@ class _WordCosts:
             self.costs = np.insert(self.costs, at[new], costs, axis=0)
             self.words = np.insert(self.words, at[new], distinct[new])
         each = self.costs[np.searchsorted(self.words, distinct)][which]
-        total = np.diff(np.vstack([np.zeros(each.shape[1]), np.cumsum(each, axis=0)])[found.rows], axis=0)
-        return self._chosen(total[:, :-1], total[:, -1])
+        return np.diff(np.vstack([np.zeros(each.shape[1]), np.cumsum(each, axis=0)])[found.rows], axis=0)
 
     def _new(self, words: list[str]) -> np.ndarray:
         """Costs of words between white space, each of which may hold several runs of letters, or none."""
@@ -269,6 +295,7 @@ class _WordCosts:
         lead = per_letter - per_letter.min(axis=1, keepdims=True)
         score = 1 / np.exp2(-lead * np.minimum(sizes, 64)[:, None]).sum(axis=1)
         excess = per_letter[np.arange(len(best)), best] - models.typical[best]
-        accepted = any_letters & (excess * np.sqrt(np.maximum(sizes, 1)) <= REJECTED_BEYOND * models.spread[best])
+        allowed = REJECTED_BEYOND * np.sqrt(models.spread[best] ** 2 / np.maximum(sizes, 1) + models.between[best] ** 2)
+        accepted = any_letters & (excess <= allowed)
         names = np.where(any_letters, np.array(models.languages, object)[best], UNKNOWN)
         return pa.array(names, pa.string()), pa.array(np.where(any_letters, score, 0.0)), pa.array(accepted)

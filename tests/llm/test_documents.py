@@ -143,6 +143,12 @@ def test_language_of_held_out_texts(spark, data_root):
     assert sum(r.lang_accepted for r in rows) >= 0.99 * len(rows)
     odd = identify_language(spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "qzxj" * 500)], "id long, text string"), models)
     assert [(r.lang_pred == "und", r.lang_accepted) for r in odd.orderBy("id").collect()] == [(True, False)] * 3 + [(False, False)]
+    # Long texts, put together from shorter ones: one language alone, and with a tenth in another.
+    of = {lang: " ".join(r.text for r in table.where(held_out & (F.col("lang") == lang)).collect()) for lang in ("en", "fr")}
+    english = (of["en"] * (1 + 900_000 // len(of["en"])))[:900_000]
+    french = (of["fr"] * (1 + 100_000 // len(of["fr"])))[:100_000]
+    long = identify_language(spark.createDataFrame([(english,), (english + " " + french,)], "text string"), models)
+    assert [(r.lang_pred, r.lang_accepted) for r in long.collect()] == [("en", True)] * 2
 
 
 def test_a_language_of_copies_is_learnt_like_any_other(spark):
