@@ -32,7 +32,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements whose end tag may be missing: another of the kind, or any block in the case of p, closes them.
 OPEN_ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Elements around an article may hold several parts of it; those count that have this share of the best one's sum.
+ARTICLES = frozenset(["article", "main"])
+#: Without an article element, parts of the text may lie in several others; those count that have this share of the
+#: best one's sum, or of its mean for a piece.
 SHARE = 0.2
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
@@ -128,9 +130,14 @@ def chosen(found: list[Piece]) -> list[bool]:
     near = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = lambda x: np.convolve(x, near, "same") / np.convolve(np.ones(len(x)), near, "same") if len(x) > 4 else x
     fused = smooth(lengths) * (1 + smooth(marks))
-    around: dict[tuple[str, ...], float] = defaultdict(float)
+    around: dict[tuple[str, ...], list[float]] = defaultdict(list)
     for (path, _), value in zip(found, fused, strict=True):
-        around[path[:-1]] += value
-    least = SHARE * max(around.values())
-    roots = [path for path, value in around.items() if value >= least]
-    return [any(path[: len(root)] == root for root in roots) for path, _ in found]
+        around[path[:-1]].append(value)
+    best = max(around, key=lambda path: sum(around[path]))
+    paths = [path for path, _ in found]
+    # The article element around the best holds all of the text, however short a part of it is.
+    article = max((i + 1 for i, name in enumerate(best) if name in ARTICLES), default=0)
+    least, mean = SHARE * sum(around[best]), SHARE * np.mean(around[best])
+    roots = [path for path, values in around.items() if sum(values) >= least or (not article and np.mean(values) >= mean)]
+    roots += [best[:article]] if article else []
+    return [any(path[: len(root)] == root for root in roots) for path in paths]

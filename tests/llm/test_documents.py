@@ -184,6 +184,15 @@ def test_main_text_of_a_page():
     assert main_text("") == main_text("<nav>only a menu") == ""
 
 
+ARTICLE = "<h1>A title</h1><p>The lead.</p><div>" + "<p>A paragraph, which goes on for a while, as they do.</p>" * 8 + "</div><blockquote>A quotation.</blockquote>"
+
+
+def test_all_parts_of_an_article_stay():
+    whole = " ".join(re.sub("<[^>]*>", " ", ARTICLE).split())
+    menu = '<div class="main-menu"><a href="/">Home</a></div>'
+    assert main_text(f"<body>{menu}<article>{ARTICLE}</article></body>") == whole
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     description = tokenizer_file("word_bpe_49k.json")
