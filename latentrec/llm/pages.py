@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from latentrec.llm.rows import packed, unpacked
 
-#: Elements that never hold main text, and words in their class or id, or role, that say the same of others.
-APART = frozenset("head nav header footer aside form script style noscript template iframe svg button select textarea dialog menu".split())
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|comments?|respond|replies|related)(?:$|[\s_-])", re.IGNORECASE
+#: Elements that never hold main text.
+NEVER = frozenset("head script style noscript template iframe svg button select textarea".split())
+#: Elements beside the main text, and names of classes, ids or roles that say the same of others, unless the article lies in them.
+APART = frozenset("nav header footer aside form dialog menu".split())
+_BESIDE = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social"
+    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|comments?|respond|replies|related)"
 )
+_FILLING = r"(?:site|main|top|bottom|left|right|primary|secondary|posts|articles|links?|box|bar|buttons?|list|form|section|area|block|widget|signup|\d+)"
+#: A whole name counts: "cookie-notice" and "related-posts", but not "has-sidebar" or "comments-open".
+APART_NAMES = re.compile(rf"(?:{_FILLING}[_-]+)*{_BESIDE}(?:[_-]+(?:{_BESIDE}|{_FILLING}))*", re.IGNORECASE)
+DISCUSSION = re.compile(r"comments?|respond|replies", re.IGNORECASE)
+ARTICLES = frozenset(["article", "main"])
 RAW = frozenset(["script", "style", "textarea", "title"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements whose end tag may be missing: another of the kind, or any block in the case of p, closes them.
 OPEN_ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-ARTICLES = frozenset(["article", "main"])
 #: Without an article element, parts of the text may lie in several others; those count that have this share of the
 #: best one's sum, or of its mean for a piece.
 SHARE = 0.2
@@ -42,6 +48,15 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _MARKS = re.compile(r"[.,;:!?、。，！？]")
 
 
+class Element(NamedTuple):
+    """An open element, whether it looks set apart, and whether readers discuss the text in it."""
+
+    name: str
+    number: int
+    apart: bool = False
+    discussion: bool = False
+
+
 class Piece(NamedTuple):
     """One block's text and the path of the elements around it."""
 
@@ -68,21 +83,46 @@ def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    found = list(pieces(html))
+    found = pieces(html)
     return " ".join(piece.text for piece, keep in zip(found, chosen(found), strict=True) if keep)
 
 
-def pieces(html: str) -> Iterator[Piece]:
+def pieces(html: str) -> list[Piece]:
     """The text blocks outside of menus, adverts and the like."""
-    stack: list[tuple[str, bool]] = []  # element, and whether it or one around it is set apart
+    found = list(_blocks(html))
+    sizes: dict[Element, int] = defaultdict(int)
+    above: dict[Element, tuple[Element, ...]] = {}
+    for around, text in found:
+        for i, element in enumerate(around):
+            sizes[element] += len(text)
+            above[element] = around[: i + 1]
+    # What the article lies in is not beside it, whatever it is called; without one, what has most of the text is not.
+    articles = [e for e in sizes if e.name == "article"] or [e for e in sizes if e.name == "main"]
+    articles = [e for e in articles if not any(x.discussion for x in above[e])] or articles
+    if articles:
+        inside = set(above[max(articles, key=lambda e: sizes[e])])
+    else:
+        total = sum(len(text) for _, text in found)
+        beside = APART - {"form"}
+        inside = {e for e, size in sizes.items() if 2 * size > total and not any(x.discussion or x.name in beside for x in above[e])}
+    return [
+        Piece(tuple(e.name for e in around if e.name not in INLINE), text)
+        for around, text in found
+        if not any(e.apart and e not in inside for e in around)
+    ]
+
+
+def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
+    """Each block's text with the elements around it, without those that never hold main text."""
+    stack: list[tuple[Element, bool]] = []  # element, and whether it or one around it never holds main text
     text: list[str] = []
-    at = 0
+    at = number = 0
 
-    def block() -> Iterator[Piece]:
+    def block() -> Iterator[tuple[tuple[Element, ...], str]]:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield Piece(tuple(name for name, _ in stack if name not in INLINE), joined)
+            yield tuple(element for element, _ in stack), joined
 
     while True:
         tag = _TAG.search(html, at)
@@ -97,25 +137,27 @@ def pieces(html: str) -> Iterator[Piece]:
         if name not in INLINE:
             yield from block()
         if tag[1]:
-            if any(name == open_name for open_name, _ in stack):
-                while stack.pop()[0] != name:
+            if any(name == element.name for element, _ in stack):
+                while stack.pop()[0].name != name:
                     pass
             continue
         if name in VOID:
             continue
         closed = OPEN_ENDED.get(name, set()) | ({"p"} if name not in INLINE else set())
         for i in reversed(range(len(stack))):
-            if stack[i][0] in closed:
+            if stack[i][0].name in closed:
                 del stack[i:]
                 break
-            if stack[i][0] not in INLINE:
+            if stack[i][0].name not in INLINE:
                 break
-        names = " ".join(x.strip("\"'") for x in _NAMES.findall(tag[3]))
-        apart = name in APART or bool(stack and stack[-1][1]) or bool(names and name not in ("html", "body") and APART_NAMES.search(names))
+        names = [] if name in ("html", "body") else " ".join(x.strip("\"'") for x in _NAMES.findall(tag[3])).split()
+        apart = name in APART or any(map(APART_NAMES.fullmatch, names))
+        never = name in NEVER or name in RAW or bool(stack and stack[-1][1])
         if name in RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
-        stack.append((name, apart or name in RAW))
+        number += 1
+        stack.append((Element(name, number, apart, apart and any(map(DISCUSSION.search, names))), never))
     yield from block()
 
 

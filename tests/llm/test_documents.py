@@ -191,6 +191,12 @@ def test_all_parts_of_an_article_stay():
     whole = " ".join(re.sub("<[^>]*>", " ", ARTICLE).split())
     menu = '<div class="main-menu"><a href="/">Home</a></div>'
     assert main_text(f"<body>{menu}<article>{ARTICLE}</article></body>") == whole
+    for names in ("content has-sidebar", "no-sidebar", "post comments-open", "with-header", "sidebar"):
+        assert main_text(f'<body>{menu}<div class="{names}"><article class="{names}">{ARTICLE}</article></div></body>') == whole
+    assert main_text(f"<body><form>{menu}<main>{ARTICLE}</main></form></body>") == whole
+    assert "A paragraph" in main_text(f"<body><form>{menu}<div>{ARTICLE}</div></form></body>")
+    comments = '<section id="comments"><article>I agree, with every single word.</article></section>'
+    assert main_text(f"<body><main><article>{ARTICLE}</article>{comments * 40}</main></body>") == whole
 
 
 def test_empty_tables(spark):
