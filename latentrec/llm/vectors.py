@@ -33,6 +33,8 @@ BLOCK = 1024
 NEAR_TABLES, NEAR_DIRECTIONS, NEAR_WIDTH, NEAR_PROBES = 8, 5, 1.2, 100
 #: Rows that one call gets on average at most when queries meet candidates.
 MET = 50_000
+#: Scores that are held at a time.
+SCORES = 1 << 22
 
 
 def usable(vector: Column) -> Column:
@@ -223,10 +225,25 @@ def _met(visits: DataFrame, stored: DataFrame, k: int, rows: int) -> DataFrame:
     # Each group returns its own best k of a query, so more groups than the rows need would only make more rows.
     groups = max(1, rows // MET)
     both = visits.withColumn("asks", F.lit(True)).union(stored.withColumn("asks", F.lit(False)))
-    both = both.withColumn("group", F.pmod("bucket", F.lit(groups)))
+    both = _split(both).withColumn("group", F.pmod("bucket", F.lit(groups)))
     return both.groupBy("group").applyInArrow(lambda met: _best(met, k), "query_id long, vec_id long, score double")
 
 
+def _split(both: DataFrame) -> DataFrame:
+    """Cut buckets of more than ``MET`` queries or candidates into blocks, so that every pair still meets in one of them."""
+    blocks = [F.ceil(F.count(F.when(F.col("asks") == asks, 1)) / MET).alias(name) for name, asks in (("q", True), ("c", False))]
+    large = materialize(both.groupBy("bucket").agg(*blocks).where("(q > 1 or c > 1) and q > 0 and c > 0"))
+    if large.isEmpty():
+        return both
+    # A row has one block of its own kind, and goes to all of the other kind.
+    own, other = (F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in ("qc", "cq"))
+    dealt = both.join(F.broadcast(large), "bucket", "left").withColumn("own", F.pmod(F.xxhash64("id"), own))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)))
+    asked, found = (F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own")))
+    bucket = F.when(F.col("q").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", asked, found))
+    return dealt.select(bucket.alias("bucket"), "id", "vector", "asks")
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -242,8 +259,9 @@ def _best(met: pa.Table, k: int) -> pa.Table:
         middle = a + int((~asks[a:b]).sum())
         if a < middle < b:
             x, q = (_rows(met["vector"].slice(i, j - i)).astype(np.float64) for i, j in ((a, middle), (middle, b)))
-            for i in range(0, len(q), 512):
-                near = q[i : i + 512] @ x.T
+            step = max(1, min(512, SCORES // len(x)))
+            for i in range(0, len(q), step):
+                near = q[i : i + step] @ x.T
                 near[ids[middle + i : middle + i + len(near), None] == ids[None, a:middle]] = -np.inf
                 least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(near), -np.inf)
                 least = np.maximum(least, -np.finfo(float).max / 2)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from latentrec.llm import vectors
 from latentrec.llm.vectors import _linked, near_copies, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -67,3 +68,13 @@ def test_neighbours_reach_the_recall(spark, rows):
         assert all(s == pytest.approx(float(np.array(rows[v][1]) @ x[i])) for _, v, s in own)
         hits += len({v for _, v, _ in own} & {*best.tolist(), *([404] if 404 in {v for _, v, _ in own} else [])})
     assert hits >= 0.9 * 200
+
+
+def test_a_large_bucket_is_split_and_no_pair_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "MET", 50)
+    stored = spark.range(400).selectExpr("7L as bucket", "id", "array(float(id), 1f) as vector")
+    visits = stored.where("id < 120")
+    both = visits.selectExpr("*", "true as asks").union(stored.selectExpr("*", "false as asks"))
+    assert max(r["count"] for r in vectors._split(both).groupBy("bucket").count().collect()) < 200
+    found = vectors._ranked(vectors._met(visits, stored, 3, 520), 3).collect()
+    assert {(r.query_id, r.vec_id) for r in found if r.query_id} == {(i, j) for i in range(1, 120) for j in (397, 398, 399)}
