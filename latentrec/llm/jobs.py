@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import near_duplicates
+from latentrec.llm.ngrams import learn_ngrams, score_texts
 from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.llm.sharding import shard_rows
@@ -94,3 +95,20 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the bytes of 100-byte strings that start earlier: counts and a digest of the rest."""
     cut = remove_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under an n-gram model of nine tenths of them, beside what single words tell."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model = learn_ngrams(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        F.col("lm_score").alias("score"),
+        "perplexity",
+    )
