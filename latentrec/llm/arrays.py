@@ -18,8 +18,8 @@ import zstandard
 #: Text is handled in blocks of about so many bytes; a longer text is one block of its own.
 BLOCK_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(20_240_607).integers(0, 2**64, 256, np.uint64)
 _FOLDED_CODES = BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
@@ -59,10 +59,10 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Itera
         first = last
 
 
-def words(block: Block) -> Words:
-    """Find the words of a block; no word reaches across rows."""
+def words(block: Block, apart: np.ndarray = SPACE) -> Words:
+    """Find the words of a block between the bytes that ``apart`` marks; no word reaches across rows."""
     inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = ~_SPACE[block.data]
+    inside[1:-1] = ~apart[block.data]
     opens = inside[1:] & ~inside[:-1]
     closes = inside[:-1] & ~inside[1:]
     cuts = block.bounds[1:-1]

@@ -11,6 +11,7 @@ from latentrec.llm.near_duplicates import near_duplicates
 from latentrec.llm.ngrams import learn_ngrams, score_texts
 from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
+from latentrec.llm.phrases import mine_phrases
 from latentrec.llm.sharding import shard_rows
 from latentrec.llm.suffixes import remove_repeated_strings
 from latentrec.llm.tokens import encode_texts, tokenizer_file
@@ -112,3 +113,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lm_score").alias("score"),
         "perplexity",
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return mine_phrases(read_table(spark, data_dir, "documents").select("lang", "text"), least=100, longest=5, top=2000)
