@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import near_duplicates
+from latentrec.llm.negatives import mine_hard_negatives
 from latentrec.llm.ngrams import learn_ngrams, score_texts
 from latentrec.llm.pages import extract_pages
 from latentrec.llm.passages import remove_repeated_passages
@@ -118,3 +119,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words stand together most beyond chance."""
     return mine_phrases(read_table(spark, data_dir, "documents").select("lang", "text"), least=100, longest=5, top=2000)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of another label that score almost as high as the best of an anchor's own, for every hundredth vector.
+
+    Every seventh label is moved on by one first, as if it had been given wrongly.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
