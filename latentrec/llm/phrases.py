@@ -30,6 +30,8 @@ from latentrec.session import materialize
 TRIE_SIZE = 250_000
 #: Words or places that a task gathers before it adds them up, and symbols in one row of a stream.
 GATHERED, STREAM_ROW = 1 << 22, 2048
+#: Rows of a stream that are walked at a time; each place takes about 50 bytes.
+WALKED = 512
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -136,6 +138,10 @@ def _tries(streams: DataFrame, phrases: np.ndarray) -> Iterator[tuple[int, Broad
         yield first, streams.sparkSession.sparkContext.broadcast(DoubleArrayTrie(phrases[first : first + TRIE_SIZE]))
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, WALKED) for batch in batches for first in range(0, len(batch), WALKED))
+
+
 def _grown(streams: DataFrame, phrases: np.ndarray, least: int) -> np.ndarray:
     """All phrases of one more word that occur at least ``least`` times in the texts of all languages together."""
     length, grown = phrases.shape[1], []
@@ -157,7 +163,7 @@ def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBa
             pairs, counts = np.unique(np.concatenate(gathered), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["grown", "n"])
 
-        for batch in batches:
+        for batch in _in_parts(batches):
             stream = batch["symbols"].flatten().to_numpy()
             found = shared.value.walk(stream, length)[-1][: max(0, len(stream) - length)].astype(np.int64)
             after = stream[length:]
@@ -185,7 +191,7 @@ def _counted(streams: DataFrame, phrases: np.ndarray) -> DataFrame:
 def _occurring(shared: Broadcast, longest: int, first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             langs = batch["lang"].dictionary_encode()
             for i, lang in enumerate(langs.dictionary):
                 own = batch["symbols"].filter(pc.equal(langs.indices, i)).flatten().to_numpy()

@@ -49,6 +49,7 @@ def rank_tile(q: pd.DataFrame, c: pd.DataFrame, k: int) -> pd.DataFrame:
 
     ``q`` has ``qid, features``; ``c`` has ``cid, features``.  Returns
     ``qid, cid, score, pos`` with ``pos`` 1-based, ties by smaller ``cid``.
+    Where ``q`` has a column ``seen``, the candidates listed there are left out.
     """
     if q.empty or c.empty or k <= 0:
         return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
@@ -59,6 +60,12 @@ def rank_tile(q: pd.DataFrame, c: pd.DataFrame, k: int) -> pd.DataFrame:
     qm = np.stack(q["features"].to_numpy()).astype(np.float64, copy=False)
     cm = np.stack(c["features"].to_numpy()).astype(np.float64, copy=False)
     scores = qm @ cm.T
+    hidden = np.zeros(scores.shape, dtype=bool)
+    if "seen" in q:
+        lists = [[] if s is None else s for s in q["seen"]]
+        of = np.repeat(np.arange(len(lists)), [len(s) for s in lists])
+        hidden[of, np.searchsorted(cids, np.concatenate(lists).astype(np.int64))] = True
+        scores[hidden] = -np.inf
     kk = min(k, len(cids))
     if kk < len(cids):
         # k-th largest score per query; every candidate at or above it may rank.
@@ -71,7 +78,7 @@ def rank_tile(q: pd.DataFrame, c: pd.DataFrame, k: int) -> pd.DataFrame:
     rows, cols, vals = rows[order], cols[order], vals[order]
     first = np.searchsorted(rows, rows, side="left")
     pos = np.arange(len(rows)) - first
-    keep = pos < kk
+    keep = (pos < kk) & ~hidden[rows, cols]
     return pd.DataFrame({
         "qid": qids[rows[keep]],
         "cid": cids[cols[keep]],
@@ -92,30 +99,36 @@ def top_k(
     cand_col: str = "item_id",
     tile: int = DEFAULT_TILE,
     own_k: str | None = None,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """For every query vector, its ``k`` highest-scoring candidates.
 
     ``queries`` and ``candidates`` are ``(id, features)`` tables; ids must be
-    unique within each.  Returns ``(query_col, rank INT, cand_col INT, score
-    DOUBLE)`` with ``min(k, candidates)`` rows per query; query ids keep their
-    type.  Vectors with a NaN component have no score and take no part.
+    unique within each.  Returns ``(query_col, rank INT, cand_col, score
+    DOUBLE)`` with ``min(k, candidates)`` rows per query; ids keep their types.
+    Vectors with a NaN component have no score and take no part.
     ``own_k`` names a column of ``queries`` with the length of each query's own
     list, 1 to ``k``, so that a single long list does not lengthen the others.
+
+    ``seen`` has pairs ``(query_col, cand_col)``, each once or more; a query's list
+    leaves these candidates out, however many they are.  A tile gets only the pairs
+    of its own candidates, so a query that has seen nearly all of them makes no
+    task larger than others.
     """
     spark = queries.sparkSession
     q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("features"),
                        (F.col(own_k) if own_k else F.lit(k)).cast("int").alias("k"))
     c = candidates.select(F.col("id").cast("long").alias("cid"), F.col("features").cast("array<double>").alias("features"))
-    id_type = queries.schema["id"].dataType.simpleString()
+    types = [side.schema["id"].dataType.simpleString() for side in (queries, candidates)]
     if k <= 0:
-        return _empty(spark, query_col, cand_col, id_type)
+        return _empty(spark, query_col, cand_col, *types)
     # Null must pass: a filter that drops it would hide the error for unknown ids, which have no vector.
     q, c = (side.where(~F.coalesce(F.exists("features", F.isnan), F.lit(False))) for side in (q, c))
     sizes = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(
         c.select(F.lit("c").alias("side"))).groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_q, n_c = sizes.get("q", 0), sizes.get("c", 0)
     if n_q == 0 or n_c == 0:
-        return _empty(spark, query_col, cand_col, id_type)
+        return _empty(spark, query_col, cand_col, *types)
     # A tile holds about tile * tile scores: with few queries it can take more
     # candidates for the same memory, which saves Python calls per query.
     q_tile = TILES_PER_BLOCK * tile
@@ -133,6 +146,11 @@ def top_k(
         F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"),
         "qid", "features", "k",
     )
+    if seen is not None:
+        pairs = seen.select(F.col(query_col).cast("long").alias("qid"), F.col(cand_col).cast("long").alias("cid"))
+        known = pairs.join(c.select("cid"), "cid", "left_semi")
+        known = known.groupBy("qid", F.pmod(F.xxhash64("cid"), F.lit(n_cb)).alias("cb")).agg(F.collect_set("cid").alias("seen"))
+        q_tiles = q_tiles.join(known, ["qid", "cb"], "left")
     c_tiles = c.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
         F.pmod(F.xxhash64("cid"), F.lit(n_cb)).alias("cb"),
@@ -162,15 +180,15 @@ def top_k(
         w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
         ranked = partial.withColumn("rank", F.row_number().over(w)).where((F.col("rank") <= k) & (F.col("rank") <= F.col("k")))
     return ranked.select(
-        F.col("qid").cast(id_type).alias(query_col),
+        F.col("qid").cast(types[0]).alias(query_col),
         F.col("rank").cast("int").alias("rank"),
-        F.col("cid").cast("int").alias(cand_col),
+        F.col("cid").cast(types[1]).alias(cand_col),
         F.col("score"),
     )
 
 
-def _empty(spark, query_col: str, cand_col: str, id_type: str) -> DataFrame:
-    return spark.createDataFrame([], f"{query_col} {id_type}, rank int, {cand_col} int, score double")
+def _empty(spark, query_col: str, cand_col: str, query_type: str, cand_type: str) -> DataFrame:
+    return spark.createDataFrame([], f"{query_col} {query_type}, rank int, {cand_col} {cand_type}, score double")
 
 
 def asked_vectors(model_side: DataFrame, ids: DataFrame, col: str, on_unknown: str = "error") -> DataFrame:
@@ -204,7 +222,7 @@ def top_k_for_one(
     asked = model_side.where(F.col("id") == value).select("features").first()
     if asked is None:
         if on_unknown == "drop":
-            return _empty(model_side.sparkSession, query_col, cand_col, "int")
+            return _empty(model_side.sparkSession, query_col, cand_col, "int", "int")
         raise LookupError(f"{query_col} {value} has no vector in the model")
     score = reduce(add, (F.get("features", F.lit(i)) * F.lit(x) for i, x in enumerate(asked["features"])))
     scored = candidates.select(F.col("id").cast("int").alias(cand_col), score.cast("double").alias("score"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from latentrec.operators import catalogue as cat
 from latentrec.operators import reports, scoring, serving, topk
 from latentrec.operators.factors import FactorModel, from_vectors
+from latentrec.operators.feed import first_deliveries
 from latentrec.plans.catalogue import valid_items
-from latentrec.plans.exports import item_lines
+from latentrec.plans.exports import item_lines, strict_ratings
 from latentrec.session import read_table, work_dir
 from latentrec.sources.model_store import load_model, save_model
 
@@ -51,6 +52,24 @@ def top_items_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def seen_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (user, film) pair that a valid export line or a feed event names, whatever became of the rating."""
+    exported = strict_ratings(spark, data_dir).select(F.col("user_id").cast("long"), F.col("item_id").cast("long"))
+    fed = first_deliveries(read_table(spark, data_dir, "rating_feed")).select("user_id", "item_id")
+    return exported.union(fed.where("user_id is not null and item_id is not null")).distinct()
+
+
+def recommend_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known user's ten best films that the user has not rated yet, titled, written as a table and read back."""
+    out = work_dir(spark, "unseen-items")
+    m = stored_model(spark, data_dir)
+    topk.top_k(m.users, m.items, JOB_K, seen=seen_films(spark, data_dir)).write.parquet(f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
+    titled = cat.attach_titles(ranked, cat.titles_for(ranked, valid_items(spark, data_dir)))
+    titled.select(F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "title", "score").write.parquet(f"{out}/lists")
+    return spark.read.parquet(f"{out}/lists")
+
+
 def top_users_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 users for every film of the model, written as a table and read back."""
     out = f"{work_dir(spark, 'top-users')}/audiences"

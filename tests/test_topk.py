@@ -171,3 +171,20 @@ def test_each_query_has_a_list_of_its_own_length(spark):
     own = {tuple(r) for r in topk.top_k(users, items, 300, own_k="k").collect()}
     lengths = {r.id: r.k for r in users.collect()}
     assert own == {tuple(r) for r in topk.top_k(users, items, 300).collect() if r["rank"] <= lengths[r.user_id]}
+
+
+def test_unseen_candidates_equal_brute_force(spark):
+    draw = np.random.default_rng(8)
+    users = [(i, draw.integers(-4, 5, 3).astype(float).tolist()) for i in range(40)]
+    items = [(2**40 + i, draw.integers(-4, 5, 3).astype(float).tolist()) for i in range(60)]
+    # User 0 has seen all films, user 1 all but three, the others a few of them, some twice; film 5 is in no model.
+    seen = [(0, i) for i, _ in items] + [(1, i) for i, _ in items[3:]] + [(u, items[(7 * u + j) % 60][0]) for u in range(2, 40) for j in range(u % 9)]
+    pairs = spark.createDataFrame([*seen, *seen[200:], (3, 5), (99, items[0][0])], "user_id long, item_id long")
+    asked, films = (spark.createDataFrame(x, "id long, features array<double>") for x in (users, items))
+    expected = set()
+    for u, x in users:
+        scored = sorted((-float(np.dot(x, y)), i) for i, y in items if (u, i) not in set(seen))
+        expected |= {(u, rank, i, -s) for rank, (s, i) in enumerate(scored[:10], 1)}
+    for tile in (2048, 16):
+        found = topk.top_k(asked, films, 10, tile=tile, seen=pairs).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
