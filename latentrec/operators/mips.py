@@ -98,7 +98,7 @@ def approx_top_k(
         F.explode(probe(F.col("features"))).alias("cluster"),
     )
     partial = _score_clusters(probes, assigned, k, n_clusters, tile)
-    return _merge(partial, k)
+    return _merge(partial, k, users, items)
 
 
 def _score_clusters(probes: DataFrame, assigned: DataFrame, k: int, n_clusters: int, tile: int) -> DataFrame:
@@ -109,7 +109,8 @@ def _score_clusters(probes: DataFrame, assigned: DataFrame, k: int, n_clusters:
     """
     n_probes = probes.count()
     n_ub = max(1, math.ceil(n_probes / max(1, n_clusters) / tile))
-    q = probes.withColumn("ub", F.pmod(F.xxhash64("qid"), F.lit(n_ub)))
+    # As the other side's, the block number is an int: a long of equal value would go to another partition.
+    q = probes.withColumn("ub", F.pmod(F.xxhash64("qid"), F.lit(n_ub)).cast("int"))
     c = assigned.select(
         F.col("id").cast("long").alias("cid"), "features", "cluster",
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"),
@@ -121,10 +122,11 @@ def _score_clusters(probes: DataFrame, assigned: DataFrame, k: int, n_clusters:
     return q.groupBy("cluster", "ub").cogroup(c.groupBy("cluster", "ub")).applyInPandas(per_tile, schema=_PARTIAL_SCHEMA)
 
 
-def _merge(partial: DataFrame, k: int) -> DataFrame:
+def _merge(partial: DataFrame, k: int, users: DataFrame, items: DataFrame) -> DataFrame:
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        F.col("qid").cast("int").alias("user_id"), F.col("rank").cast("int"), F.col("cid").cast("int").alias("item_id"), "score"
+        F.col("qid").cast(users.schema["id"].dataType).alias("user_id"), F.col("rank").cast("int"),
+        F.col("cid").cast(items.schema["id"].dataType).alias("item_id"), "score",
     )
 
 
@@ -142,6 +144,8 @@ def _remaining_udf(clusters: list[tuple[int, list[float], float]], n_probe: int)
         bound = x @ centres.T + np.linalg.norm(x, axis=1)[:, None] * radii[None, :]
         order = np.argsort(-bound, axis=1, kind="stable")
         t = threshold.to_numpy(dtype=np.float64)
+        # Room for rounding, so that a tie with the k-th score is never lost.
+        t = t - 1e-9 * np.maximum(1, np.abs(np.nan_to_num(t, neginf=0)))
         out = []
         for row in range(len(x)):
             rest = order[row, n_probe:]
@@ -178,7 +182,7 @@ def exact_top_k_pruned(
     base = users.select(F.col("id").cast("long").alias("qid"), "features")
     first = base.select("qid", "features", F.explode(_probe_udf(clusters, n_probe)(F.col("features"))).alias("cluster"))
     partial1 = materialize(_score_clusters(first, assigned, k, n_clusters, tile))
-    kth = _merge(partial1, k).groupBy(F.col("user_id").cast("long").alias("qid")).agg(
+    kth = _merge(partial1, k, users, items).groupBy(F.col("user_id").cast("long").alias("qid")).agg(
         F.count(F.lit(1)).alias("n"), F.min("score").alias("kth")
     )
     threshold = F.when(F.col("n") >= k, F.col("kth")).otherwise(F.lit(float("-inf")))
@@ -187,4 +191,4 @@ def exact_top_k_pruned(
         F.explode(_remaining_udf(clusters, n_probe)(F.col("features"), F.coalesce(threshold, F.lit(float("-inf"))))).alias("cluster"),
     )
     partial2 = _score_clusters(second, assigned, k, n_clusters, tile)
-    return _merge(partial1.unionByName(partial2), k)
+    return _merge(partial1.unionByName(partial2), k, users, items)

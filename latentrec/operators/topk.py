@@ -141,19 +141,20 @@ def top_k(
         q_tile //= 2
     n_qb, n_cb = _blocks(n_q, q_tile), _blocks(n_c, c_tile)
 
+    # Both sides' block numbers are of one type: an int and a long of equal value go to different partitions.
     q_tiles = q.select(
-        F.pmod(F.xxhash64("qid"), F.lit(n_qb)).alias("qb"),
+        F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cb"),
         "qid", "features", "k",
     )
     if seen is not None:
         pairs = seen.select(F.col(query_col).cast("long").alias("qid"), F.col(cand_col).cast("long").alias("cid"))
         known = pairs.join(c.select("cid"), "cid", "left_semi")
-        known = known.groupBy("qid", F.pmod(F.xxhash64("cid"), F.lit(n_cb)).alias("cb")).agg(F.collect_set("cid").alias("seen"))
+        known = known.groupBy("qid", F.pmod(F.xxhash64("cid"), F.lit(n_cb)).cast("int").alias("cb")).agg(F.collect_set("cid").alias("seen"))
         q_tiles = q_tiles.join(known, ["qid", "cb"], "left")
     c_tiles = c.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))).alias("qb"),
-        F.pmod(F.xxhash64("cid"), F.lit(n_cb)).alias("cb"),
+        F.pmod(F.xxhash64("cid"), F.lit(n_cb)).cast("int").alias("cb"),
         "cid", "features",
     )
 

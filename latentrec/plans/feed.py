@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latentrec.functions.text import rating_line
 from latentrec.operators import catalogue as cat
 from latentrec.operators import feed as feed_ops
+from latentrec.operators.overlap import most_overlapping
 from latentrec.plans.catalogue import valid_items
 from latentrec.plans.models import feed_events
 from latentrec.plans.serving import stored_model
@@ -89,15 +90,25 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(feed_ops.sketch_distinct(F.col("user_id")).alias("n_users_approx"))
 
 
-def export_feed_as_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write current feed ratings as tab-separated export lines; read them back as typed lines."""
-    out = f"{work_dir(spark, 'feed-export')}/lines"
+def also_liked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every film, the ten films whose likers overlap most with its own; a film is liked at four stars or more."""
     current = feed_ops.current_ratings(feed_events(spark, data_dir))
-    rows = current.where(
+    return most_overlapping(current.where(F.col("rating").between(4, 5)).select("item_id", "user_id"), 10)
+
+
+def write_rating_lines(ratings: DataFrame, path: str) -> None:
+    """Write current ratings that a model can learn from as tab-separated export lines, in text files below ``path``."""
+    rows = ratings.where(
         feed_ops.in_star_range(F.col("rating")) & feed_ops.fits_int32(F.col("user_id")) & feed_ops.fits_int32(F.col("item_id"))
     )
     epoch = F.floor(F.unix_micros("event_time") / F.lit(1_000_000))
-    rows.select(rating_line(F.col("user_id"), F.col("item_id"), F.col("rating"), epoch).alias("value")).write.text(out)
+    rows.select(rating_line(F.col("user_id"), F.col("item_id"), F.col("rating"), epoch).alias("value")).write.text(path)
+
+
+def export_feed_as_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write current feed ratings as tab-separated export lines; read them back as typed lines."""
+    out = f"{work_dir(spark, 'feed-export')}/lines"
+    write_rating_lines(feed_ops.current_ratings(feed_events(spark, data_dir)), out)
     parts = F.split(F.col("value"), "\t", -1)
     return spark.read.text(out).select(
         F.get(parts, 0).cast("bigint").alias("user_id"), F.get(parts, 1).cast("bigint").alias("item_id"),

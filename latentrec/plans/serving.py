@@ -241,7 +241,7 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A film whose vector is not five finite numbers, or is all zeros, has no direction and takes no part.
     """
-    items = stored_model(spark, data_dir).items
+    items = read_table(spark, data_dir, "item_vectors").where(F.col("model") == JOB_MODEL).select(F.col("item_id").alias("id"), "features")
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     sized = items.where(F.size("features") == JOB_RANK).withColumn("length", length).where("length > 0 and length < double('infinity')")
     units = sized.select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))

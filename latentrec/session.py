@@ -76,8 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table below the shared checkpoint folder and read it back.
 
     The lineage is cut and the plan runs exactly once.  (``checkpoint()``
-    would run it twice, once for its eager count and once for the write,
-    and caching the plan first gave wrong rows for grouped pandas plans.)
+    would run it twice, once for its eager count and once for the write.)
     """
     path = work_dir(df.sparkSession, "materialized")
     df.write.parquet(path)

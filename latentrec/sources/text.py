@@ -4,9 +4,10 @@
 is done without funnelling a file through one task: each input split (a
 file block) numbers its own rows from ``monotonically_increasing_id``
 (contiguous within a split), a small per-split table of line counts gives
-each split its offset within its file, and a join adds the two.  That table is
-written first, so Spark knows its size and broadcasts it while it is small;
-the text itself is then not shuffled.
+each split its offset within its file, and a join adds the two.  The lines are
+written as a table with these numbers first: Spark may split the files
+differently each time it reads them, and the numbers must belong to one split.
+The text itself is not shuffled.
 
 ``encoding`` recovers single-byte encodings: the text source keeps a
 line's raw bytes, so ``decode(cast(value AS BINARY), encoding)`` reads them
@@ -40,6 +41,7 @@ def read_lines(
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value"),
     )
+    raw = materialize(raw)
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
@@ -48,7 +50,7 @@ def read_lines(
         "file_path", "block_start", "first_id",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
     )
-    numbered = raw.join(materialize(offsets), ["file_path", "block_start"])
+    numbered = raw.join(offsets, ["file_path", "block_start"])
     line = F.col("value") if encoding.upper().replace("_", "-") == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     name = F.col("file_path")
     if relative_to is not None:

@@ -1,16 +1,19 @@
 """Serving requests answered as they arrive on a stream.
 
-Each micro-batch is routed exactly as the batch router routes a table, after
-dropping request ids already handled by an earlier batch.  Answers and
-rejected requests go to two tables with one folder per batch, each written
-once; a batch re-run after a crash finds its committed folders and skips
-them, so no request is answered twice.
+The stream keeps the ids of all requests in Spark's keyed state, so a repeat is
+dropped however late it comes, and no batch reads earlier answers.  What is left
+of a micro-batch is routed exactly as the batch router routes a table.  Answers
+and rejected requests go to two tables with one folder per batch, each written
+once; a batch re-run after a crash finds its committed folders and skips them,
+so no request is answered twice.
+
+State grows by one id for each request.  For very many requests, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps it on disk.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,61 +25,29 @@ from latentrec.sources.model_store import path_exists, write_once
 REQUEST_SCHEMA = "request_id bigint, mode string, target string, k int, requested_at timestamp"
 
 
-def _handled_before(spark: SparkSession, tables: list[str], batch_id: int, since) -> DataFrame | None:
-    """Request ids handled by earlier batches, among requests made at or after ``since``."""
-    seen = None
-    for t in tables:
-        if batch_id > 0 and path_exists(spark, t):
-            ids = spark.read.parquet(t).where((F.col("batch") < batch_id) & (F.col("requested_at") >= F.lit(since)))
-            ids = ids.select("request_id")
-            seen = ids if seen is None else seen.unionByName(ids)
-    return seen
-
-
 def read_answers(spark: SparkSession, answers: str) -> DataFrame:
-    """Answers, each request's from the earliest batch that answered it."""
-    df = spark.read.parquet(answers)
-    first = df.groupBy("request_id").agg(F.min("batch").alias("batch"))
-    return df.join(first, ["request_id", "batch"], "left_semi").drop("batch", "requested_at")
+    """The answers of all batches."""
+    return spark.read.parquet(answers).drop("batch")
 
 
 def serve_stream(spark: SparkSession, source: str, model, titles: DataFrame, answers: str, rejected: str,
-                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                 lookback_days: int = 30) -> StreamingQuery:
+                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the request-serving stream; returns the running query.
 
     ``titles`` (one title per film) is joined in every micro-batch, so pass
     a stored table rather than a plan that groups the whole catalogue.
-
-    A repeated request is looked up among requests made within
-    ``lookback_days`` before the batch's oldest one (a filter that reaches the
-    Parquet scan); ``read_answers`` keeps each request's answers from its
-    first batch, so a repeat arriving later than that is still answered once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        reqs = batch.dropDuplicates(["request_id"]).persist()
-        since = reqs.agg(F.min("requested_at")).first()[0]
-        if since is not None:
-            since = since - dt.timedelta(days=lookback_days)
-            seen = _handled_before(sess, [rejected, f"{rejected}_served"], batch_id, since)
-            if seen is not None:
-                fresh = reqs.join(seen.distinct(), "request_id", "left_anti").persist()
-                reqs.unpersist()
-                reqs = fresh
+        reqs = batch.persist()
         checked = serving.checked_requests(reqs, model)
-        bad = checked.where(F.col("reason").isNotNull()).select("request_id", "requested_at", "reason")
-        write_once(bad, f"{rejected}/batch={batch_id}")
-        served = checked.where(F.col("reason").isNull()).select("request_id", "requested_at")
-        write_once(served, f"{rejected}_served/batch={batch_id}")
-        answered = serving.route(reqs, model, titles).join(reqs.select("request_id", "requested_at"), "request_id")
-        write_once(answered, f"{answers}/batch={batch_id}")
+        write_once(checked.where(F.col("reason").isNotNull()).select("request_id", "reason"), f"{rejected}/batch={batch_id}")
+        write_once(serving.route(reqs, model, titles), f"{answers}/batch={batch_id}")
         reqs.unpersist()
 
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(stream_source_path(source)).writeStream.foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
+    new = reader.parquet(stream_source_path(source)).dropDuplicates(["request_id"])
+    writer = new.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

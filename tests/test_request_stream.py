@@ -19,7 +19,7 @@ def test_stream_matches_router_and_answers_once(spark):
     model = FactorModel(users, items, 2)
     titles = spark.createDataFrame([(10, "Ten"), (30, "Thirty")], "item_id int, title string")
     first = [(1, "--U", "1", 2, AT), (2, "--M", "030", 1, AT), (3, "--u", "1", 2, AT), (4, "--U", " 1", 2, AT)]
-    second = [(1, "--U", "1", 2, AT), (5, "--U", "9", 3, AT), (6, "--U", "2", 0, AT), (7, "--M", "20", 5, AT)]
+    second = [(1, "--U", "1", 2, AT + dt.timedelta(days=31)), (3, "--u", "1", 2, AT + dt.timedelta(days=400)), (5, "--U", "9", 3, AT), (6, "--U", "2", 0, AT), (7, "--M", "20", 5, AT)]
     base = tempfile.mkdtemp(prefix="requests-", dir="/tmp")
     src = f"{base}/src"
     args = (model, titles, f"{base}/answers", f"{base}/rejected", f"{base}/ckpt")
@@ -30,9 +30,10 @@ def test_stream_matches_router_and_answers_once(spark):
     request_stream.serve_stream(spark, src, *args).awaitTermination()
 
     got = request_stream.read_answers(spark, f"{base}/answers")
-    expected = serving.route(spark.createDataFrame(first + second, SCHEMA), model, titles)
+    expected = serving.route(spark.createDataFrame(first + second[2:], SCHEMA), model, titles)
     assert got.count() == expected.count() == 2 + 1 + 2
     assert got.exceptAll(expected).count() == 0
     rejected = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{base}/rejected").collect()}
     assert spark.read.parquet(f"{base}/answers").where("request_id = 1").select("batch").distinct().count() == 1
+    assert spark.read.parquet(f"{base}/rejected").count() == 3
     assert rejected == {3: "bad_mode", 4: "bad_target", 5: "unknown_id"}

@@ -23,6 +23,17 @@ def test_numbering_across_splits(spark, tmp_path):
     assert got == expected
 
 
+def test_lines_stay_when_files_are_split_otherwise_later(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("".join(f"line {i}\n" for i in range(1, 20_001)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = read_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        assert df.where("line = concat('line ', line_no)").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_latin1_catalogue(spark, tmp_path):
     (tmp_path / "films.psv").write_bytes(b"5|Caf\xe9|x\n6|Plain|x\n")
     df = read_lines(spark, str(tmp_path / "films.psv"), encoding="ISO-8859-1")

@@ -7,6 +7,7 @@ import pytest
 
 from latentrec.operators import scoring, topk
 from latentrec.operators.factors import FactorModel
+from latentrec.operators.mips import exact_top_k_pruned
 from latentrec.plans.serving import similar_items
 
 
@@ -188,3 +189,20 @@ def test_unseen_candidates_equal_brute_force(spark):
     for tile in (2048, 16):
         found = topk.top_k(asked, films, 10, tile=tile, seen=pairs).collect()
         assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_tiles_meet_in_many_partitions(spark):
+    draw = np.random.default_rng(9)
+    users, items = (spark.createDataFrame([(i, draw.integers(-9, 10, 4).astype(float).tolist()) for i in range(n)], "id int, features array<double>") for n in (90, 700))
+    expected = {tuple(r) for r in topk.top_k(users, items, 5).collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        found = {tuple(r) for r in topk.top_k(users, items, 5, tile=16).collect()}
+        pruned = {tuple(r) for r in exact_top_k_pruned(users, items, 4, 5, n_clusters=6, n_probe=2, tile=16).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    scores = np.array([r.features for r in users.collect()]) @ np.array([r.features for r in items.collect()]).T
+    brute = {(u, rank + 1, int(i), float(row[i])) for u, row in enumerate(scores) for rank, i in enumerate(np.lexsort((np.arange(700), -row))[:5])}
+    assert expected == found == pruned == brute
