@@ -34,7 +34,7 @@ GATHERED = 4 << 20
 #: Texts from which splitters are drawn, at most, and bytes of each.
 SAMPLED, SAMPLED_BYTES = 2_000, 2_000
 
-_DEALT = "part int, text binary, sizes binary, starts binary, owners binary"
+_DEALT = "part int, text binary, sizes binary, starts binary, owners binary, leads binary"
 _COUNTS = ("n_bytes", "n_removed", "n_spans")
 
 
@@ -54,9 +54,9 @@ def remove_repeated_strings(
     """
     texts = docs.select(order_of(F.col(id_col)).alias("owner"), F.col(text_col).alias("text"))
     shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    size, n = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)), F.count("*")).first()
     parts = power_of_two(max(2, 2 * shuffled, size / GATHERED))
-    splitters = _splitters(texts, length, parts)
+    splitters = _splitters(texts, length, parts, n)
     spans = (
         texts.mapInArrow(lambda batches: _deal(batches, length, splitters), _DEALT)
         .groupBy("part")
@@ -106,10 +106,12 @@ def _leads(data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(data[anchors[:, None] + np.arange(ANCHOR)]).view(f"S{ANCHOR}").ravel()
 
 
-def _splitters(texts: DataFrame, length: int, parts: int) -> np.ndarray:
+def _splitters(texts: DataFrame, length: int, parts: int, n: int) -> np.ndarray:
     """Borders between the ranges, drawn from a bounded sample; they decide only how even the ranges are."""
     place = F.xxhash64("owner", "text")
-    sample = texts.where(F.octet_length("text") >= length).select(place.alias("place"), F.substring("text", 1, SAMPLED_BYTES).alias("text"))
+    # A few times as many as needed are drawn before they are put in order, so that tasks send little.
+    drawn = F.pmod(place, F.lit(1 << 30)) < (1 << 30) * min(1.0, 5 * SAMPLED / max(1, n))
+    sample = texts.where((F.octet_length("text") >= length) & drawn).select(place.alias("place"), F.substring("text", 1, SAMPLED_BYTES).alias("text"))
     rows = sample.orderBy("place").limit(SAMPLED).select("text").collect()
     leads = [np.zeros(0, f"S{ANCHOR}")]
     for block in arrays.blocks(pa.array([r.text for r in rows], pa.string())):
@@ -125,58 +127,84 @@ def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], length: int, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Packed pieces by range.  Those that repeat an earlier one of the same task go without text, as spans, below zero."""
     for batch in batches:
         ids = batch["owner"].to_numpy()
         for block in arrays.blocks(batch["text"], GATHERED):
             anchors, firsts, lasts = _anchors(block, length)
             if not len(anchors):
                 continue
-            part = np.searchsorted(splitters, _leads(block.data, anchors), "right")
-            order = np.argsort(part, kind="stable")
-            part, firsts, sizes = part[order], firsts[order], (lasts - firsts + length)[order]
+            sizes = lasts - firsts + length
             row = np.searchsorted(block.bounds, firsts, "right") - 1
             owners, starts = ids[block.first + row], firsts - block.bounds[row]
-            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            part = np.searchsorted(splitters, _leads(block.data, anchors), "right")
+            again = _repeats(block.data, firsts, sizes, np.lexsort((starts, owners)))
+            part[again] = -1 - part[again]
+            order = np.argsort(part, kind="stable")
+            part, firsts, columns = part[order], firsts[order], [c[order].astype(np.int64) for c in (sizes, starts, owners, anchors - firsts)]
+            cuts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
             rows = []
             for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
-                text = zstandard.ZstdCompressor(level=3).compress(block.data[_flat(firsts[a:b], sizes[a:b])])
-                rows.append((int(part[a]), text, *(arrays.pack(x[a:b].astype(np.int64)) for x in (sizes, starts, owners))))
-            names = ["part", "text", "sizes", "starts", "owners"]
-            types = [pa.int32(), *[pa.binary()] * 4]
+                text = block.data[_flat(firsts[a:b], columns[0][a:b])] if part[a] >= 0 else b""
+                rows.append((int(part[a]), zstandard.ZstdCompressor(level=3).compress(text), *(arrays.pack(c[a:b]) for c in columns)))
+            names = ["part", "text", "sizes", "starts", "owners", "leads"]
+            types = [pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
+def _repeats(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The pieces that are equal to one before them in the given order."""
+    hashes = arrays.range_hashes(arrays.BYTE_CODES[data], firsts, firsts + sizes)[order]
+    _, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
+    later = np.flatnonzero(earliest[which] != np.arange(len(order)))
+    again, before = order[later], order[earliest[which[later]]]
+    alike = sizes[again] == sizes[before]
+    again, before = again[alike], before[alike]
+    if not len(again):
+        return again
+    # Equal hashes are taken for equal pieces only if their bytes are.
+    same = data[_flat(firsts[again], sizes[again])] == data[_flat(firsts[before], sizes[again])]
+    return again[np.logical_and.reduceat(same, np.cumsum(sizes[again]) - sizes[again])]
+
+
 def _repeated(group: pa.Table, length: int) -> pa.Table:
     """For each text, the spans of a range's strings that also start earlier."""
-    text = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8) for x in group["text"].to_pylist()])
-    sizes, starts, owners = (
-        np.concatenate([arrays.unpack(x, np.int64) for x in group[c].to_pylist()]) for c in ("sizes", "starts", "owners")
+    sizes, starts, owners, leads = (
+        np.concatenate([arrays.unpack(x, np.int64) for x in group[c].to_pylist()]) for c in ("sizes", "starts", "owners", "leads")
     )
+    if group["part"][0].as_py() < 0:
+        return _spans(owners, starts, starts + sizes)
+    text = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8) for x in group["text"].to_pylist()])
+    eight = np.zeros(len(text) - 7, np.uint64)
+    for i in range(8):
+        eight = eight << np.uint64(8) | text[i : len(text) - 7 + i]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
+    # Equal strings have equal bytes at their anchors, so a piece whose anchor is the only one of its kind repeats nothing.
+    lead = offsets[:-1] + leads
+    _, which, kinds = np.unique(arrays.mix(eight[lead]) + eight[lead + 8], return_inverse=True, return_counts=True)
     # Of equal pieces only the earliest has strings that can be first; the others repeat it whole.
     order = np.lexsort((starts, owners))
-    pieces = np.array([text[offsets[i] : offsets[i + 1]].tobytes() for i in order], object)
+    order = order[kinds[which[order]] > 1]
     seen: set[bytes] = set()
-    first = np.array([not (p in seen or seen.add(p)) for p in pieces], bool)
-    del pieces, seen
+    pieces = (text[offsets[i] : offsets[i + 1]].tobytes() for i in order)
+    first = np.fromiter((not (p in seen or seen.add(p)) for p in pieces), bool, len(order))
+    del seen
     own, again = order[first], order[~first]
     counts = sizes[own] - length + 1
     at = _flat(offsets[own], counts)
-    repeated = _tied_with_earlier(text, at, length)
+    repeated = _tied_with_earlier(eight, at, length)
     piece = np.repeat(own, counts)[repeated]
     begins = np.concatenate([starts[again], starts[piece] + at[repeated] - offsets[piece]])
     ends = np.concatenate([starts[again] + sizes[again], begins[len(again) :] + length])
     return _spans(np.concatenate([owners[again], owners[piece]]), begins, ends)
 
 
-def _tied_with_earlier(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def _tied_with_earlier(eight: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Which of the strings at the given places, listed from the earliest on, are equal to one before.
 
-    Sorts by eight bytes, then by the next eight within each group of ties, and so on.
+    ``eight`` holds the eight bytes from each place on.  Sorts by these, then by
+    the next eight within each group of ties, and so on.
     """
-    eight = np.zeros(len(text) - 7, np.uint64)
-    for i in range(8):
-        eight = eight << np.uint64(8) | text[i : len(text) - 7 + i]
     left, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for step in [*range(0, length - 8, 8), length - 8]:
         if not len(left):

@@ -25,7 +25,7 @@ from latentrec.llm.rows import packed, unpacked
 
 #: Words in a chunk on average, a power of two.  The shorter the chunks, the more of them recur.
 CHUNK_WORDS = 1
-#: Chunks that a Python worker remembers, and bytes of text that it handles at a time.
+#: Chunks that a task remembers, and bytes of text that it handles at a time.
 REMEMBERED, BLOCK_BYTES = 400_000, 1 << 20
 #: New chunks encoded at a time, and texts decoded at a time.
 ENCODED, DECODED = 8_192, 256
@@ -51,7 +51,7 @@ def encode_texts(
     names = ["row", *made]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer, chunk_words)
+        encoder = _ChunkEncoder(tokenizer, chunk_words)
         for batch in batches:
             first = 0
             for block in arrays.blocks(batch["row"].flatten()[place], BLOCK_BYTES):
@@ -71,7 +71,7 @@ def decode_tokens(table: DataFrame, tokenizer: str, ids_col: str = "token_ids")
     rows = packed(table, ids=F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _encoder(tokenizer, CHUNK_WORDS).tokenizer
+        own = _ChunkEncoder(tokenizer, CHUNK_WORDS).tokenizer
         for batch in batches:
             for first in range(0, batch.num_rows, DECODED):
                 part = batch.slice(first, DECODED)
@@ -86,17 +86,6 @@ def _decoded(tokenizer: Tokenizer, ids: pa.ListArray) -> pa.Array:
     return pa.array(tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
 
 
-_encoders: dict[tuple[int, int], _ChunkEncoder] = {}
-
-
-def _encoder(tokenizer: str, chunk_words: int) -> _ChunkEncoder:
-    """The worker's own encoder, which keeps what it remembers from one task to the next."""
-    key = (hash(tokenizer), chunk_words)
-    if key not in _encoders:
-        _encoders[key] = _ChunkEncoder(tokenizer, chunk_words)
-    return _encoders[key]
-
-
 class _ChunkEncoder:
     def __init__(self, tokenizer: str, chunk_words: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core

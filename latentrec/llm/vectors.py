@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from latentrec.llm import arrays
 from latentrec.llm.components import connected_components
@@ -201,11 +201,19 @@ def nearest_neighbours(
     kept = materialize(read(table).withColumn("place", F.row_number().over(alike)).where(F.col("place") <= k + 1).drop("place"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     longest = float(kept.agg(F.sqrt(F.max(square))).first()[0] or 1.0)
-    schema = StructType().add("bucket", LongType()).add("id", LongType()).add(kept.schema["vector"])
-    stored = kept.mapInArrow(lambda batches: _in_buckets(batches, longest, 1), schema)
-    visits = asked.mapInArrow(lambda batches: _in_buckets(batches, 0.0, NEAR_PROBES), schema)
+    schema = StructType().add("bucket", LongType()).add("id", LongType()).add(kept.schema["vector"]).add("least", DoubleType())
+    anything = F.lit(float("-inf")).alias("least")
+    stored = kept.select("id", "vector", anything).mapInArrow(lambda batches: _in_buckets(batches, longest, 1), schema)
     n_asked, n_kept = asked.count(), kept.count()
-    found = materialize(_ranked(_met(visits, stored, k, NEAR_TABLES * (NEAR_PROBES * n_asked + n_kept)), k))
+
+    def search(rows: DataFrame, probes: int) -> DataFrame:
+        visits = rows.mapInArrow(lambda batches: _in_buckets(batches, 0.0, probes), schema)
+        return materialize(_ranked(_met(visits, stored, k, NEAR_TABLES * (probes * n_asked + n_kept)), k))
+
+    # The own buckets give a score that all further finds must reach, else each group of buckets would return k of them.
+    own = search(asked.select("id", "vector", anything), 1)
+    reached = own.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    found = search(asked.join(reached, "id", "left").select("id", "vector", F.coalesce("least", anything).alias("least")), NEAR_PROBES)
 
     # Queries that the buckets leave short are compared with everything, in blocks.
     enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
@@ -214,9 +222,12 @@ def nearest_neighbours(
     if not n_short:
         return found
     blocks = -(-n_kept // MET)
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long")
-    placed = kept.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("bucket"), "id", "vector")
-    again = _ranked(_met(short.select(everywhere.alias("bucket"), "id", "vector"), placed, k, n_kept + blocks * n_short), k)
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    # Vectors of different length never meet.
+    placed = kept.select(F.xxhash64(block, F.size("vector")).alias("bucket"), "id", "vector", anything)
+    visits = short.select(everywhere.alias("block"), "id", "vector").select(F.xxhash64("block", F.size("vector")).alias("bucket"), "id", "vector", anything)
+    again = _ranked(_met(visits, placed, k, n_kept + blocks * n_short), k)
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(again.columns).union(again)
 
 
@@ -241,7 +252,7 @@ def _split(both: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)))
     asked, found = (F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own")))
     bucket = F.when(F.col("q").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", asked, found))
-    return dealt.select(bucket.alias("bucket"), "id", "vector", "asks")
+    return dealt.select(bucket.alias("bucket"), "id", "vector", "least", "asks")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -258,12 +269,14 @@ def _best(met: pa.Table, k: int) -> pa.Table:
     for a, b in zip(cuts, np.append(cuts[1:], len(buckets)), strict=True):
         middle = a + int((~asks[a:b]).sum())
         if a < middle < b:
+            reached = met["least"].slice(a, b - a).to_numpy()
             x, q = (_rows(met["vector"].slice(i, j - i)).astype(np.float64) for i, j in ((a, middle), (middle, b)))
             step = max(1, min(512, SCORES // len(x)))
             for i in range(0, len(q), step):
                 near = q[i : i + step] @ x.T
                 near[ids[middle + i : middle + i + len(near), None] == ids[None, a:middle]] = -np.inf
                 least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(near), -np.inf)
+                least = np.maximum(least, reached[middle - a + i : middle - a + i + len(near)])
                 least = np.maximum(least, -np.finfo(float).max / 2)
                 rows, columns = np.nonzero(near >= least[:, None] - 1e-9 * np.abs(least[:, None]))
                 rows, columns = rows[near[rows, columns] > -np.inf], columns[near[rows, columns] > -np.inf]
@@ -295,11 +308,11 @@ def _in_buckets(batches: Iterator[pa.RecordBatch], longest: float, probes: int)
             lines, shifts = _directions(int(size) + 1, NEAR_TABLES, NEAR_DIRECTIONS, NEAR_WIDTH)
             at = ((np.column_stack([x, last]) @ lines + shifts) / NEAR_WIDTH).reshape(len(x), NEAR_TABLES, -1)
             for moves in _moves(at, probes):
-                buckets = _bucket_hashes(np.floor(at) + moves).view(np.int64)
+                # The length is part of the bucket, so vectors of different length never meet.
+                buckets = (_bucket_hashes(np.floor(at) + moves) + np.uint64(size)).view(np.int64)
                 rows = pa.array(np.repeat(np.arange(len(x)), NEAR_TABLES))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(buckets.ravel()), part["id"].take(rows), part["vector"].take(rows)], ["bucket", "id", "vector"]
-                )
+                columns = [pa.array(buckets.ravel()), *(part[c].take(rows) for c in ("id", "vector", "least"))]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "id", "vector", "least"])
 
 
 def _moves(at: np.ndarray, probes: int) -> Iterator[np.ndarray]:

@@ -6,10 +6,14 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from latentrec.llm import suffixes
 from latentrec.llm.components import connected_components
 from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
@@ -207,3 +211,13 @@ def test_empty_tables(spark):
         shard_rows(none, F.xxhash64("doc_id"), 3), encode_texts(none, description),
     ):
         assert found.count() == 0
+
+
+def test_a_passage_of_many_documents_is_sent_once_by_a_task():
+    passage = " ".join(f"p{i * i % 997}" for i in range(60))
+    texts = [f"{long_text(i, 30)} {passage if i % 3 == 0 else ''} {long_text(900 + i, 30)}" for i in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int64()), pa.array(texts)], ["owner", "text"])
+    dealt = pa.Table.from_batches(suffixes._deal(iter([batch]), 100, np.array([b"m"], "S16")))
+    sent = [zstandard.ZstdDecompressor().decompress(t.as_py()) for t in dealt["text"]]
+    # What stands in the middle of the passage, away from the texts around it.
+    assert sum(t.count(b"p900 p961 p27") for t in sent) <= 8 and any(p < 0 for p in dealt["part"].to_pylist())

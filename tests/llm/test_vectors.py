@@ -72,9 +72,17 @@ def test_neighbours_reach_the_recall(spark, rows):
 
 def test_a_large_bucket_is_split_and_no_pair_is_lost(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MET", 50)
-    stored = spark.range(400).selectExpr("7L as bucket", "id", "array(float(id), 1f) as vector")
+    stored = spark.range(400).selectExpr("7L as bucket", "id", "array(float(id), 1f) as vector", "double('-infinity') as least")
     visits = stored.where("id < 120")
     both = visits.selectExpr("*", "true as asks").union(stored.selectExpr("*", "false as asks"))
     assert max(r["count"] for r in vectors._split(both).groupBy("bucket").count().collect()) < 200
     found = vectors._ranked(vectors._met(visits, stored, 3, 520), 3).collect()
     assert {(r.query_id, r.vec_id) for r in found if r.query_id} == {(i, j) for i in range(1, 120) for j in (397, 398, 399)}
+
+
+def test_vectors_of_different_length_never_meet(spark, rows):
+    short = [(1000 + i, r[1][:5], r[2]) for i, r in enumerate(rows[:60])]
+    table = spark.createDataFrame([*rows[:100], *short], SCHEMA)
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, k=3).collect()
+    assert {r.query_id for r in found} == {*range(0, 100, 20), *range(1000, 1060, 20)}
+    assert all((r.query_id < 1000) == (r.vec_id < 1000) for r in found)
