@@ -12,7 +12,7 @@ numbers.  All later passes read these streams, a tenth of the texts' size or so.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,10 @@ from latentrec.session import materialize
 
 #: Sequences in one trie, which takes up to about 50 bytes for each; more are counted in several passes.
 TRIE_SIZE = 250_000
-#: Words or places that a task gathers before it adds them up, and symbols in one row of a stream.
-GATHERED, STREAM_ROW = 1 << 22, 2048
+#: Bytes of text, or places in a stream, that a task adds up at a time, and symbols in one row of a stream.
+GATHERED, STREAM_ROW = 1 << 21, 2048
+#: Counts that a task hands to Spark at a time.
+HANDED = 1 << 16
 #: Rows of a stream that are walked at a time; each place takes about 50 bytes.
 WALKED = 512
 
@@ -92,7 +94,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate([[0], np.cumsum(sizes)])
             letters = block.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
             letters = np.where((letters >= ord("A")) & (letters <= ord("Z")), letters + 32, letters).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), arrays.texts(letters, ends), pa.array(counts)], ["hash", "word", "n"])
+            counted = pa.RecordBatch.from_arrays([pa.array(distinct), arrays.texts(letters, ends), pa.array(counts)], ["hash", "word", "n"])
+            yield from _in_parts([counted], HANDED)
 
 
 def _streams(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
@@ -138,8 +141,8 @@ def _tries(streams: DataFrame, phrases: np.ndarray) -> Iterator[tuple[int, Broad
         yield first, streams.sparkSession.sparkContext.broadcast(DoubleArrayTrie(phrases[first : first + TRIE_SIZE]))
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(first, WALKED) for batch in batches for first in range(0, len(batch), WALKED))
+def _in_parts(batches: Iterable[pa.RecordBatch], rows: int = WALKED) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
 
 
 def _grown(streams: DataFrame, phrases: np.ndarray, least: int) -> np.ndarray:
@@ -159,9 +162,9 @@ def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBa
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             pairs, counts = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["grown", "n"])
+            return _in_parts([pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["grown", "n"])], HANDED)
 
         for batch in _in_parts(batches):
             stream = batch["symbols"].flatten().to_numpy()
@@ -171,10 +174,10 @@ def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBa
             gathered.append(found[both] << 32 | after[both])
             size += len(both)
             if size >= GATHERED:
-                yield counted()
+                yield from counted()
                 gathered, size = [], 0
         if gathered:
-            yield counted()
+            yield from counted()
 
     return follow
 
