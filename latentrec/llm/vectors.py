@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
 
 from latentrec.llm import arrays
 from latentrec.llm.components import connected_components
 from latentrec.llm.rows import packed, unpacked
-from latentrec.session import materialize
+from latentrec.llm.stored import mapped, store
+from latentrec.session import materialize, work_dir
 
 #: For near copies: tables, directions in each, and width of a step for vectors of length 1.  Of pairs at cosine
 #: 0.93 (distance 0.37) about 3 in 100,000 share no bucket; unrelated ones share one with a chance of 3 in 100.
@@ -31,10 +31,8 @@ BLOCK = 1024
 #: Unrelated vectors of 64 dimensions are hardly closer than others, so that nine tenths of the true neighbours take
 #: four fifths of all rows; clustered vectors take far fewer.
 NEAR_TABLES, NEAR_DIRECTIONS, NEAR_WIDTH, NEAR_PROBES = 8, 5, 1.2, 100
-#: Rows that one call gets on average at most when queries meet candidates.
-MET = 50_000
-#: Scores that are held at a time.
-SCORES = 1 << 22
+#: Vectors in a part of the index on average, queries of a task, and queries that are compared at a time.
+INDEXED, ASKED, TOGETHER = 32_768, 256, 16
 
 
 def usable(vector: Column) -> Column:
@@ -183,136 +181,118 @@ def nearest_neighbours(
     product of the original vectors in double precision; ties go to the smaller
     id, and a query never finds its own id.  Every row of ``table`` is indexed.
 
-    Each query visits, in every table of buckets, its own bucket and those
-    nearby, in the order in which they are likely to hold neighbours.  Inner
-    products become distances by one more component that gives all candidates
-    the same length.  A query that meets fewer than ``k`` candidates is compared
-    with all rows.  Vectors that are null, zero or hold null or non-finite
-    components, and rows without id, take no part, nor do pairs of different length.
+    The index lies in shared storage, in parts of bounded size.  Tasks take some
+    queries each and map one part after another into memory.  In each table of
+    buckets a query visits its own bucket and those nearby, in the order in which
+    they are likely to hold neighbours, and what the tables give together is
+    compared exactly.  Inner products become distances by one more component that
+    gives all candidates the same length.  A query that meets fewer than ``k``
+    candidates is compared with all rows.
+
+    Vectors that are null, zero or hold null or non-finite components, and rows
+    without id, take no part, nor do pairs of different length.
     """
 
     def read(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).alias("vector")
         return rows.select(F.col(id_col).cast("long").alias("id"), vector).where(usable(F.col("vector")) & F.col("id").isNotNull())
 
-    asked = materialize(read(queries))
     # Of equal vectors only the first k, and the query itself, can be in a result.
     alike = W.partitionBy(F.xxhash64("vector")).orderBy("id")
     kept = materialize(read(table).withColumn("place", F.row_number().over(alike)).where(F.col("place") <= k + 1).drop("place"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    longest = float(kept.agg(F.sqrt(F.max(square))).first()[0] or 1.0)
-    schema = StructType().add("bucket", LongType()).add("id", LongType()).add(kept.schema["vector"]).add("least", DoubleType())
-    anything = F.lit(float("-inf")).alias("least")
-    stored = kept.select("id", "vector", anything).mapInArrow(lambda batches: _in_buckets(batches, longest, 1), schema)
-    n_asked, n_kept = asked.count(), kept.count()
-
-    def search(rows: DataFrame, probes: int) -> DataFrame:
-        visits = rows.mapInArrow(lambda batches: _in_buckets(batches, 0.0, probes), schema)
-        return materialize(_ranked(_met(visits, stored, k, NEAR_TABLES * (probes * n_asked + n_kept)), k))
-
-    # The own buckets give a score that all further finds must reach, else each group of buckets would return k of them.
-    own = search(asked.select("id", "vector", anything), 1)
-    reached = own.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
-    found = search(asked.join(reached, "id", "left").select("id", "vector", F.coalesce("least", anything).alias("least")), NEAR_PROBES)
-
-    # Queries that the buckets leave short are compared with everything, in blocks.
-    enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
-    short = materialize(asked.join(enough, "id", "left_anti"))
-    n_short = short.count()
-    if not n_short:
-        return found
-    blocks = -(-n_kept // MET)
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    # Vectors of different length never meet.
-    placed = kept.select(F.xxhash64(block, F.size("vector")).alias("bucket"), "id", "vector", anything)
-    visits = short.select(everywhere.alias("block"), "id", "vector").select(F.xxhash64("block", F.size("vector")).alias("bucket"), "id", "vector", anything)
-    again = _ranked(_met(visits, placed, k, n_kept + blocks * n_short), k)
-    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(again.columns).union(again)
-
-
-def _met(visits: DataFrame, stored: DataFrame, k: int, rows: int) -> DataFrame:
-    """The best ``k`` candidates of each query in each group of buckets."""
-    # Each group returns its own best k of a query, so more groups than the rows need would only make more rows.
-    groups = max(1, rows // MET)
-    both = visits.withColumn("asks", F.lit(True)).union(stored.withColumn("asks", F.lit(False)))
-    both = _split(both).withColumn("group", F.pmod("bucket", F.lit(groups)))
-    return both.groupBy("group").applyInArrow(lambda met: _best(met, k), "query_id long, vec_id long, score double")
-
-
-def _split(both: DataFrame) -> DataFrame:
-    """Cut buckets of more than ``MET`` queries or candidates into blocks, so that every pair still meets in one of them."""
-    blocks = [F.ceil(F.count(F.when(F.col("asks") == asks, 1)) / MET).alias(name) for name, asks in (("q", True), ("c", False))]
-    large = materialize(both.groupBy("bucket").agg(*blocks).where("(q > 1 or c > 1) and q > 0 and c > 0"))
-    if large.isEmpty():
-        return both
-    # A row has one block of its own kind, and goes to all of the other kind.
-    own, other = (F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in ("qc", "cq"))
-    dealt = both.join(F.broadcast(large), "bucket", "left").withColumn("own", F.pmod(F.xxhash64("id"), own))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)))
-    asked, found = (F.when(F.col("asks"), F.col(x)).otherwise(F.col(y)) for x, y in (("own", "other"), ("other", "own")))
-    bucket = F.when(F.col("q").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", asked, found))
-    return dealt.select(bucket.alias("bucket"), "id", "vector", "least", "asks")
-
-
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _best(met: pa.Table, k: int) -> pa.Table:
-    met = met.combine_chunks().sort_by([("bucket", "ascending"), ("asks", "ascending")])
-    buckets, asks, ids = (met[c].to_numpy() for c in ("bucket", "asks", "id"))
-    cuts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
-    queries, partners, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    for a, b in zip(cuts, np.append(cuts[1:], len(buckets)), strict=True):
-        middle = a + int((~asks[a:b]).sum())
-        if a < middle < b:
-            reached = met["least"].slice(a, b - a).to_numpy()
-            x, q = (_rows(met["vector"].slice(i, j - i)).astype(np.float64) for i, j in ((a, middle), (middle, b)))
-            step = max(1, min(512, SCORES // len(x)))
-            for i in range(0, len(q), step):
-                near = q[i : i + step] @ x.T
-                near[ids[middle + i : middle + i + len(near), None] == ids[None, a:middle]] = -np.inf
-                least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(near), -np.inf)
-                least = np.maximum(least, reached[middle - a + i : middle - a + i + len(near)])
-                least = np.maximum(least, -np.finfo(float).max / 2)
-                rows, columns = np.nonzero(near >= least[:, None] - 1e-9 * np.abs(least[:, None]))
-                rows, columns = rows[near[rows, columns] > -np.inf], columns[near[rows, columns] > -np.inf]
-                queries.append(ids[middle + i + rows])
-                partners.append(ids[a + columns])
-                scores.append(np.einsum("ij,ij->i", q[i + rows], x[columns]))
-    query, partner, score = map(np.concatenate, (queries, partners, scores))
-    order = np.lexsort((partner, -score, query))
-    query, partner, score = query[order], partner[order], score[order]
-    new = np.concatenate([[True], (query[1:] != query[:-1]) | (partner[1:] != partner[:-1])])[: len(query)]
-    query, partner, score = query[new], partner[new], score[new]
-    first = np.searchsorted(query, query)
-    top = np.arange(len(query)) - first < k
-    return pa.table([query[top], partner[top], score[top]], ["query_id", "vec_id", "score"])
-
-
-def _in_buckets(batches: Iterator[pa.RecordBatch], longest: float, probes: int) -> Iterator[pa.RecordBatch]:
-    """Each vector once for every bucket that it is stored in or visits."""
-    for batch in batches:
-        for size in np.unique(sizes := batch["vector"].value_lengths().to_numpy()):
-            part = batch.filter(pa.array(sizes == size))
-            x = _matrix(part["vector"])
-            if longest:
-                x = x / longest
-                last = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", x, x)))
-            else:
-                x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                last = np.zeros(len(x))
-            lines, shifts = _directions(int(size) + 1, NEAR_TABLES, NEAR_DIRECTIONS, NEAR_WIDTH)
-            at = ((np.column_stack([x, last]) @ lines + shifts) / NEAR_WIDTH).reshape(len(x), NEAR_TABLES, -1)
-            for moves in _moves(at, probes):
-                # The length is part of the bucket, so vectors of different length never meet.
-                buckets = (_bucket_hashes(np.floor(at) + moves) + np.uint64(size)).view(np.int64)
-                rows = pa.array(np.repeat(np.arange(len(x)), NEAR_TABLES))
-                columns = [pa.array(buckets.ravel()), *(part[c].take(rows) for c in ("id", "vector", "least"))]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "id", "vector", "least"])
+    n_kept, longest = kept.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    folder = work_dir(table.sparkSession, "vector-index")
+    part = F.pmod(F.xxhash64("id"), F.lit(max(1, n_kept // INDEXED)))
+    dealt = kept.groupBy(F.size("vector").alias("size"), part.alias("part"))
+    stored = materialize(dealt.applyInArrow(lambda group: _indexed(group, longest, folder), "size int, paths array<string>"))
+    parts: dict[int, list[list[str]]] = {}
+    for size, paths in stored.collect():
+        parts.setdefault(size, []).append(paths)
+
+    asked = materialize(read(queries))
+    n_asked = asked.count()
+    tasks = max(1, n_asked // ASKED, min(n_asked, asked.sparkSession.sparkContext.defaultParallelism))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["vector"].value_lengths().to_numpy()
+            for size in np.unique(sizes):
+                same = batch.filter(pa.array(sizes == size))
+                for first in range(0, len(same), TOGETHER):
+                    some = same.slice(first, TOGETHER)
+                    yield _nearest(some["id"].to_numpy(), _matrix(some["vector"]), parts.get(int(size), []), k)
+
+    return asked.repartition(tasks).mapInArrow(search, "query_id long, rank int, vec_id long, score double")
+
+
+def _steps(vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Where vectors with one more component lie along the directions of each table, in steps."""
+    lines, shifts = _directions(vectors.shape[1] + 1, NEAR_TABLES, NEAR_DIRECTIONS, NEAR_WIDTH)
+    return ((np.column_stack([vectors, last]) @ lines + shifts) / NEAR_WIDTH).reshape(len(vectors), NEAR_TABLES, -1)
+
+
+def _indexed(group: pa.Table, longest: float, folder: str) -> pa.Table:
+    """Store a part of the index: ids, vectors, and for each table the sorted buckets with the places of their vectors."""
+    group = group.combine_chunks().sort_by("id")
+    vectors = _rows(group["vector"])
+    unit = vectors.astype(np.float64) / longest
+    buckets = _bucket_hashes(np.floor(_steps(unit, np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", unit, unit)))))).T
+    places = np.argsort(buckets, axis=1).astype(np.int32)
+    columns = group["id"].to_numpy(), vectors, np.take_along_axis(buckets, places, axis=1), places
+    return pa.table([pa.array([vectors.shape[1]], pa.int32()), pa.array([[store(folder, a) for a in columns]])], ["size", "paths"])
+
+
+def _nearest(asked: np.ndarray, queries: np.ndarray, parts: list[list[str]], k: int) -> pa.RecordBatch:
+    """The best ``k`` of what each query's buckets hold, or of everything where these hold fewer."""
+    at = _steps(queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries)))
+    # Queries x tables x buckets to visit.
+    visits = np.stack([_bucket_hashes(np.floor(at) + moves) for moves in _moves(at, NEAR_PROBES)], axis=2)
+    found = _best(asked, queries, visits, parts, k)
+    short = np.bincount(found[0], minlength=len(asked)) < k
+    if short.any():
+        rows = np.flatnonzero(short)
+        query, ids, scores = _best(asked[rows], queries[rows], None, parts, k)
+        other = ~short[found[0]]
+        found = tuple(np.concatenate([a[other], b]) for a, b in zip(found, (rows[query], ids, scores), strict=True))
+    query, ids, scores = found
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    rank = (np.arange(len(query)) - np.searchsorted(query, query) + 1).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (asked[query], rank, ids, scores)], ["query_id", "rank", "vec_id", "score"])
+
+
+def _best(
+    asked: np.ndarray, queries: np.ndarray, visits: np.ndarray | None, parts: list[list[str]], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, id and score of the best ``k`` candidates in the visited buckets, or among all without any."""
+    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for paths in parts:
+        ids, vectors, buckets, places = map(mapped, paths)
+        met = np.full((len(asked), len(ids)), visits is None)
+        for table in range(len(buckets)) if visits is not None else ():
+            starts, ends = (np.searchsorted(buckets[table], visits[:, table].ravel(), side) for side in ("left", "right"))
+            sizes = ends - starts
+            before = np.cumsum(sizes) - sizes
+            members = places[table][np.arange(sizes.sum()) + np.repeat(starts - before, sizes)]
+            met[np.repeat(np.arange(len(asked)), sizes.reshape(len(asked), -1).sum(axis=1)), members] = True
+        met &= ids != asked[:, None]
+        used = np.flatnonzero(met.any(axis=0))
+        if not len(used):
+            continue
+        x = vectors[used].astype(np.float64)
+        near = np.where(met[:, used], queries @ x.T, -np.inf)
+        least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(near), -np.inf)
+        least = np.maximum(least, -np.finfo(float).max / 2)
+        # Room for rounding: products are summed in another order here than in the final scores.
+        rows, columns = np.nonzero(near >= least[:, None] - 1e-9 * np.abs(least[:, None]))
+        exact = np.einsum("ij,ij->i", queries[rows], x[columns])
+        query, ids, scores = (np.concatenate(c) for c in zip(best, (rows, ids[used[columns]], exact), strict=True))
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        best = query[first], ids[first], scores[first]
+    return best
 
 
 def _moves(at: np.ndarray, probes: int) -> Iterator[np.ndarray]:

@@ -70,14 +70,20 @@ def test_neighbours_reach_the_recall(spark, rows):
     assert hits >= 0.9 * 200
 
 
-def test_a_large_bucket_is_split_and_no_pair_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "MET", 50)
-    stored = spark.range(400).selectExpr("7L as bucket", "id", "array(float(id), 1f) as vector", "double('-infinity') as least")
-    visits = stored.where("id < 120")
-    both = visits.selectExpr("*", "true as asks").union(stored.selectExpr("*", "false as asks"))
-    assert max(r["count"] for r in vectors._split(both).groupBy("bucket").count().collect()) < 200
-    found = vectors._ranked(vectors._met(visits, stored, 3, 520), 3).collect()
-    assert {(r.query_id, r.vec_id) for r in found if r.query_id} == {(i, j) for i in range(1, 120) for j in (397, 398, 399)}
+def test_a_common_bucket_and_many_parts_lose_no_pair(spark, monkeypatch):
+    """All vectors point almost the same way, so each query meets all of them, in every part of the index."""
+    monkeypatch.setattr(vectors, "INDEXED", 50)
+    table = spark.range(400).selectExpr("id as vec_id", "array(float(1000 + id), 1f) as embedding", "1 as label")
+    found = nearest_neighbours(table.where("vec_id < 120"), table, k=3).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {(i, j + 1, 399 - j) for i in range(120) for j in range(3)}
+
+
+def test_queries_without_enough_neighbours_and_empty_tables(spark, rows):
+    table = spark.createDataFrame(rows[:8], SCHEMA)
+    found = nearest_neighbours(table, table, k=20).collect()
+    assert len(found) == 8 * 7
+    assert nearest_neighbours(table.where("false"), table).count() == 0
+    assert nearest_neighbours(table, table.where("false")).count() == 0
 
 
 def test_vectors_of_different_length_never_meet(spark, rows):
