@@ -30,6 +30,8 @@ from latentrec.session import materialize
 TRIE_SIZE = 250_000
 #: Bytes of text, or places in a stream, that a task adds up at a time, and symbols in one row of a stream.
 GATHERED, STREAM_ROW = 1 << 21, 2048
+#: Languages whose counts a task holds, which take eight bytes for each phrase of a trie.
+LANGUAGES = 32
 #: Counts that a task hands to Spark at a time.
 HANDED = 1 << 16
 #: Rows of a stream that are walked at a time; each place takes about 50 bytes.
@@ -193,15 +195,25 @@ def _counted(streams: DataFrame, phrases: np.ndarray) -> DataFrame:
 
 def _occurring(shared: Broadcast, longest: int, first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
+        trie, sums = shared.value, {}
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for lang, counts in sums.items():
+                some = np.flatnonzero(counts)
+                columns = [pa.repeat(pa.scalar(lang), len(some)), pa.array(first + some), pa.array(counts[some])]
+                yield from _in_parts([pa.RecordBatch.from_arrays(columns, ["lang", "place", "a"])], HANDED)
+
         for batch in _in_parts(batches):
             langs = batch["lang"].dictionary_encode()
-            for i, lang in enumerate(langs.dictionary):
+            for i, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch["symbols"].filter(pc.equal(langs.indices, i)).flatten().to_numpy()
                 # Places where nothing is found come first among the counts.
                 counts = np.bincount(trie.walk(own, longest).ravel() + 1, minlength=trie.size + 1)[1:]
-                some = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(some)), pa.array(first + some), pa.array(counts[some])], ["lang", "place", "a"])
+                sums[lang] = sums[lang] + counts if lang in sums else counts
+            if len(sums) > LANGUAGES:
+                yield from summed()
+                sums = {}
+        yield from summed()
 
     return count
 
