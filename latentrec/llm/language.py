@@ -155,7 +155,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     Copies of a text count as one.  The models learn from a bounded sample: up to
     ``TEXTS_PER_LANGUAGE`` texts per language, chosen by a hash of the text, and
     of these ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample
-    is kept out of the counts and calibrates the rejection, as a whole.
+    is kept out of the counts and calibrates the rejection, as a whole.  Without
+    any labelled text, the models know no language.
     """
     usable = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -164,7 +165,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     distinct = materialize(usable.groupBy("lang", "key").agg(F.max(size).alias("size")))
     counts = {lang: n for lang, n in distinct.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModels([], 1, [], [])
     # A few more than needed, so that chance leaves no language short; the exact number is taken from these.
     share = F.lit(0.0)
     for lang, n in counts.items():
@@ -227,9 +228,12 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     ``lang_score`` (0 to 1) is how sure the choice between the languages is.
     ``lang_accepted`` is false where the text fits no language.  A text that is
     null or without letters is ``und``, with score 0 and rejected.  Between
-    languages of equal cost the first by name is taken.
+    languages of equal cost the first by name is taken.  Models that know no
+    language call every text ``und``.
     """
     rows = packed(docs, text=F.col(text_col))
+    if not models.languages:
+        return unpacked(rows, lang_pred=F.lit(UNKNOWN), lang_score=F.lit(0.0), lang_accepted=F.lit(False))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -221,3 +221,9 @@ def test_a_passage_of_many_documents_is_sent_once_by_a_task():
     sent = [zstandard.ZstdDecompressor().decompress(t.as_py()) for t in dealt["text"]]
     # What stands in the middle of the passage, away from the texts around it.
     assert sum(t.count(b"p900 p961 p27") for t in sent) <= 8 and any(p < 0 for p in dealt["part"].to_pylist())
+
+
+def test_without_labelled_texts_no_language_is_known(spark, docs):
+    models = learn_languages(docs.where("false"))
+    found = identify_language(docs, models).select("lang_pred", "lang_score", "lang_accepted").distinct().collect()
+    assert [tuple(r) for r in found] == [("und", 0.0, False)]
