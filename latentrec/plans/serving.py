@@ -14,6 +14,7 @@ from latentrec.operators import catalogue as cat
 from latentrec.operators import reports, scoring, serving, topk
 from latentrec.operators.factors import FactorModel, from_vectors
 from latentrec.operators.feed import first_deliveries
+from latentrec.operators.longest_first import top_k_longest_first
 from latentrec.plans.catalogue import valid_items
 from latentrec.plans.exports import item_lines, strict_ratings
 from latentrec.session import read_table, work_dir
@@ -225,14 +226,12 @@ def top_items_all_users_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A user or film whose vector is not exactly five finite numbers takes no part.
     """
-    from latentrec.operators.mips import exact_top_k_pruned
-
     bad = F.exists("features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce((F.size("features") == 5) & ~bad, F.lit(False))
     users = read_table(spark, data_dir, "user_vectors").where("model = 'als_r5_v1'")
     films = read_table(spark, data_dir, "large_item_vectors")
     users = users.select(F.col("user_id").alias("id"), "features").where(usable)
-    ranked = exact_top_k_pruned(users, films.select(F.col("item_id").alias("id"), "features").where(usable), 5, 10)
+    ranked = top_k_longest_first(users, films.select(F.col("item_id").alias("id"), "features").where(usable), 10)
     return ranked.select(F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "score")
 
 
