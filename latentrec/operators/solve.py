@@ -5,23 +5,35 @@ Fold-in, warm-start sweeps and optimality checks all need, for each user
 
     (sum_i y_i y_i^T + lambda * n * I) x = sum_i r_i y_i
 
-The sums are plain JVM aggregates, one per entry of the upper triangle and
-of the right-hand side, so Spark combines them map-side and a heavily rated
-id costs no more shuffle than any other.  Only the final rank-by-rank solve
-runs in Python: an Arrow-batched pandas UDF hands numpy a stack of small
-systems per batch.
+At low rank the sums are plain JVM aggregates, one per entry of the upper
+triangle and of the right-hand side, so Spark combines them map-side and a
+heavily rated id costs no more shuffle than any other.  At high rank that would
+make thousands of aggregates; there a task multiplies the factors of an id's
+ratings as one matrix, ids with very many ratings are dealt to several tasks,
+and the partial sums of these are added.  The final rank-by-rank solve runs in
+Python: an Arrow-batched pandas UDF hands numpy a stack of small systems per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from latentrec.session import materialize
 
+#: Rank up to which the sums are one aggregate for each entry.
+AGGREGATED_RANK = 16
+#: Ratings of one id that a task adds up; an id with more is dealt to several tasks.
+RATINGS_PER_SUM = 100_000
+#: Entries of partial sums that a task hands over at a time.
+ENTRIES = 1 << 21
+
 
 @F.pandas_udf(ArrayType(DoubleType()))
 def solve_systems(gram: pd.Series, rhs: pd.Series) -> pd.Series:
@@ -41,6 +53,8 @@ def normal_equations(rated: DataFrame, key: str, rank: int, reg: float) -> DataF
     ``rated`` holds ``key``, ``rating`` and ``other`` (the fixed factors of
     the rated counterpart).
     """
+    if rank > AGGREGATED_RANK:
+        return _summed_as_arrays(rated, key, rank, reg)
     y = F.col("other")
     sums = [F.count(F.lit(1)).alias("n")]
     for j in range(rank):
@@ -61,6 +75,69 @@ def normal_equations(rated: DataFrame, key: str, rank: int, reg: float) -> DataF
     )
 
 
+def _summed_as_arrays(rated: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
+    """``normal_equations`` by matrix products within tasks; ratings without a ``key`` or a rating take no part."""
+    rated = rated.where(F.col(key).isNotNull() & F.col("rating").isNotNull())
+    counts = rated.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    busy = counts.where(F.col("n") > RATINGS_PER_SUM).select(key, F.ceil(F.col("n") / RATINGS_PER_SUM).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("other", "rating"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = rated.join(busy, key, "left").select(F.col(key).alias("key"), part.alias("part"), F.col("rating").cast("double"), F.col("other").cast("array<double>"))
+    dealt = dealt.repartition("key", "part").sortWithinPartitions("key")
+    sums = dealt.mapInArrow(lambda batches: _partial_sums(batches, rank), f"key {rated.schema[key].dataType.simpleString()}, n long, sums array<double>")
+    once = sums.join(busy.select(F.col(key).alias("key")), "key", "left_anti")
+    # Few ids have several partial sums; only these are taken apart and added entry by entry.
+    entries = sums.join(busy.select(F.col(key).alias("key")), "key", "left_semi").select("key", "n", F.posexplode("sums").alias("at", "x"))
+    added = entries.groupBy("key", "at").agg(F.sum("n").alias("n"), F.sum("x").alias("x")).groupBy("key").agg(
+        F.max("n").alias("n"), F.transform(F.array_sort(F.collect_list(F.struct("at", "x"))), lambda e: e["x"]).alias("sums")
+    )
+    diagonal = lambda x, i: x + F.when(i % (rank + 1) == 0, F.lit(reg) * F.col("n")).otherwise(0.0)
+    return once.unionByName(added).select(
+        F.col("key").alias(key), "n",
+        F.transform(F.slice("sums", 1, rank * rank), diagonal).alias("gram"),
+        F.slice("sums", rank * rank + 1, rank).alias("rhs"),
+    )
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Each key's number of ratings, Gram matrix and right-hand side, of rows that come in the order of keys."""
+    done: list[tuple[object, int, np.ndarray]] = []
+
+    def handed_over(rows: list[tuple[object, int, np.ndarray]]) -> pa.RecordBatch:
+        keys, sizes, sums = zip(*rows, strict=True)
+        flat = pa.array(np.concatenate(sums))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * (rank * rank + rank)), flat)
+        return pa.RecordBatch.from_arrays([pa.array(keys, key_type), pa.array(sizes, pa.int64()), lists], ["key", "n", "sums"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key_type = batch["key"].type
+        keys = batch["key"].to_numpy(zero_copy_only=False)
+        y = batch["other"].flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+        b = batch["rating"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        for first, last in zip(starts, [*starts[1:], len(keys)], strict=True):
+            own = y[first:last]
+            sums = np.concatenate([(own.T @ own).ravel(), b[first:last] @ own])
+            if done and done[-1][0] == keys[first]:
+                sums, before = sums + done[-1][2], done.pop()[1]
+            else:
+                before = 0
+            done.append((keys[first], before + int(last - first), sums))
+            if len(done) > 1 and len(done) * len(sums) > ENTRIES:
+                # The last key may go on in the next batch.
+                yield handed_over(done[:-1])
+                del done[:-1]
+    if done:
+        yield handed_over(done)
+
+
+@F.pandas_udf(DoubleType())
+def largest_gradient(gram: pd.Series, rhs: pd.Series, n: pd.Series, x: pd.Series) -> pd.Series:
+    """The largest absolute component of ``(gram x - rhs) / n`` in each row."""
+    return pd.Series([np.abs(g.reshape(len(v), -1) @ v - b).max() / m for g, b, m, v in zip(gram, rhs, n, x, strict=True)], dtype="float64")
+
+
 def solve_side(ratings: DataFrame, fixed: DataFrame, solve_for: str, fixed_key: str, rank: int, reg: float) -> DataFrame:
     """New factors for every ``solve_for`` id with ratings against known ``fixed`` factors.
 
@@ -116,6 +193,8 @@ def user_gradients(ratings: DataFrame, model, reg: float) -> DataFrame:
     i = model.items.select(F.col("id").cast("bigint").alias("item_id"), F.col("features").alias("other"))
     # The vector meets its user's sums, not each rating, so a user with very many ratings is no hot key.
     sums = normal_equations(ratings.join(i, "item_id"), "user_id", r, reg).join(u, "user_id")
+    if r > AGGREGATED_RANK:
+        return sums.select("user_id", F.col("n").alias("n_ratings"), largest_gradient("gram", "rhs", "n", "x").alias("max_abs_grad"))
     left = [sum(F.col("gram")[j * r + l] * F.col("x")[l] for l in range(r)) for j in range(r)]
     grads = [F.abs((left[j] - F.col("rhs")[j]) / F.col("n")) for j in range(r)]
     return sums.select("user_id", F.col("n").alias("n_ratings"), (F.greatest(*grads) if r > 1 else grads[0]).alias("max_abs_grad"))
