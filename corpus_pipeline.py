@@ -17,26 +17,39 @@ from latentrec.llm.tokens import encode_texts, tokenizer_file
 from latentrec.session import materialize, read_table
 
 
+#: The columns that the stages read; all others travel in one, where no working column can replace them.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    others = [name for name in docs.columns if name not in READ]
+    return docs.select(*READ, *([F.struct(*others).alias("others")] if others else []))
+
+
+def _whole(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(name if name in READ else F.col("others").getField(name).alias(name) for name in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fit none of the languages that the labelled ones are in, and those without letters."""
-    return identify_language(docs, learn_languages(docs)).where("lang_accepted").select(docs.columns)
+    return _whole(identify_language(_apart(docs), learn_languages(docs)).where("lang_accepted"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    return near_duplicates(docs, words=5, similarity=0.8).where("kept").select(docs.columns)
+    return _whole(near_duplicates(_apart(docs), words=5, similarity=0.8).where("kept"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop documents of which nothing is left."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeated_passages(_apart(docs)).where("n_removed = 0 or n_removed < n_words")
+    return _whole(cut, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = mix_sources(_apart(docs)).where("copies > 0")
+    return _whole(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
