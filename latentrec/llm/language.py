@@ -28,16 +28,14 @@ from latentrec.session import materialize
 
 #: Longest n-gram of the models, and the discount taken from each count.
 ORDER, DISCOUNT = 5, 0.75
-#: The models learn from about so many texts of each language, and from so many leading letters of all of them.
+#: The models learn from about so many whole texts of each language, or from fewer that together have so many characters.
 TEXTS_PER_LANGUAGE, LETTERS_PER_LANGUAGE = 2_000, 4_000_000
-#: Leading characters of one text that they learn from.
-LONGEST_SAMPLE = 16_000
+#: Letters from which on a text weighs no more when the bound for rejection is measured.
+HEAVIEST = 16_000
 #: A text is rejected if it needs more bits per letter than its language's labelled texts by so many standard
 #: deviations. A part of these shrinks with the root of the text's length; what topics, names and quotations make
 #: between whole texts does not, and is taken to be so many bits at least.
 REJECTED_BEYOND, LEAST_BETWEEN = 12.0, 0.05
-#: Letters of which a word's cost is judged on its own; a longer run of letters is cut into pieces.
-LONGEST_WORD = 64
 #: Words whose costs a task keeps.
 REMEMBERED = 500_000
 
@@ -145,24 +143,22 @@ def _fitted(samples: dict[str, Counter[str]]) -> LanguageModels:
 
 def _words(text: str) -> list[str]:
     """The runs of letters in lower case."""
-    runs = _LETTERS.findall(text.lower())
-    return [w[i : i + LONGEST_WORD] for w in runs for i in range(0, len(w), LONGEST_WORD)]
+    return _LETTERS.findall(text.lower())
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Fit the models on labelled texts; rows without text, letters or label are left out.
 
     Copies of a text count as one.  The models learn from a bounded sample: up to
-    ``TEXTS_PER_LANGUAGE`` texts per language, chosen by a hash of the text, and
-    of these ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample
+    ``TEXTS_PER_LANGUAGE`` whole texts per language, chosen by a hash of the text,
+    until they have ``LETTERS_PER_LANGUAGE`` characters.  Every fifth text of the sample
     is kept out of the counts and calibrates the rejection, as a whole.  Without
     any labelled text, the models know no language.
     """
     usable = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    size = F.least(F.length("text"), F.lit(LONGEST_SAMPLE))
-    distinct = materialize(usable.groupBy("lang", "key").agg(F.max(size).alias("size")))
+    distinct = materialize(usable.groupBy("lang", "key").agg(F.max(F.length("text")).alias("size")))
     counts = {lang: n for lang, n in distinct.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModels([], 1, [], [])
@@ -178,8 +174,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     texts = materialize(usable.join(F.broadcast(drawn), ["lang", "key"]).groupBy("lang", "key", "held").agg(F.first("text").alias("text")))
 
     samples: dict[str, Counter[str]] = {lang: Counter() for lang in counts}
-    for lang, text in texts.where(~F.col("held")).select("lang", F.substring("text", 1, LONGEST_SAMPLE)).collect():
-        samples[lang].update(_words(text))
+    runs = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    for lang, word, n in texts.where(~F.col("held")).select("lang", runs.alias("word")).groupBy("lang", "word").count().collect():
+        samples[lang][word] = n
     models = _fitted({lang: words for lang, words in samples.items() if words})
     return _calibrated(models, _costs_of_texts(texts.where("held"), models))
 
@@ -206,13 +203,13 @@ def _costs_of_texts(texts: DataFrame, models: LanguageModels) -> list[tuple[str,
 def _calibrated(models: LanguageModels, held: list[tuple[str, float, float]]) -> LanguageModels:
     """Measure what a letter of each language costs, and how much that varies, on whole texts kept aside.
 
-    Beyond ``LONGEST_SAMPLE`` letters a text weighs no more, so that a single
+    Beyond ``HEAVIEST`` letters a text weighs no more, so that a single
     long one does not set the mean alone.
     """
     k = len(models.languages)
     models.typical, models.spread, models.between = np.full(k, np.log2(models.letters)), np.ones(k), np.full(k, LEAST_BETWEEN)
     for i, language in enumerate(models.languages):
-        texts = np.array([(bits / size, min(size, LONGEST_SAMPLE)) for lang, bits, size in held if lang == language])
+        texts = np.array([(bits / size, min(size, HEAVIEST)) for lang, bits, size in held if lang == language])
         if len(texts):
             costs, weights = texts.T
             models.typical[i] = np.average(costs, weights=weights)
