@@ -1,10 +1,11 @@
 """BPE encoding with content-defined chunks that are encoded once, and decoding.
 
-A text is cut where a hash of its last words says so, which puts equal passages
-into equal chunks wherever they stand.  A task looks up the chunks it has seen
-in earlier documents and encodes the others.  Tokens of joined chunks can differ
-from those of the joined text.  So each kind of join is tried out, and chunks at
-a join where the two disagree are joined and encoded again, until all joins agree.
+A rolling hash of the last words says where a text is cut, which puts equal
+passages into equal chunks wherever they stand.  A task looks up the chunks it
+has seen in earlier documents and encodes the others.  Tokens of joined chunks
+can differ from those of the joined text.  So each distinct pair of words that
+meets at a join is encoded both ways, and chunks at a join where the two disagree
+become one, which is encoded again as a whole.  What remains are joins that agree.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from tokenizers import Tokenizer
 from latentrec.llm import arrays
 from latentrec.llm.rows import packed, unpacked
 
-#: Words in a chunk on average, a power of two.  The shorter the chunks, the more of them recur.
-CHUNK_WORDS = 1
-#: Chunks that a task remembers, and bytes of text that it handles at a time.
-REMEMBERED, BLOCK_BYTES = 400_000, 1 << 20
+#: Words in a chunk on average, a power of two, and the last words whose hash decides on a cut.
+CHUNK_WORDS, WINDOW = 64, 2
+#: Chunks, and joins, that a task remembers, and bytes of text that it handles at a time.
+REMEMBERED, BLOCK_BYTES = 200_000, 1 << 20
 #: New chunks encoded at a time, and texts decoded at a time.
 ENCODED, DECODED = 8_192, 256
 
@@ -129,30 +130,30 @@ class _ChunkEncoder:
         return [x.ids for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _cuts(self, block: arrays.Block) -> np.ndarray:
-        """Where chunks begin, and the end of the block.  A chunk ends with the white space after its last word."""
+        """Where chunks begin, and the end of the block.  A chunk begins with the white space ahead of its first word."""
         found = arrays.words(block)
-        inner = np.ones(len(found.starts), bool)
-        inner[found.rows[:-1][np.diff(found.rows) > 0]] = False
-        at = np.flatnonzero(inner)
-        if self.mask:
-            at = at[(arrays.word_hashes(block, found)[at - 1] & self.mask) == 0]
+        hashes = arrays.word_hashes(block, found)
+        place = np.arange(len(hashes)) - np.repeat(found.rows[:-1], np.diff(found.rows))
+        at = np.flatnonzero(place >= WINDOW)
+        rolling = sum(arrays.mix(hashes[at - back] + np.uint64(back)) for back in range(1, WINDOW + 1))
+        at = at[(arrays.mix(rolling) & self.mask) == 0] if len(at) else at
         at = at[self._agrees(block, found, at)]
-        return np.unique(np.concatenate([found.starts[at], block.bounds]))
+        return np.unique(np.concatenate([found.ends[at - 1], block.bounds]))
 
     def _agrees(self, block: arrays.Block, found: arrays.Words, at: np.ndarray) -> np.ndarray:
-        """Whether the tokens before and after a cut ahead of the words ``at`` are those of the text without it.
+        """Whether a cut ahead of the words ``at``, and of the white space before them, leaves the tokens as they are.
 
-        Joins are alike if the characters next to the white space, and the white
-        space, are alike; one of each kind is tried out.
+        The word on either side decides, since tokens don't reach across a whole word.
         """
-        before, after = found.ends[at - 1], found.starts[at]
-        kinds = (block.data[before - 1].astype(np.int64) << 24) | (block.data[before].astype(np.int64) << 16)
-        kinds |= (block.data[after].astype(np.int64) << 8) | np.minimum(after - before, 255)
-        distinct, first, which = np.unique(kinds, return_index=True, return_inverse=True)
-        for kind, i in zip(distinct.tolist(), first, strict=True):
-            if kind not in self.joins:
-                left = block.data[found.starts[at[i] - 1] : after[i]].tobytes()
-                right = block.data[after[i] : found.ends[at[i]]].tobytes()
-                a, b, both = self._tokens([left, right, left + right])
-                self.joins[kind] = a + b == both
-        return np.array([self.joins[k] for k in distinct.tolist()], bool)[which]
+        first, cut, last = found.starts[at - 1], found.ends[at - 1], found.ends[at]
+        pairs, one, which = np.unique(arrays.range_hashes(arrays.BYTE_CODES[block.data], first, last), return_index=True, return_inverse=True)
+        if len(self.joins) + len(pairs) > REMEMBERED:
+            self.joins.clear()
+        new = [(pair, i) for pair, i in zip(pairs.tolist(), one.tolist(), strict=True) if pair not in self.joins]
+        data = block.data.tobytes()
+        sides = [data[a:b] for _, i in new for a, b in ((first[i], cut[i]), (cut[i], last[i]), (first[i], last[i]))]
+        tokens = self._tokens(sides)
+        for n, (pair, _) in enumerate(new):
+            left, right, both = tokens[3 * n : 3 * n + 3]
+            self.joins[pair] = left + right == both
+        return np.array([self.joins[pair] for pair in pairs.tolist()], bool)[which]
