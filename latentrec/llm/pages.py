@@ -3,16 +3,18 @@
 Each piece of text hangs on a path of tags from the root of the page.  Paths that
 carry articles have much text and punctuation to each piece, and menus have
 little.  The ratios are smoothed along the page, because a short line between
-paragraphs belongs to them, and then added up by the element around.
+paragraphs belongs to them, and then added up by the element around.  The element
+with the highest sum holds the article.  Names of elements and classes only help to
+leave out what lies within an article and is none of it, such as forms and comments.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,31 +41,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements whose end tag may be missing: another of the kind, or any block in the case of p, closes them.
 OPEN_ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Without an article element, parts of the text may lie in several others; those count that have this share of the
-#: best one's sum, or of its mean for a piece.
+#: Without an article element, parts of the text may lie beside the best element; those count whose sum, or mean for a
+#: piece, is at least this share of the best one's.
 SHARE = 0.2
+#: A block outside of it counts if its path's ratio is at least this share of the mean in the best one.
+ALONE = 0.5
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
+# Outside of an attribute's value a quote is an ordinary character.  What never ends reaches to the end of the page.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_MARKS = re.compile(r"[.,;:!?、。，！？]")
+_MARKS = re.compile(r"[.,;:!?](?=\s|$)|[、。，！？]")
 
 
-class Element(NamedTuple):
-    """An open element, whether it looks set apart, and whether readers discuss the text in it."""
+@dataclass(slots=True)
+class Element:
+    """An element, the number of the one around it, whether it looks set apart, and whether readers discuss the text in it."""
 
     name: str
-    number: int
+    around: int
+    never: bool = False
     apart: bool = False
     discussion: bool = False
 
 
-class Piece(NamedTuple):
-    """One block's text and the path of the elements around it."""
-
-    path: tuple[str, ...]
-    text: str
-
-
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``, the main text of each whole page.
 
@@ -83,50 +85,33 @@ def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    found = pieces(html)
-    return " ".join(piece.text for piece, keep in zip(found, chosen(found), strict=True) if keep)
+    elements, found = _read(html)
+    found = _not_apart(elements, found)
+    return " ".join(text for (_, text), keep in zip(found, _chosen(elements, found), strict=True) if keep)
 
 
-def pieces(html: str) -> list[Piece]:
-    """The text blocks outside of menus, adverts and the like."""
-    found = list(_blocks(html))
-    sizes: dict[Element, int] = defaultdict(int)
-    above: dict[Element, tuple[Element, ...]] = {}
-    for around, text in found:
-        for i, element in enumerate(around):
-            sizes[element] += len(text)
-            above[element] = around[: i + 1]
-    # What the article lies in is not beside it, whatever it is called; without one, what has most of the text is not.
-    articles = [e for e in sizes if e.name == "article"] or [e for e in sizes if e.name == "main"]
-    articles = [e for e in articles if not any(x.discussion for x in above[e])] or articles
-    if articles:
-        inside = set(above[max(articles, key=lambda e: sizes[e])])
-    else:
-        total = sum(len(text) for _, text in found)
-        beside = APART - {"form"}
-        inside = {e for e, size in sizes.items() if 2 * size > total and not any(x.discussion or x.name in beside for x in above[e])}
-    return [
-        Piece(tuple(e.name for e in around if e.name not in INLINE), text)
-        for around, text in found
-        if not any(e.apart and e not in inside for e in around)
-    ]
-
-
-def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
-    """Each block's text with the elements around it, without those that never hold main text."""
-    stack: list[tuple[Element, bool]] = []  # element, and whether it or one around it never holds main text
+def _read(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """All elements in page order, and each block's text with the number of its element."""
+    elements = [Element("", 0)]
+    found: list[tuple[int, str]] = []
+    stack, opened = [0], Counter()
     text: list[str] = []
-    at = number = 0
+    at = 0
+
+    def leave() -> str:
+        name = elements[stack.pop()].name
+        opened[name] -= 1
+        return name
 
-    def block() -> Iterator[tuple[tuple[Element, ...], str]]:
+    def end_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield tuple(element for element, _ in stack), joined
+            found.append((stack[-1], joined))
 
     while True:
         tag = _TAG.search(html, at)
-        if not (stack and stack[-1][1]):
+        if not elements[stack[-1]].never:
             text.append(html[at : tag.start() if tag else len(html)])
         if not tag:
             break
@@ -135,51 +120,99 @@ def _blocks(html: str) -> Iterator[tuple[tuple[Element, ...], str]]:
         if not name:
             continue
         if name not in INLINE:
-            yield from block()
+            end_block()
         if tag[1]:
-            if any(name == element.name for element, _ in stack):
-                while stack.pop()[0].name != name:
+            if opened[name]:
+                while leave() != name:
                     pass
             continue
         if name in VOID:
             continue
         closed = OPEN_ENDED.get(name, set()) | ({"p"} if name not in INLINE else set())
-        for i in reversed(range(len(stack))):
-            if stack[i][0].name in closed:
-                del stack[i:]
-                break
-            if stack[i][0].name not in INLINE:
-                break
+        if any(opened[x] for x in closed):
+            inner = next((i for i in reversed(range(len(stack))) if elements[stack[i]].name not in INLINE), 0)
+            inner = next((i for i in range(inner, len(stack)) if elements[stack[i]].name in closed), None)
+            while inner is not None and len(stack) > inner:
+                leave()
         names = [] if name in ("html", "body") else " ".join(x.strip("\"'") for x in _NAMES.findall(tag[3])).split()
         apart = name in APART or any(map(APART_NAMES.fullmatch, names))
-        never = name in NEVER or name in RAW or bool(stack and stack[-1][1])
+        never = name in NEVER or name in RAW or elements[stack[-1]].never
         if name in RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
-        number += 1
-        stack.append((Element(name, number, apart, apart and any(map(DISCUSSION.search, names))), never))
-    yield from block()
+        elements.append(Element(name, stack[-1], never, apart, apart and any(map(DISCUSSION.search, names))))
+        stack.append(len(elements) - 1)
+        opened[name] += 1
+    end_block()
+    return elements, found
 
 
-def chosen(found: list[Piece]) -> list[bool]:
-    """Which pieces belong to the main text, by the ratios of their paths."""
+def _not_apart(elements: list[Element], found: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The text blocks outside of menus, adverts and the like."""
+    sizes = [0] * len(elements)
+    for i, text in found:
+        sizes[i] += len(text)
+    total = sum(sizes)
+    for i in reversed(range(1, len(elements))):
+        sizes[elements[i].around] += sizes[i]
+    beside = APART - {"form"}
+    discussed, menus = [False] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        discussed[i] = e.discussion or discussed[e.around]
+        menus[i] = e.name in beside or menus[e.around]
+    # What the article lies in is not beside it, whatever it is called; without one, what has most of the text is not.
+    articles = next((x for name in ("article", "main") if (x := [i for i, e in enumerate(elements) if e.name == name and sizes[i]])), [])
+    articles = [i for i in articles if not discussed[i]] or articles
+    if articles:
+        inside = set(_upwards(elements, max(articles, key=lambda i: sizes[i])))
+    else:
+        inside = {i for i, size in enumerate(sizes) if 2 * size > total and not discussed[i] and not menus[i]}
+    apart = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        apart[i] = apart[e.around] or (e.apart and i not in inside)
+    return [(i, text) for i, text in found if not apart[i]]
+
+
+def _upwards(elements: list[Element], i: int) -> Iterator[int]:
+    """An element and those around it."""
+    while i:
+        yield i
+        i = elements[i].around
+
+
+def _chosen(elements: list[Element], found: list[tuple[int, str]]) -> list[bool]:
+    """Which blocks belong to the main text, by the ratios of their paths."""
     if not found:
         return []
-    sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, text in found:
-        sums[path] += (len(text), len(_MARKS.findall(text)), 1)
-    lengths, marks = np.array([sums[path][:2] / sums[path][2] for path, _ in found]).T
+    # Inline elements are no part of a path.  Equal paths have one number, wherever they are on the page.
+    block, paths, numbers = [0] * len(elements), [0] * len(elements), {}
+    for i, e in enumerate(elements[1:], 1):
+        inline = e.name in INLINE
+        block[i] = block[e.around] if inline else i
+        paths[i] = paths[e.around] if inline else numbers.setdefault((paths[e.around], e.name), len(numbers) + 1)
+    at = np.array([paths[i] for i, _ in found])
+    pieces = np.maximum(np.bincount(at), 1)
+    lengths = (np.bincount(at, [len(text) for _, text in found]) / pieces)[at]
+    marks = (np.bincount(at, [len(_MARKS.findall(text)) for _, text in found]) / pieces)[at]
     near = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = lambda x: np.convolve(x, near, "same") / np.convolve(np.ones(len(x)), near, "same") if len(x) > 4 else x
     fused = smooth(lengths) * (1 + smooth(marks))
-    around: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for (path, _), value in zip(found, fused, strict=True):
-        around[path[:-1]].append(value)
-    best = max(around, key=lambda path: sum(around[path]))
-    paths = [path for path, _ in found]
+
+    holders = np.array([block[elements[block[i]].around] for i, _ in found])
+    sums = np.bincount(holders, fused, len(elements))
+    means = sums / np.maximum(np.bincount(holders, minlength=len(elements)), 1)
+    best = int(np.argmax(sums))
+    above = list(_upwards(elements, best))
     # The article element around the best holds all of the text, however short a part of it is.
-    article = max((i + 1 for i, name in enumerate(best) if name in ARTICLES), default=0)
-    least, mean = SHARE * sum(around[best]), SHARE * np.mean(around[best])
-    roots = [path for path, values in around.items() if sum(values) >= least or (not article and np.mean(values) >= mean)]
-    roots += [best[:article]] if article else []
-    return [any(path[: len(root)] == root for root in roots) for path in paths]
+    article = next((i for i in above if elements[i].name in ARTICLES), None)
+    roots = {best if article is None else article}
+    if article is None:
+        roots |= set(np.flatnonzero((sums >= SHARE * sums[best]) | (means >= SHARE * means[best])).tolist()) - set(above) - {0}
+    kept = [i in roots for i in range(len(elements))]
+    for i, e in enumerate(elements[1:], 1):
+        kept[i] = kept[i] or kept[e.around]
+    # Blocks beside the best element, directly in one around it, have to be like those of the article on their own.
+    own = lengths * (1 + marks)
+    least = ALONE * np.mean(own[holders == best]) if article is None else np.inf
+    beside = np.isin(holders, above) & (own >= least)
+    return [kept[i] or bool(near_it) for (i, _), near_it in zip(found, beside, strict=True)]

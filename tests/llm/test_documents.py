@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from latentrec.llm import suffixes
 from latentrec.llm.components import connected_components
@@ -172,11 +174,16 @@ def test_tokens_are_those_of_the_tokenizer(docs, spark):
         assert (r.token_ids, r.decoded_text) == (ids, own.decode(ids, skip_special_tokens=False))
 
 
-def test_joins_that_change_tokens_are_repaired(docs):
-    description = tokenizer_file("byte_bpe_50k.json")
-    own = Tokenizer.from_str(description)
-    for r in encode_texts(docs, description).collect():
-        assert r.token_ids == own.encode(r.text or "", add_special_tokens=False).ids
+@pytest.mark.parametrize("chunk_words", [1, 4, 64])
+def test_joins_that_change_tokens_are_repaired(docs, spark, chunk_words):
+    """One tokenizer keeps white space, the other has merges across it that hold for some pairs of words alone."""
+    across = {"a": 0, "b": 1, "c": 2, " ": 3, "b ": 4, "b c": 5}
+    merging = Tokenizer(BPE(vocab=across, merges=[("b", " "), ("b ", "c")])).to_str()
+    short = spark.createDataFrame([(i, " ".join("abc"[(i * j * j + j) % 3] * (1 + j % 2) for j in range(40)), "", "", "") for i in range(30)], SCHEMA)
+    for table, description in ((docs, tokenizer_file("byte_bpe_50k.json")), (short, merging)):
+        own = Tokenizer.from_str(description)
+        for r in encode_texts(table, description, chunk_words=chunk_words).collect():
+            assert r.token_ids == own.encode(r.text or "", add_special_tokens=False).ids
 
 
 def test_main_text_of_a_page():
@@ -203,6 +210,22 @@ def test_all_parts_of_an_article_stay():
     assert main_text(f"<body><main><article>{ARTICLE}</article>{comments * 40}</main></body>") == whole
 
 
+def test_ratios_find_an_article_without_names():
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(9)) + "</ul>"
+    body = "<h2>A title</h2>" + "<p>A paragraph, which goes on for a while, as paragraphs do. It has two sentences, at least.</p>" * 4
+    whole = " ".join(re.sub("<[^>]*>", " ", body).split())
+    assert main_text(f"<body>{menu}<section>{body}</section><div>Copyright of someone</div></body>") == whole
+    assert main_text(f"<body>{menu}<div><div>{body}</div></div>{menu}</body>") == whole
+
+
+def test_malformed_tags_leave_no_markup_and_take_linear_time():
+    assert main_text('<p title="5" tall">Hello') == main_text("<p title='>' x=\">Hello") == "Hello"
+    begun = time.process_time()
+    for unclosed in ("<a ", "<div>", "<div>x", "<!", '<p a="'):
+        main_text(unclosed * (500_000 // len(unclosed)))
+    assert time.process_time() - begun < 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     description = tokenizer_file("word_bpe_49k.json")
