@@ -38,7 +38,13 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the rank-5 model, put the rank-10 model in its place, and read back what is served then."""
     path = save_model(stored_model(spark, data_dir), f"{work_dir(spark, 'served-model')}/model")
-    save_model(stored_model(spark, data_dir, DEMO_MODEL, DEMO_RANK), path, overwrite=True)
+    newer = stored_model(spark, data_dir, DEMO_MODEL, DEMO_RANK)
+    try:
+        save_model(newer, path)
+    except FileExistsError:  # a served model is only replaced by those who ask for it
+        save_model(newer, path, overwrite=True)
+    else:
+        raise RuntimeError(f"{path} was overwritten without asking for it")
     return load_model(spark, path).rows()
 
 
