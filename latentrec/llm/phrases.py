@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than chance, for each language.
 
-A phrase can only be frequent if its beginning is, so candidates grow word by
-word from the frequent words of all texts.  Candidates are put into double-array
-tries, which all tasks get.  A task walks the trie from every place of its texts
-at once, counts the sequences found, and the tasks' counts are added up.  Scores
-and ranks are exact, in SQL.
+A phrase can only be frequent if its beginning and its end are, so phrases grow
+word by word from the frequent words of each language.  Those of one length are
+dealt by their first two words to double-array tries, which tasks build in shared
+storage and all workers map into memory.  A task walks from each place of its
+texts in the one trie that can hold it, and counts the phrases that may go on.
+The tasks' counts are added up, and scores and ranks are exact, in SQL.
 
 Texts are read twice: to count words, and to write them as streams of word
 numbers.  All later passes read these streams, a tenth of the texts' size or so.
@@ -13,25 +14,24 @@ numbers.  All later passes read these streams, a tenth of the texts' size or so.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from latentrec.llm import arrays
+from latentrec.llm.rows import power_of_two
+from latentrec.llm.stored import mapped, store
 from latentrec.llm.tries import DoubleArrayTrie
-from latentrec.session import materialize
+from latentrec.session import materialize, work_dir
 
-#: Sequences in one trie, which takes up to about 50 bytes for each; more are counted in several passes.
-TRIE_SIZE = 250_000
+#: Phrases in one trie on average at most, which takes up to about 50 bytes for each, and words in one sorted array.
+TRIE_SIZE, WORDS = 250_000, 1 << 20
 #: Bytes of text, or places in a stream, that a task adds up at a time, and symbols in one row of a stream.
 GATHERED, STREAM_ROW = 1 << 21, 2048
-#: Languages whose counts a task holds, which take eight bytes for each phrase of a trie.
-LANGUAGES = 32
 #: Counts that a task hands to Spark at a time.
 HANDED = 1 << 16
 #: Rows of a stream that are walked at a time; each place takes about 50 bytes.
@@ -62,65 +62,92 @@ def mine_phrases(
     without frequent phrases gives no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    words = texts.select("text").mapInArrow(_word_counts, "hash long, word string, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
-    words = materialize(words.where(F.col("n") >= least))
-    hashes = words.orderBy(F.desc("n"), "hash", "word").select("hash").toArrow()["hash"].to_numpy()
-    streams = materialize(_streams(texts, hashes))
-
-    grown = [np.arange(1, len(hashes) + 1, dtype=np.int32)[:, None]]
-    while len(grown[-1]) and len(grown) < longest:
-        grown.append(_grown(streams, grown[-1], least))
-    phrases = np.concatenate([np.pad(p, ((0, 0), (0, longest - p.shape[1]))) for p in grown])
-    lists = pa.array([p[p > 0] for p in phrases], pa.list_(pa.int32()))
-    places = docs.sparkSession.createDataFrame(pa.table([np.arange(len(phrases)), lists], ["place", "phrase"]))
+    texts = texts.withColumn("salt", F.xxhash64("lang"))
+    folder = work_dir(docs.sparkSession, "phrases")
+    words = texts.mapInArrow(_word_counts, "lang string, hash long, word string, n long")
+    words = materialize(words.groupBy("lang", "hash", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
+    words, vocabulary = _numbered(words, folder)
+    streams = materialize(_streams(texts, vocabulary))
+
+    phrases = words.select(F.col("symbol").cast("long").alias("place"), "lang", F.array("symbol").alias("phrase"), "a")
+    counts, tries = phrases.drop("place"), []
+    for length in range(1, longest):
+        grown = materialize(_grown(streams, phrases, tries, length, least))
+        counts = counts.union(grown)
+        number = grown.count()
+        if not number:
+            break
+        if length + 1 < longest:
+            phrases, tries = _in_tries(grown, power_of_two(number / TRIE_SIZE), folder)
     total = streams.groupBy("lang").agg(F.sum("n").alias("n"))
-    counts = _counted(streams, phrases).where(F.col("a") >= least).join(places, "place").join(total, "lang")
-    counts = materialize(counts.select("lang", "phrase", "a", "n"))
-
-    numbers = docs.sparkSession.createDataFrame(pa.table([np.arange(1, len(hashes) + 1, dtype=np.int32), hashes], ["symbol", "hash"]))
+    counts = materialize(counts.join(total, "lang").select("lang", "phrase", "a", "n"))
     scored = _lowest_scores(counts).join(_held_by_longer(counts, share), ["lang", "phrase"], "left_anti")
-    return _ranked(_spelt(scored, numbers.join(words, "hash")), top)
+    return _ranked(_spelt(scored, words), top)
 
 
-def _words_of(block: arrays.Block) -> tuple[arrays.Words, np.ndarray]:
+def _words_of(block: arrays.Block, salts: np.ndarray) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
+    """The words of a block, the row of each, and a hash of each with its language."""
     found = arrays.words(block, _APART)
-    return found, arrays.word_hashes(block, found, fold_case=True).view(np.int64)
+    rows = np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
+    hashes = arrays.word_hashes(block, found, fold_case=True)
+    return found, rows, arrays.mix(hashes + salts[block.first + rows].view(np.uint64)).view(np.int64)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        salts = batch["salt"].to_numpy()
         for block in arrays.blocks(batch["text"], GATHERED):
-            found, hashes = _words_of(block)
+            found, rows, hashes = _words_of(block, salts)
             distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             starts, sizes = found.starts[first], (found.ends - found.starts)[first]
             ends = np.concatenate([[0], np.cumsum(sizes)])
             letters = block.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
             letters = np.where((letters >= ord("A")) & (letters <= ord("Z")), letters + 32, letters).astype(np.uint8)
-            counted = pa.RecordBatch.from_arrays([pa.array(distinct), arrays.texts(letters, ends), pa.array(counts)], ["hash", "word", "n"])
-            yield from _in_parts([counted], HANDED)
+            columns = [batch["lang"].take(pa.array(block.first + rows[first])), pa.array(distinct), arrays.texts(letters, ends), pa.array(counts)]
+            yield from _in_parts([pa.RecordBatch.from_arrays(columns, ["lang", "hash", "word", "n"])], HANDED)
+
+
+def _numbered(words: DataFrame, folder: str) -> tuple[DataFrame, list[str | None]]:
+    """Give each word of a language a number from 1, its ``symbol``, and store the sorted hashes in parts by their last bits.
+
+    The word at place i of part p of n has the number i * n + p + 1.
+    """
+    parts = power_of_two(words.count() / WORDS)
+
+    def number(group: pa.Table) -> pa.Table:
+        group = group.sort_by("hash")
+        hashes = group["hash"].to_numpy()
+        part = int(hashes[0]) & (parts - 1)
+        symbols = pa.array((np.arange(len(hashes)) * parts + part + 1).astype(np.int32))
+        paths = pa.array([store(folder, hashes)] + [None] * (len(hashes) - 1), pa.string())
+        return group.drop_columns("hash").append_column("symbol", symbols).append_column("path", paths)
 
+    dealt = words.groupBy(F.col("hash").bitwiseAND(F.lit(parts - 1)))
+    numbered = materialize(dealt.applyInArrow(number, "lang string, word string, a long, symbol int, path string"))
+    paths: list[str | None] = [None] * parts
+    for symbol, path in numbered.where("path is not null").select("symbol", "path").collect():
+        paths[symbol - 1] = path
+    return numbered.drop("path"), paths
 
-def _streams(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
+
+def _streams(texts: DataFrame, vocabulary: list[str | None]) -> DataFrame:
     """The texts of each language as numbers of their frequent words, with a zero where a phrase can't go on.
 
-    A word's number is its place among ``hashes`` from 1.  ``n`` is the number of all words.
+    ``vocabulary`` names the stored hashes of the frequent words.  ``n`` is the number of all words.
     """
-    order = np.argsort(hashes)
-    # Eight bytes for each word that occurs often: at most a small part of the size of the texts' vocabulary.
-    shared = texts.sparkSession.sparkContext.broadcast((hashes[order], (order + 1).astype(np.int32)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, numbers = shared.value
+        known = [(part, np.asarray(mapped(path))) for part, path in enumerate(vocabulary) if path]
         for batch in batches:
-            langs = batch["lang"].dictionary_encode()
+            langs, salts = batch["lang"].dictionary_encode(), batch["salt"].to_numpy()
             for block in arrays.blocks(batch["text"]):
-                found, words = _words_of(block)
+                found, rows, words = _words_of(block, salts)
                 symbols = np.zeros(len(words), np.int32)
-                if len(known):
-                    at = np.searchsorted(known, words).clip(max=len(known) - 1)
-                    symbols = np.where(known[at] == words, numbers[at], 0).astype(np.int32)
+                for part, hashes in known:
+                    own = np.flatnonzero((words & (len(vocabulary) - 1)) == part)
+                    at = np.searchsorted(hashes, words[own]).clip(max=len(hashes) - 1)
+                    symbols[own] = np.where(hashes[at] == words[own], at * len(vocabulary) + part + 1, 0)
                 pieces = np.concatenate([[0], np.cumsum(_BREAK[block.data])])[found.starts]
-                rows = np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
                 lang = langs.indices.to_numpy()[block.first : block.first + len(found.rows) - 1][rows]
                 for i in np.unique(lang):
                     own = lang == i
@@ -137,31 +164,57 @@ def _streams(texts: DataFrame, hashes: np.ndarray) -> DataFrame:
     return texts.mapInArrow(write, "lang string, n long, symbols array<int>")
 
 
-def _tries(streams: DataFrame, phrases: np.ndarray) -> Iterator[tuple[int, Broadcast]]:
-    """Tries of at most ``TRIE_SIZE`` phrases, sent to all executors one after the other, with the place of each one's first phrase."""
-    for first in range(0, len(phrases), TRIE_SIZE):
-        yield first, streams.sparkSession.sparkContext.broadcast(DoubleArrayTrie(phrases[first : first + TRIE_SIZE]))
-
-
 def _in_parts(batches: Iterable[pa.RecordBatch], rows: int = WALKED) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
 
 
-def _grown(streams: DataFrame, phrases: np.ndarray, least: int) -> np.ndarray:
-    """All phrases of one more word that occur at least ``least`` times in the texts of all languages together."""
-    length, grown = phrases.shape[1], []
-    for first, shared in _tries(streams, phrases):
-        found = streams.select("symbols").mapInArrow(_following(shared, length), "grown long, n long")
-        frequent = found.groupBy("grown").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        pairs = np.sort(frequent.select("grown").toArrow()["grown"].to_numpy())
-        grown.append(np.column_stack([phrases[first + (pairs >> 32)], (pairs & 0xFFFFFFFF).astype(np.int32)]))
-    return np.concatenate(grown)
+class _StoredTrie(NamedTuple):
+    """Where the trie of a part lies, and the number of phrases in the parts before it."""
+
+    first: int
+    paths: list[str]
+
+
+def _in_tries(phrases: DataFrame, parts: int, folder: str) -> tuple[DataFrame, list[_StoredTrie | None]]:
+    """Store phrases of one length in a trie for each part that has some, and give each phrase its ``place`` among all of them."""
 
+    def build(group: pa.Table) -> pa.Table:
+        rows = group["phrase"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        paths = pa.array([DoubleArrayTrie(rows).save(folder)] + [None] * (len(group) - 1), pa.list_(pa.string()))
+        sizes = pa.array(np.full(len(group), len(group)))
+        return group.append_column("at", pa.array(np.arange(len(group)))).append_column("size", sizes).append_column("paths", paths)
 
-def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count each phrase of the trie together with the word after it: the phrase's place and the word's number in one integer."""
+    dealt = phrases.withColumn("part", _part_of(F.col("phrase")[0].cast("long"), F.col("phrase")[1], parts).cast("int"))
+    schema = "lang string, phrase array<int>, a long, part int, at long, size long, paths array<string>"
+    built = materialize(dealt.groupBy("part").applyInArrow(build, schema))
+    tries: list[_StoredTrie | None] = [None] * parts
+    first = 0
+    for part, size, paths in built.where("paths is not null").select("part", "size", "paths").collect():
+        tries[part] = _StoredTrie(first, paths)
+        first += size
+    firsts = phrases.sparkSession.createDataFrame([(part, t.first) for part, t in enumerate(tries) if t], "part int, first long")
+    placed = built.join(F.broadcast(firsts), "part")
+    return placed.select((F.col("first") + F.col("at")).alias("place"), "lang", "phrase", "a"), tries
+
+
+def _part_of(one, two, parts: int):
+    """The part of phrases that begin with two given words, for columns and arrays of 64-bit numbers; ``parts`` is a power of two."""
+    return (one * 1_000_003 + two) % parts
+
+
+def _grown(streams: DataFrame, phrases: DataFrame, tries: list[_StoredTrie | None], length: int, least: int) -> DataFrame:
+    """All phrases of one more word that occur at least ``least`` times in their language."""
+    found = streams.select("symbols").mapInArrow(_following(tries, length), "grown long, n long")
+    frequent = found.groupBy("grown").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    frequent = frequent.select(F.shiftright("grown", 32).alias("place"), F.col("grown").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("last"), "a")
+    return frequent.join(phrases.drop("a"), "place").select("lang", F.concat("phrase", F.array("last")).alias("phrase"), "a")
+
+
+def _following(tries: list[_StoredTrie | None], length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count each phrase together with the word after it: the phrase's place and the word's number in one integer."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = [(part, t.first, DoubleArrayTrie.load(t.paths)) for part, t in enumerate(tries) if t]
         gathered, size = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -170,10 +223,10 @@ def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBa
 
         for batch in _in_parts(batches):
             stream = batch["symbols"].flatten().to_numpy()
-            found = shared.value.walk(stream, length)[-1][: max(0, len(stream) - length)].astype(np.int64)
-            after = stream[length:]
-            both = np.flatnonzero((found >= 0) & (after > 0))
-            gathered.append(found[both] << 32 | after[both])
+            found = _places(stream, opened, len(tries), length)
+            # Both the phrase and the one that starts a word later have to be frequent.
+            both = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
+            gathered.append(found[both] << 32 | stream[both + length])
             size += len(both)
             if size >= GATHERED:
                 yield from counted()
@@ -184,38 +237,21 @@ def _following(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBa
     return follow
 
 
-def _counted(streams: DataFrame, phrases: np.ndarray) -> DataFrame:
-    """How often each phrase occurs in each language: ``lang``, ``place`` among the phrases and ``a``."""
-    counts = streams.sparkSession.createDataFrame([], "lang string, place long, a long")
-    for first, shared in _tries(streams, phrases):
-        found = streams.select("lang", "symbols").mapInArrow(_occurring(shared, phrases.shape[1], first), counts.schema)
-        counts = counts.union(found.groupBy("lang", "place").agg(F.sum("a").alias("a")))
-    return counts
-
-
-def _occurring(shared: Broadcast, longest: int, first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, sums = shared.value, {}
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            for lang, counts in sums.items():
-                some = np.flatnonzero(counts)
-                columns = [pa.repeat(pa.scalar(lang), len(some)), pa.array(first + some), pa.array(counts[some])]
-                yield from _in_parts([pa.RecordBatch.from_arrays(columns, ["lang", "place", "a"])], HANDED)
-
-        for batch in _in_parts(batches):
-            langs = batch["lang"].dictionary_encode()
-            for i, lang in enumerate(langs.dictionary.to_pylist()):
-                own = batch["symbols"].filter(pc.equal(langs.indices, i)).flatten().to_numpy()
-                # Places where nothing is found come first among the counts.
-                counts = np.bincount(trie.walk(own, longest).ravel() + 1, minlength=trie.size + 1)[1:]
-                sums[lang] = sums[lang] + counts if lang in sums else counts
-            if len(sums) > LANGUAGES:
-                yield from summed()
-                sums = {}
-        yield from summed()
-
-    return count
+def _places(stream: np.ndarray, tries: list[tuple[int, int, DoubleArrayTrie]], parts: int, length: int) -> np.ndarray:
+    """The place of the phrase of so many words that starts at each place of a stream, or -1; words are their own places."""
+    if length == 1:
+        return np.where(stream > 0, stream, -1).astype(np.int64)
+    found = np.full(len(stream), -1, np.int64)
+    starts = np.flatnonzero((stream[:-1] > 0) & (stream[1:] > 0))
+    starts = starts[starts <= len(stream) - length]
+    dealt = _part_of(stream[starts].astype(np.int64), stream[starts + 1], parts)
+    order = np.argsort(dealt, kind="stable")
+    cuts = np.searchsorted(dealt[order], np.arange(parts + 1))
+    for part, first, trie in tries:
+        own = starts[order[cuts[part] : cuts[part + 1]]]
+        at = trie.walk(stream, length, own)[-1].astype(np.int64)
+        found[own] = np.where(at >= 0, first + at, -1)
+    return found
 
 
 def _lowest_scores(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from latentrec.llm.stored import mapped, store
+
 _ROOT, _NOWHERE = 0, 1
 #: Places that are tried at a time for the children of a node.
 _TRIED = 256
@@ -79,13 +81,29 @@ class DoubleArrayTrie:
         self.base[parents] = bases
         self.check[places] = parents
 
-    def walk(self, stream: np.ndarray, steps: int) -> np.ndarray:
-        """For each number of steps and each place: the sequence of that length that starts there, or -1."""
-        stream = np.concatenate([np.where(stream < self._symbols, stream, 0), np.zeros(steps, stream.dtype)])
-        places = len(stream) - steps
-        states, found = np.full(places, _ROOT), np.empty((steps, places), np.int32)
+    def save(self, folder: str) -> list[str]:
+        """Store the trie in new files of ``folder`` and return their paths."""
+        return [store(folder, x) for x in (np.array([self.size, self._symbols]), self.base, self.check, self.found)]
+
+    @classmethod
+    def load(cls, paths: list[str]) -> DoubleArrayTrie:
+        """A stored trie, mapped into memory."""
+        trie = cls.__new__(cls)
+        sizes, trie.base, trie.check, trie.found = (np.asarray(mapped(path)) for path in paths)
+        trie.size, trie._symbols = map(int, sizes)
+        return trie
+
+    def walk(self, stream: np.ndarray, steps: int, starts: np.ndarray | None = None) -> np.ndarray:
+        """For each number of steps and each place: the sequence of that length that starts there, or -1.
+
+        With ``starts``, only these places, which have to be so many steps from the end.
+        """
+        if starts is None:
+            starts, stream = np.arange(len(stream)), np.concatenate([stream, np.zeros(steps, stream.dtype)])
+        states, found = np.full(len(starts), _ROOT), np.empty((steps, len(starts)), np.int32)
         for step in range(steps):
-            following = self.base[states] + stream[step : step + places]
+            symbols = stream[starts + step]
+            following = self.base[states] + np.where(symbols < self._symbols, symbols, 0)
             states = np.where(self.check[following] == states, following, _NOWHERE)
             found[step] = self.found[states]
         return found

@@ -60,6 +60,21 @@ def test_phrases_are_those_of_counting_everything(spark, rows, monkeypatch):
     assert found == plain_phrases(rows, 12, 5, 2000)
 
 
+def test_phrases_stay_out_of_the_calling_process(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    monkeypatch.setattr(module, "TRIE_SIZE", 40)
+    monkeypatch.setattr(module, "WORDS", 8)
+    fetched, collect, to_arrow = [], type(docs).collect, type(docs).toArrow
+    monkeypatch.setattr(type(docs), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    monkeypatch.setattr(type(docs), "toArrow", lambda self: fetched.append(to_arrow(self)) or fetched[-1])
+    result = mine_phrases(docs, 5, 5)
+    # Only where the parts lie comes back: far fewer rows than there are phrases.
+    assert 0 < sum(len(x) for x in fetched) < 60
+    monkeypatch.undo()
+    found = {(r.lang, r.rank): tuple(r)[2:] for r in result.collect()}
+    assert found == plain_phrases(rows, 5, 5, 2000) and len(found) > 200
+
+
 def test_no_frequent_phrases(spark, rows):
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert mine_phrases(docs.where("lang = 'once'"), 2).count() == 0
