@@ -49,8 +49,9 @@ def most_overlapping(
     pairs = _paired(rows.join(sizes, "m").where(~F.col("m").isin(active)), block)
     other = films.select(F.col("a").alias("b"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits"))
     both = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
-    met = pairs.union(pairs.select("b", "a", "common")).join(films, "a").join(other, "b")
-    met = met.select("a", "b", "n", "other_n", (F.col("common") + both).alias("n_common"))
+    met = pairs.join(films, "a").join(other, "b").withColumn("n_common", F.col("common") + both)
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("other_n").alias("n"), F.col("n").alias("other_n"), "n_common")
+    met = met.select(F.inline(F.array(F.struct("a", "b", "n", "other_n", "n_common"), turned)))
 
     # One more than asked, since a set may be among them itself.  There are fewer combinations of bits than
     # 2 ** MOST_ACTIVE, so these are some hundred rows at most.
@@ -60,7 +61,8 @@ def most_overlapping(
     joined = joined.select("a", "b", "n", "other_n", both.cast("long").alias("n_common"))
 
     # A pair found both ways has its true count in the first, which is never the smaller one.
-    every = met.union(joined).groupBy("a", "b").agg(F.max("n_common").alias("n_common"), F.first("n").alias("n"), F.first("other_n").alias("other_n"))
+    # Dealt by set alone, rows stay where they are for the ranking.
+    every = met.union(joined).repartition("a").groupBy("a", "b").agg(F.max("n_common").alias("n_common"), F.first("n").alias("n"), F.first("other_n").alias("other_n"))
     overlap = F.col("n_common") / (F.col("n") + F.col("other_n") - F.col("n_common"))
     ranked = every.withColumn("overlap", overlap)
     ranked = ranked.withColumn("rank", F.row_number().over(W.partitionBy("a").orderBy(F.desc("overlap"), "b"))).where(F.col("rank") <= k)

@@ -50,3 +50,16 @@ def test_the_films_of_one_user_are_paired_in_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     # User and both blocks are the key of the join, so each two blocks meet in a task of their own.
     assert re.search(r"Join \[(m#\w+, )?x#\w+, y#\w+\]", plan), plan
+
+
+def test_pairs_are_dealt_once_for_their_ranking(spark):
+    table = spark.range(40).selectExpr("id % 8 as item_id", "id % 5 as user_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = most_overlapping(table, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # From the ranking down to where its rows were dealt, there is one exchange, by the set alone.
+    above = plan[: plan.index("Union")]
+    assert re.findall(r"Exchange hashpartitioning\(([^)]*)\)", above) == re.findall(r"Exchange hashpartitioning\((a#\w+, \d+)\)", above)
+    assert above.count("Exchange") == 1, plan
