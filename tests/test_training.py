@@ -132,3 +132,13 @@ def test_agrees_with_rdd_als(spark, ratings):
     assert set(ours) == set(theirs)
     for uid, feats in ours.items():
         np.testing.assert_allclose(feats, theirs[uid], rtol=1e-5, atol=1e-6)
+
+
+def test_holdout_lines_are_parsed_once(spark, data_root, monkeypatch):
+    from latentrec.plans import training
+
+    monkeypatch.setattr(training, "holdout_rmse", lambda ratings, *_: ratings)
+    data_dir = os.path.join(data_root, "sf0.001")
+    read = training.holdout_rmse_ratings(spark, data_dir).inputFiles()
+    # Each of the many passes of training and scoring reads ratings, not lines.
+    assert read and not any("rating_lines" in file for file in read)
