@@ -10,6 +10,7 @@ become one, which is encoded again as a whole.  What remains are joins that agre
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -20,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from latentrec.llm import arrays
 from latentrec.llm.rows import packed, unpacked
 
 #: Words in a chunk on average, a power of two, and the last words whose hash decides on a cut.
 CHUNK_WORDS, WINDOW = 64, 2
-#: Chunks, and joins, that a task remembers, and bytes of text that it handles at a time.
+#: Words, chunks, and joins, that a task remembers, and bytes of text that it handles at a time.
 REMEMBERED, BLOCK_BYTES = 200_000, 1 << 20
 #: New chunks encoded at a time, and texts decoded at a time.
 ENCODED, DECODED = 8_192, 256
@@ -91,6 +93,11 @@ class _ChunkEncoder:
     def __init__(self, tokenizer: str, chunk_words: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        model = json.loads(tokenizer)["model"]
+        if model.pop("type", None) == "BPE":
+            # The tokenizer remembers 10,000 words by default, far fewer than a task's texts hold.
+            model["merges"] = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+            self.tokenizer.model = BPE(**{k: v for k, v in model.items() if v is not None}, cache_capacity=REMEMBERED)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mask = np.uint64(chunk_words - 1)
