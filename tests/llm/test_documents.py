@@ -6,6 +6,7 @@ import os
 import re
 import time
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from latentrec.llm import suffixes
+from latentrec.llm import arrays, suffixes
 from latentrec.llm.components import connected_components
 from latentrec.llm.language import identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
@@ -24,7 +25,7 @@ from latentrec.llm.pages import main_text
 from latentrec.llm.passages import remove_repeated_passages
 from latentrec.llm.sharding import ring, shard_rows
 from latentrec.llm.suffixes import remove_repeated_strings
-from latentrec.llm.tokens import decode_tokens, encode_texts, tokenizer_file
+from latentrec.llm.tokens import _ChunkEncoder, decode_tokens, encode_texts, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -174,6 +175,25 @@ def test_tokens_are_those_of_the_tokenizer(docs, spark):
         assert (r.token_ids, r.decoded_text) == (ids, own.decode(ids, skip_special_tokens=False))
 
 
+def test_each_word_is_encoded_once_where_tokens_end_at_white_space():
+    encoder = _ChunkEncoder(tokenizer_file("word_bpe_49k.json"), chunk_words=4)
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            given.extend(texts)
+            return own.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    own, encoder.tokenizer = encoder.tokenizer, Counting()
+    words = [f"Word{i * i % 97}'s" for i in range(2_000)]
+    texts = [" \n".join(words[i:]) + " " for i in range(0, 2_000, 100)]
+    for block in arrays.blocks(pa.array([*texts, None, " "]), 4_000):
+        ids, bounds = encoder.encoded(block)
+        rows = [texts[i] if i < len(texts) else "" for i in range(block.first, block.first + len(bounds) - 1)]
+        assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [own.encode(t, add_special_tokens=False).ids for t in rows]
+    assert sorted(given) == sorted(set(words))
+
+
 @pytest.mark.parametrize("chunk_words", [1, 4, 64])
 def test_joins_that_change_tokens_are_repaired(docs, spark, chunk_words):
     """One tokenizer keeps white space, the other has merges across it that hold for some pairs of words alone."""
