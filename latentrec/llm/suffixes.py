@@ -31,6 +31,8 @@ from latentrec.llm.rows import order_of, packed, power_of_two, unpacked
 ANCHOR = 16
 #: Text that a task gathers before it deals out the pieces, and that a range gets on average at most.
 GATHERED = 4 << 20
+#: Places that are hashed at a time, few enough for a core's cache.
+HASHED = 1 << 15
 #: Texts from which splitters are drawn, at most, and bytes of each.
 SAMPLED, SAMPLED_BYTES = 2_000, 2_000
 
@@ -77,18 +79,10 @@ def _anchors(block: arrays.Block, length: int) -> tuple[np.ndarray, np.ndarray,
     n = len(block.data) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
-    at = np.arange(len(block.data) - ANCHOR + 1)
-    hashes = arrays.range_hashes(arrays.BYTE_CODES[block.data], at, at + ANCHOR)
-    # The place goes into the low half, so that the least value tells where it is, and ties go to the first.
-    width, half = length - ANCHOR + 1, np.uint64(32)
-    least = (hashes >> half << half) | at.astype(np.uint64)
-    reach = 1
-    while 2 * reach <= width:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
-    rest = width - reach
-    least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-    anchors = (least[:n] & np.uint64(2**32 - 1)).astype(np.int64)
+    anchors = np.empty(n, np.int64)
+    for first in range(0, n, HASHED):
+        last = min(first + HASHED, n)
+        np.add(_lowest(block.data[first : last + length - 1], length), first, out=anchors[first:last])
     # Strings that reach across texts don't count.
     sizes = np.diff(block.bounds)
     valid = np.repeat(block.bounds[1:] - length, sizes)[:n] >= np.arange(n)
@@ -101,6 +95,27 @@ def _anchors(block: arrays.Block, length: int) -> tuple[np.ndarray, np.ndarray,
     return anchors[firsts], firsts, lasts
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as a number; a view, which copies nothing."""
+    return np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))
+
+
+def _lowest(data: np.ndarray, length: int) -> np.ndarray:
+    """The place in each string whose next bytes hash lowest, the first of equal ones."""
+    eight = _eights(data)
+    hashes = arrays.mix(arrays.mix(eight[:-8]) + eight[8:])
+    # The place goes into the low half, so that the least value tells where it is, and ties go to the first.
+    half = np.uint64(32)
+    least = (hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64)
+    width, reach = length - ANCHOR + 1, 1
+    while 2 * reach <= width:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    rest = width - reach
+    least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
+    return (least & np.uint64(2**32 - 1)).astype(np.int64)
+
+
 def _leads(data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """The bytes at each anchor, as strings in byte order."""
     return np.ascontiguousarray(data[anchors[:, None] + np.arange(ANCHOR)]).view(f"S{ANCHOR}").ravel()
@@ -175,9 +190,7 @@ def _repeated(group: pa.Table, length: int) -> pa.Table:
     if group["part"][0].as_py() < 0:
         return _spans(owners, starts, starts + sizes)
     text = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8) for x in group["text"].to_pylist()])
-    eight = np.zeros(len(text) - 7, np.uint64)
-    for i in range(8):
-        eight = eight << np.uint64(8) | text[i : len(text) - 7 + i]
+    eight = _eights(text)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     # Equal strings have equal bytes at their anchors, so a piece whose anchor is the only one of its kind repeats nothing.
     lead = offsets[:-1] + leads

@@ -270,3 +270,18 @@ def test_without_labelled_texts_no_language_is_known(spark, docs):
     models = learn_languages(docs.where("false"))
     found = identify_language(docs, models).select("lang_pred", "lang_score", "lang_accepted").distinct().collect()
     assert [tuple(r) for r in found] == [("und", 0.0, False)]
+
+
+@pytest.mark.parametrize("places", [suffixes.HASHED, 50])
+def test_strings_have_their_lowest_place_as_anchor_wherever_they_stand(places, monkeypatch):
+    monkeypatch.setattr(suffixes, "HASHED", places)
+    passage = np.random.default_rng(1).integers(97, 123, 400, np.uint8).tobytes().decode()
+    found = []
+    for texts in ([passage], ["x" * 333, "some words ahead " + passage + " and after"]):
+        (block,) = arrays.blocks(pa.array(texts))
+        at = block.data.tobytes().index(passage.encode())
+        anchors, firsts, lasts = suffixes._anchors(block, 100)
+        each = {s - at: a - at for a, b, c in zip(anchors, firsts, lasts, strict=True) for s in range(b, c + 1)}
+        found.append([each[i] for i in range(301)])
+        assert all(i <= each[i] <= i + 100 - suffixes.ANCHOR for i in range(301))
+    assert found[0] == found[1]
