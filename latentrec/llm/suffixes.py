@@ -15,6 +15,7 @@ of both, so no comparison is left for the borders.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +63,9 @@ def remove_repeated_strings(
     spans = (
         texts.mapInArrow(lambda batches: _deal(batches, length, splitters), _DEALT)
         .groupBy("part")
-        .applyInArrow(lambda group: _repeated(group, length), "owner long, spans binary")
+        .applyInArrow(lambda group: _repeated(group, length), "owner long, spans array<long>")
         .groupBy("owner")
-        .agg(F.collect_list("spans").alias("spans"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
     joined = packed(docs, owner=order_of(F.col(id_col))).join(spans, "owner", "left").select("row", "spans")
     schema = StructType([joined.schema["row"]]).add("kept", "binary")
@@ -238,39 +239,39 @@ def _tied_with_earlier(eight: np.ndarray, at: np.ndarray, length: int) -> np.nda
 
 
 def _spans(owners: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """Join overlapping spans of each text and pack them: all begins, then all ends."""
-    order = np.lexsort((begins, owners))
-    owners, begins, ends = owners[order], begins[order], ends[order]
-    owner, size = np.unique(owners, return_counts=True)
-    packs = []
-    for a, b in zip(np.cumsum(size) - size, np.cumsum(size), strict=True):
-        packs.append(arrays.pack(np.concatenate(_joined(begins[a:b], ends[a:b]))))
-    return pa.table([pa.array(owner, pa.int64()), pa.array(packs, pa.binary())], ["owner", "spans"])
-
-
-def _joined(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spans in order of their begins, with those that touch or overlap made one."""
-    reach = np.maximum.accumulate(ends)
+    """The spans of each text as one list, a begin and an end in turn, with overlapping ones joined."""
+    owner, row = np.unique(owners, return_inverse=True)
+    row, begins, ends = _joined(row, begins, ends)
+    bounds = 2 * np.searchsorted(row, np.arange(len(owner) + 1))
+    spans = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.column_stack([begins, ends]).ravel()))
+    return pa.table([pa.array(owner, pa.int64()), spans], ["owner", "spans"])
+
+
+def _joined(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order of their rows and begins, with those of a row that touch or overlap made one."""
+    if not len(rows):
+        return rows, begins, ends
+    # Rows are laid out one after another, too far apart for their spans to touch.
+    apart = ends.max() + 2
+    begins, ends = begins + rows * apart, ends + rows * apart
+    order = np.argsort(begins, kind="stable")
+    begins, reach = begins[order], np.maximum.accumulate(ends[order])
     new = np.concatenate([[True], begins[1:] > reach[:-1]])
-    return begins[new], reach[np.append(np.flatnonzero(new)[1:], len(new)) - 1]
+    begins, ends = begins[new], reach[np.append(np.flatnonzero(new)[1:], len(new)) - 1]
+    return begins // apart, begins % apart, ends % apart
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pc.fill_null(pc.struct_field(batch["row"], [text_col]).cast(pa.binary()), b"")
-        kept, counts = [], []
-        for text, spans in zip(texts, batch["spans"], strict=True):
-            text, removed, begins = text.as_py(), 0, []
-            if spans.is_valid:
-                both = [np.split(arrays.unpack(x, np.int64), 2) for x in spans.as_py()]
-                begins, ends = map(np.concatenate, zip(*both, strict=True))
-                order = np.argsort(begins, kind="stable")
-                begins, ends = _joined(begins[order], ends[order])
-                removed = int((ends - begins).sum())
-                kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)], strict=True)))
-            else:
-                kept.append(text)
-            counts.append((len(text), removed, len(begins)))
-        if kept:
-            columns = [pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()), *columns], ["row", "kept", *_COUNTS])
+        sizes = pc.fill_null(pc.list_value_length(batch["spans"]), 0).to_numpy() // 2
+        found = batch["spans"].flatten().to_numpy().reshape(-1, 2)
+        row, begins, ends = _joined(np.repeat(np.arange(len(sizes)), sizes), found[:, 0], found[:, 1])
+        bounds = np.searchsorted(row, np.arange(len(sizes) + 1))
+        removed = np.concatenate([[0], np.cumsum(ends - begins)])[bounds]
+        begins, ends, kept = begins.tolist(), ends.tolist(), []
+        for text, (a, b) in zip(texts, pairwise(bounds.tolist()), strict=True):
+            text = text.as_py()
+            kept.append(b"".join(text[i:j] for i, j in zip([0, *ends[a:b]], [*begins[a:b], len(text)], strict=True)))
+        counts = pc.binary_length(texts).cast(pa.int64()), pa.array(np.diff(removed)), pa.array(np.diff(bounds))
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, pa.binary()), *counts], ["row", "kept", *_COUNTS])

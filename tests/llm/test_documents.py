@@ -285,3 +285,8 @@ def test_strings_have_their_lowest_place_as_anchor_wherever_they_stand(places, m
         found.append([each[i] for i in range(301)])
         assert all(i <= each[i] <= i + 100 - suffixes.ANCHOR for i in range(301))
     assert found[0] == found[1]
+
+
+def test_spans_of_many_texts_are_joined_at_once():
+    spans = suffixes._spans(np.array([7, 3, 7, 3, 7, 9]), np.array([50, 0, 0, 120, 100, 0]), np.array([150, 100, 50, 220, 210, 100]))
+    assert spans.to_pydict() == {"owner": [3, 7, 9], "spans": [[0, 100, 120, 220], [0, 210], [0, 100]]}
