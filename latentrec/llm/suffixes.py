@@ -103,11 +103,11 @@ def _eights(data: np.ndarray) -> np.ndarray:
 
 def _lowest(data: np.ndarray, length: int) -> np.ndarray:
     """The place in each string whose next bytes hash lowest, the first of equal ones."""
-    eight = _eights(data)
-    hashes = arrays.mix(arrays.mix(eight[:-8]) + eight[8:])
+    at = np.arange(len(data) - ANCHOR + 1)
+    hashes = arrays.range_hashes(arrays.BYTE_CODES[data], at, at + ANCHOR)
     # The place goes into the low half, so that the least value tells where it is, and ties go to the first.
     half = np.uint64(32)
-    least = (hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64)
+    least = (hashes >> half << half) | at.astype(np.uint64)
     width, reach = length - ANCHOR + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
