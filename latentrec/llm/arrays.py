@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 
 #: Text is handled in blocks of about so many bytes; a longer text is one block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -36,8 +36,8 @@ HEAVIEST = 16_000
 #: deviations. A part of these shrinks with the root of the text's length; what topics, names and quotations make
 #: between whole texts does not, and is taken to be so many bits at least.
 REJECTED_BEYOND, LEAST_BETWEEN = 12.0, 0.05
-#: Words whose costs a task keeps.
-REMEMBERED = 500_000
+#: Words whose costs a task keeps, and new ones that it scores at a time.
+REMEMBERED, SCORED = 500_000, 4_096
 
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
@@ -228,7 +228,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     languages of equal cost the first by name is taken.  Models that know no
     language call every text ``und``.
     """
-    rows = packed(docs, text=F.col(text_col))
+    rows, place = packed(docs), docs.columns.index(text_col)
     if not models.languages:
         return unpacked(rows, lang_pred=F.lit(UNKNOWN), lang_score=F.lit(0.0), lang_accepted=F.lit(False))
     shared = docs.sparkSession.sparkContext.broadcast(models)
@@ -236,10 +236,9 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordCosts(shared.value)
         for batch in batches:
-            found = [known.scored(block) for block in arrays.blocks(batch["text"])]
-            if found:
-                columns = [pa.concat_arrays(c) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", "lang", "score", "accepted"])
+            for block in arrays.blocks(batch["row"].flatten()[place]):
+                own = batch["row"].slice(block.first, len(block.bounds) - 1)
+                yield pa.RecordBatch.from_arrays([own, *known.scored(block)], ["row", "lang", "score", "accepted"])
 
     schema = rows.select("row", F.lit("").alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("accepted")).schema
     scored = rows.mapInArrow(score, schema)
@@ -273,8 +272,9 @@ class _WordCosts:
             new = np.flatnonzero(self.words[at.clip(max=len(self.words) - 1)] != distinct)
         if len(new):
             data = block.data.tobytes()
-            costs = self._new([data[found.starts[i] : found.ends[i]].decode("utf-8", "replace") for i in first[new]])
-            self.costs = np.insert(self.costs, at[new], costs, axis=0)
+            parts = np.split(first[new], range(SCORED, len(new), SCORED))
+            costs = [self._new([data[found.starts[i] : found.ends[i]].decode("utf-8", "replace") for i in part]) for part in parts]
+            self.costs = np.insert(self.costs, at[new], np.concatenate(costs), axis=0)
             self.words = np.insert(self.words, at[new], distinct[new])
         each = self.costs[np.searchsorted(self.words, distinct)][which]
         return np.diff(np.vstack([np.zeros(each.shape[1]), np.cumsum(each, axis=0)])[found.rows], axis=0)

@@ -26,7 +26,7 @@ from latentrec.llm import arrays
 from latentrec.llm.rows import order_of, packed, power_of_two, unpacked
 
 #: Windows that a task gathers before it deals them out; a group gets about as many at most.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 
 _DEALT = "part int, hashes binary, owners binary"
 _COUNTS = ("n_words", "n_removed", "n_spans")
@@ -149,11 +149,11 @@ def _by_owner(group: pa.Table) -> pa.Table:
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text = pc.struct_field(batch["row"], [text_col])
-        done = [_cut_block(block, batch["hashes"], length) for block in arrays.blocks(text)]
-        if done:
-            texts, *counts = zip(*done, strict=True)
-            shortened = pc.if_else(pc.is_null(text), pa.scalar(None, pa.string()), pa.concat_arrays(texts))
-            yield pa.RecordBatch.from_arrays([batch["row"], shortened, *map(np.concatenate, counts)], ["row", "text", *_COUNTS])
+        for block in arrays.blocks(text):
+            shortened, *counts = _cut_block(block, batch["hashes"], length)
+            own = slice(block.first, block.first + len(shortened))
+            shortened = pc.if_else(pc.is_null(text[own]), pa.scalar(None, pa.string()), shortened)
+            yield pa.RecordBatch.from_arrays([batch["row"][own], shortened, *map(pa.array, counts)], ["row", "text", *_COUNTS])
 
 
 def _cut_block(block: arrays.Block, repeated: pa.Array, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

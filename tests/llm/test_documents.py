@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from tokenizers.models import BPE
 
 from latentrec.llm import arrays, suffixes
 from latentrec.llm.components import connected_components
-from latentrec.llm.language import identify_language, learn_languages
+from latentrec.llm.language import _fitted, _WordCosts, identify_language, learn_languages
 from latentrec.llm.mixing import mix_sources
 from latentrec.llm.near_duplicates import least_agreeing, near_duplicates
 from latentrec.llm.pages import main_text
@@ -158,6 +159,19 @@ def test_language_of_held_out_texts(spark, data_root):
     assert [(r.lang_pred, r.lang_accepted) for r in long.collect()] == [("en", True)] * 2
 
 
+def test_many_new_words_are_scored_in_little_memory():
+    models = _fitted({"aa": Counter(["some", "words"]), "bb": Counter(["and", "others"])})
+    text = " ".join(np.base_repr(i * 7919, 26).translate({48 + d: 113 + d for d in range(10)}) for i in range(60_000))
+    (block,) = arrays.blocks(pa.array([text]))
+    tracemalloc.start()
+    try:
+        _WordCosts(models).summed(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6, peak
+
+
 def test_a_language_of_copies_is_learnt_like_any_other(spark):
     copies = spark.range(20_000).select(F.lit("copied words of one language").alias("text"), F.lit("aa").alias("lang"))
     others = spark.createDataFrame([(long_text(i), "bb") for i in range(10)], "text string, lang string")
