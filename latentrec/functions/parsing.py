@@ -43,18 +43,27 @@ def strict_rating_fields(line: Column) -> Column:
     finite decimal rating, and a fourth field that may hold anything.
     """
     parts = F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
-    user_id = _int32(F.get(parts, 0), INTEGER_PATTERN)
-    item_id = _int32(F.get(parts, 1), INTEGER_PATTERN)
-    rating = _finite_double(F.get(parts, 2))
-    ok = (F.size(parts) == 4) & user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull()
+    # ``transform`` gives each step a value of its own, which keeps Spark from splitting a line again for every field.
+    return F.transform(F.transform(F.array(parts), _typed_rating), _checked_rating)[0]
+
+
+def _typed_rating(parts: Column) -> Column:
     return F.struct(
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, item_id).alias("item_id"),
-        F.when(ok, rating).alias("rating"),
+        F.size(parts).alias("n"),
+        _int32(F.get(parts, 0), INTEGER_PATTERN).alias("user_id"),
+        _int32(F.get(parts, 1), INTEGER_PATTERN).alias("item_id"),
+        _finite_double(F.get(parts, 2)).alias("rating"),
     )
 
 
+def _checked_rating(typed: Column) -> Column:
+    names = ("user_id", "item_id", "rating")
+    ok = typed["n"] == 4
+    for name in names:
+        ok &= typed[name].isNotNull()
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *(F.when(ok, typed[name]).alias(name) for name in names))
+
+
 def lenient_rating_fields(line: Column) -> Column:
     """The notebook's rule for one rating line.
 

@@ -64,6 +64,13 @@ def test_strict_parse_skips_or_keeps(rating_lines):
     assert rating_ops.parse_ratings(good, strict=True).count() == 2
 
 
+def test_a_line_is_split_once_to_filter_and_once_to_read(spark, capsys):
+    lines = spark.range(3).selectExpr("'a.tsv' AS file_name", "id AS line_no", "concat(id, '\t7\t2.5\t0') AS line")
+    rating_ops.parse_ratings(lines, on_error="skip").explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= plan.count("split(") <= 4, plan
+
+
 def test_repeated_lines_are_kept(spark):
     lines = spark.createDataFrame(
         [("f", 1, f"1{T}2{T}3{T}0"), ("f", 2, f"1{T}2{T}3{T}0"), ("f", 3, f"1{T}2{T}4{T}0")],
