@@ -39,6 +39,33 @@ def test_same_seed_same_factors(ratings):
     assert a == b
 
 
+def test_item_blocks_leave_the_factors_as_they_are(ratings):
+    usual = train(ratings, JOB_PRESET, blocks=4)
+    few = train(ratings, JOB_PRESET, blocks=4, item_blocks=1)
+    for side in ("user", "item"):
+        a, b = ({r["id"]: r["features"] for r in m.side(side).collect()} for m in (usual, few))
+        assert set(a) == set(b)
+        np.testing.assert_allclose([b[i] for i in a], list(a.values()), rtol=1e-3, atol=1e-4)
+
+
+def test_grid_search_trains_every_setting_with_few_item_blocks(spark, tmp_path, monkeypatch):
+    from latentrec.plans import training
+
+    # Made-up ratings: every user rates most films, by a simple rule.
+    lines = [(f"{u}\t{i}\t{1 + u * i % 5}\t0",) for u in range(1, 21) for i in range(1, 16) if (u + i) % 4]
+    spark.createDataFrame(lines, "line string").selectExpr("'a.tsv' AS file_name", "monotonically_increasing_id() AS line_no", "line").write.parquet(
+        str(tmp_path / "rating_lines.parquet")
+    )
+    fits = []
+    fit = training.holdout_rmse
+    monkeypatch.setattr(training, "holdout_rmse", lambda *args, **options: fits.append(options.get("item_blocks")) or fit(*args, **options))
+    rows = training.rank_reg_grid_search(spark, str(tmp_path)).collect()
+    assert sorted((r["rank"], r["max_iter"], r["reg"]) for r in rows) == sorted((p.rank, p.max_iter, p.reg) for p in training.GRID)
+    assert [r["rmse"] for r in rows if r["chosen"]] == [min(r["rmse"] for r in rows)]
+    # A user's factors go to each item block in every iteration, so there are fewer blocks than cores.
+    assert len(fits) == len(training.GRID) and all(n and n < spark.sparkContext.defaultParallelism for n in fits)
+
+
 def test_planted_pattern_is_recovered(ratings):
     pairs = ratings.select("user_id", "item_id").distinct()
     planted = pairs.withColumn(
